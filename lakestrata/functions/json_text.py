@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 from typing import Any, Iterable
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, LongType, StringType,
@@ -35,6 +37,10 @@ ARRAY = "array"
 # Text that reads fully as a decimal number, e.g. "-92.38078789" or "12".
 _DECIMAL_TEXT = re.compile(r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?")
 
+# Executors receive this module's UDFs by value, so they run without the
+# package being installed on the workers.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _reject_constant(name: str) -> Any:
     raise ValueError(f"{name} is not JSON")
@@ -150,14 +156,18 @@ def line_kind(lines: pd.Series) -> pd.Series:
     return lines.map(lambda line: classify_line(line)[0])
 
 
-@F.pandas_udf(StringType())
-def object_text(lines: pd.Series) -> pd.Series:
-    """The line with surrounding white space removed when it is one JSON
-    object, else null; used to stage object lines for schema inference."""
-    def one(line):
+LINE_TEXT = StructType([StructField("kind", StringType()), StructField("text", StringType())])
+
+
+@F.pandas_udf(LINE_TEXT)
+def object_text(lines: pd.Series) -> pd.DataFrame:
+    """The line's kind, and for object lines the text with surrounding white
+    space removed; used to stage object lines for schema inference."""
+    rows = []
+    for line in lines:
         kind, _ = classify_line(line)
-        return line.strip() if kind == OBJECT else None
-    return lines.map(one)
+        rows.append((kind, line.strip() if kind == OBJECT else None))
+    return pd.DataFrame.from_records(rows, columns=["kind", "text"])
 
 
 PAGE_BODY = StructType([
@@ -182,13 +192,13 @@ def _page_key(element: Any) -> str | None:
 def decode_body(body: str | None) -> dict:
     """Decode one page body into its kind and its elements."""
     if body is None:
-        return {"kind": MALFORMED, "n": None}
+        return {"kind": MALFORMED}
     try:
         value = loads_strict(body)
     except ValueError:
-        return {"kind": MALFORMED, "n": None}
+        return {"kind": MALFORMED}
     if not isinstance(value, list):
-        return {"kind": NOT_ARRAY, "n": None}
+        return {"kind": NOT_ARRAY}
     fields = [e if isinstance(e, dict) else {} for e in value]
     return {
         "kind": ARRAY if value else EMPTY,
@@ -207,8 +217,10 @@ def page_body(bodies: pd.Series) -> pd.DataFrame:
     """Decode page bodies: kind ('malformed', 'not_array', 'empty', 'array'),
     element count, and per element its JSON text and string id, type and
     country as parallel arrays."""
-    rows = [decode_body(b) for b in bodies]
-    return pd.DataFrame.from_records(rows, columns=PAGE_BODY.fieldNames())
+    names = PAGE_BODY.fieldNames()
+    decoded = [decode_body(b) for b in bodies]
+    return pd.DataFrame({name: pd.Series([d.get(name) for d in decoded], dtype=object)
+                         for name in names})
 
 
 def is_corrupt_flag(kind: Column) -> Column:

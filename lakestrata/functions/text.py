@@ -7,13 +7,19 @@ stay separate groups.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+# Executors receive this module's UDFs by value, so they run without the
+# package being installed on the workers.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def strip_spaces(col: str | Column) -> Column:
     """Remove leading and trailing U+0020 spaces and nothing else."""
