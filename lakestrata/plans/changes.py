@@ -46,3 +46,40 @@ def change_activity_by_country_day(spark: SparkSession, source_dir: str) -> Data
                             strip_spaces("country").alias("country"))
             .agg(F.count_if(F.col("op") == "upsert").alias("upserts"),
                  F.count_if(F.col("op") == "delete").alias("deletes")))
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# Plain SQL statements of what the jobs above return, over the tables
+# registered as views under their own names; tests compare the jobs to them.
+
+_NEWEST_EVENTS = """
+    SELECT * FROM (SELECT DISTINCT * FROM brewery_changes)
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY event_time DESC, change_id DESC) = 1"""
+
+NEWEST_EVENTS_SQL = f"""
+SELECT id, change_id, op, event_time, name, brewery_type, city, state_province, country, website_url
+FROM ({_NEWEST_EVENTS})"""
+
+MERGED_TABLE_SQL = f"""
+WITH e AS ({_NEWEST_EVENTS}),
+b AS (SELECT * FROM brewery_current WHERE id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, country, name NULLS FIRST) = 1),
+applied AS (
+    SELECT e.*, b.address_1, b.postal_code, b.longitude, b.latitude, b.phone
+    FROM e LEFT JOIN b ON e.id = b.id
+    WHERE (b.updated_at IS NULL OR e.event_time > b.updated_at)
+      AND (e.op = 'delete' OR e.country IS NOT NULL))
+SELECT id, name, brewery_type, address_1, city, state_province, postal_code, country,
+       longitude, latitude, phone, website_url
+FROM brewery_current WHERE id IS NULL OR id NOT IN (SELECT id FROM applied)
+UNION ALL
+SELECT id, name, brewery_type, address_1, city, state_province, postal_code, trim(country, ' '),
+       longitude, latitude, phone, website_url
+FROM applied WHERE op <> 'delete'"""
+
+ACTIVITY_BY_DAY_SQL = """
+SELECT DATE '1970-01-01' + CAST(floor(epoch(event_time) / 86400) AS INTEGER) AS event_date,
+       trim(country, ' ') AS country,
+       count(*) FILTER (WHERE op = 'upsert') AS upserts,
+       count(*) FILTER (WHERE op = 'delete') AS deletes
+FROM (SELECT DISTINCT * FROM brewery_changes) GROUP BY 1, 2"""

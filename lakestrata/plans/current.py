@@ -204,3 +204,75 @@ def link_duplicate_listings(spark: SparkSession, source_dir: str) -> DataFrame:
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return (labels.join(sizes, "component").where(F.col("group_size") >= 2)
             .select("id", F.col("component").alias("group_id"), "group_size"))
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# Plain SQL statements of what the jobs above return, over the tables
+# registered as views under their own names; tests compare the jobs to them.
+
+_CURRENT_COLUMN_LIST = ", ".join(CURRENT_COLUMNS)
+
+_TODAY_CLEAN = f"""
+    SELECT {_CURRENT_COLUMN_LIST} FROM (
+        SELECT * REPLACE (trim(country, ' ') AS country) FROM brewery_records
+        WHERE country IS NOT NULL
+          AND snapshot_date = (SELECT max(snapshot_date) FROM brewery_records)
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY record_seq) = 1)"""
+
+SUMMARY_COUNTS_SQL = """
+SELECT country, brewery_type, count(*) AS brewery_count FROM brewery_current GROUP BY 1, 2"""
+
+COUNTRY_STATE_COUNTS_SQL = """
+SELECT country, state_province, count(*) AS breweries FROM brewery_current GROUP BY 1, 2"""
+
+TYPE_SHARES_SQL = """
+SELECT country, brewery_type, count(*) AS breweries,
+       count(*) / sum(count(*)) OVER (PARTITION BY country) AS share
+FROM brewery_current GROUP BY 1, 2"""
+
+TOP_COUNTRIES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY breweries DESC, country) AS INTEGER) AS rank, country, breweries
+FROM (SELECT country, count(DISTINCT id) AS breweries FROM brewery_current GROUP BY 1)
+QUALIFY rank <= 10"""
+
+COUNTRY_TOTALS_SQL = """
+SELECT country, count(*) AS rows, count(DISTINCT id) AS ids FROM brewery_current GROUP BY 1"""
+
+COORDINATE_CLASSES_SQL = """
+SELECT country, count(*) AS rows,
+       count(*) FILTER (WHERE latitude IS NULL OR longitude IS NULL) AS missing,
+       count(*) FILTER (WHERE latitude = 0 AND longitude = 0) AS zero,
+       count(*) FILTER (WHERE NOT (latitude = 0 AND longitude = 0)
+                        AND (latitude < -90 OR latitude > 90 OR longitude < -180 OR longitude > 180)) AS out_of_range
+FROM brewery_current GROUP BY 1"""
+
+STALE_ROWS_SQL = """
+SELECT id, country, brewery_type, updated_at FROM brewery_current
+WHERE id IS NOT NULL AND id NOT IN (
+    SELECT id FROM brewery_records
+    WHERE id IS NOT NULL AND snapshot_date = (SELECT max(snapshot_date) FROM brewery_records))"""
+
+ORPHAN_COUNTRIES_SQL = """
+SELECT country, count(*) AS rows, count(DISTINCT id) AS ids FROM brewery_current
+WHERE country NOT IN (
+    SELECT trim(country, ' ') FROM brewery_records
+    WHERE country IS NOT NULL AND snapshot_date = (SELECT max(snapshot_date) FROM brewery_records))
+GROUP BY 1"""
+
+COUNTRY_OVERWRITE_SQL = f"""
+WITH today AS ({_TODAY_CLEAN})
+SELECT * FROM today
+UNION ALL
+SELECT {_CURRENT_COLUMN_LIST} FROM brewery_current WHERE country NOT IN (SELECT country FROM today)"""
+
+ID_UPSERT_SQL = f"""
+WITH today AS ({_TODAY_CLEAN})
+SELECT * FROM today
+UNION ALL
+SELECT {_CURRENT_COLUMN_LIST} FROM brewery_current
+WHERE id IS NULL OR id NOT IN (SELECT id FROM today WHERE id IS NOT NULL)"""
+
+ONE_COUNTRY_ROWS_SQL = f"""
+SELECT {_CURRENT_COLUMN_LIST} FROM brewery_current WHERE country = 'United States'"""
+
+ALL_CURRENT_ROWS_SQL = f"SELECT {_CURRENT_COLUMN_LIST} FROM brewery_current"

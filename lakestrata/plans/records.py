@@ -292,3 +292,110 @@ def fill_missing_country(spark: SparkSession, source_dir: str) -> DataFrame:
     missing = r.where(F.col("country").isNull()).select("record_seq", "id", "state_province")
     return missing.join(best, "state_province", "left").select(
         "record_seq", "id", "state_province", "filled_country")
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# Plain SQL statements of what the jobs above return, over the tables
+# registered as views under their own names; tests compare the jobs to them.
+
+_CLEAN_EARLIEST = """
+    SELECT * REPLACE (trim(country, ' ') AS country) FROM brewery_records
+    WHERE country IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY record_seq) = 1"""
+
+_CLEAN_EARLIEST_PER_SNAPSHOT = """
+    SELECT * REPLACE (trim(country, ' ') AS country) FROM brewery_records
+    WHERE country IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY snapshot_date, id ORDER BY record_seq) = 1"""
+
+_CLEAN_COLUMN_LIST = ", ".join(CLEAN_RECORD_COLUMNS)
+
+BREWERY_COUNTS_SQL = f"""
+SELECT country, brewery_type, count(*) AS brewery_count
+FROM ({_CLEAN_EARLIEST}) GROUP BY country, brewery_type"""
+
+EARLIEST_CLEAN_ROWS_SQL = f"SELECT {_CLEAN_COLUMN_LIST} FROM ({_CLEAN_EARLIEST})"
+
+NEWEST_VERSION_ROWS_SQL = f"""
+SELECT {_CLEAN_COLUMN_LIST} FROM (
+    SELECT * REPLACE (trim(country, ' ') AS country) FROM brewery_records
+    WHERE country IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY snapshot_date DESC, record_seq) = 1)"""
+
+BREWERY_COUNTS_PER_SNAPSHOT_SQL = f"""
+SELECT snapshot_date, country, brewery_type, count(*) AS brewery_count
+FROM ({_CLEAN_EARLIEST_PER_SNAPSHOT}) GROUP BY snapshot_date, country, brewery_type"""
+
+SNAPSHOT_CHANGES_SQL = f"""
+WITH days AS (SELECT DISTINCT snapshot_date FROM brewery_records ORDER BY 1 DESC LIMIT 2),
+c AS ({_CLEAN_EARLIEST_PER_SNAPSHOT}),
+n AS (SELECT * FROM c WHERE id IS NOT NULL AND snapshot_date = (SELECT max(snapshot_date) FROM days)),
+o AS (SELECT * FROM c WHERE id IS NOT NULL AND snapshot_date = (
+        SELECT max(snapshot_date) FROM days
+        WHERE snapshot_date < (SELECT max(snapshot_date) FROM days)))
+SELECT coalesce(n.id, o.id) AS id,
+       CASE WHEN o.id IS NULL THEN 'added' WHEN n.id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       o.name AS old_name, n.name AS new_name, o.brewery_type AS old_type, n.brewery_type AS new_type,
+       o.country AS old_country, n.country AS new_country
+FROM n FULL OUTER JOIN o ON n.id = o.id
+WHERE o.id IS NULL OR n.id IS NULL OR o.name IS DISTINCT FROM n.name
+   OR o.brewery_type IS DISTINCT FROM n.brewery_type OR o.country IS DISTINCT FROM n.country"""
+
+FIRST_SEEN_SQL = """
+WITH f AS (SELECT id, min(snapshot_date) AS d FROM brewery_records WHERE id IS NOT NULL GROUP BY id),
+days AS (SELECT DISTINCT snapshot_date FROM brewery_records)
+SELECT days.snapshot_date,
+       (SELECT count(*) FROM f WHERE f.d = days.snapshot_date) AS new_ids,
+       (SELECT count(*) FROM f WHERE f.d <= days.snapshot_date) AS total_ids
+FROM days"""
+
+HISTORY_VERSIONS_SQL = f"""
+WITH days AS (SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS k
+              FROM (SELECT DISTINCT snapshot_date FROM brewery_records)),
+c AS ({_CLEAN_EARLIEST_PER_SNAPSHOT}),
+r AS (SELECT c.id, c.name, c.brewery_type, c.country, c.snapshot_date, days.k
+      FROM c JOIN days USING (snapshot_date) WHERE c.id IS NOT NULL),
+s AS (SELECT *, CASE WHEN lag(k) OVER w IS NULL OR lag(k) OVER w <> k - 1
+                       OR lag(name) OVER w IS DISTINCT FROM name
+                       OR lag(brewery_type) OVER w IS DISTINCT FROM brewery_type
+                       OR lag(country) OVER w IS DISTINCT FROM country THEN 1 ELSE 0 END AS st
+      FROM r WINDOW w AS (PARTITION BY id ORDER BY k)),
+v AS (SELECT *, sum(st) OVER (PARTITION BY id ORDER BY k ROWS UNBOUNDED PRECEDING) AS ver FROM s)
+SELECT id, any_value(name) AS name, any_value(brewery_type) AS brewery_type,
+       any_value(country) AS country, min(snapshot_date) AS valid_from, max(snapshot_date) AS valid_to,
+       max(snapshot_date) = (SELECT max(snapshot_date) FROM brewery_records) AS is_current
+FROM v GROUP BY id, ver"""
+
+SNAPSHOT_QUALITY_SQL = """
+WITH p AS (
+  SELECT snapshot_date, count(*) AS rows, count(DISTINCT id) AS ids,
+         count(*) FILTER (WHERE id IS NULL) AS null_ids,
+         count(*) FILTER (WHERE country IS NULL) AS null_countries,
+         count(*) FILTER (WHERE country <> trim(country, ' ')) AS padded_countries,
+         count(id) - count(DISTINCT id) AS repeated_rows,
+         count(*) FILTER (WHERE epoch(ingested_at) >= epoch(CAST(snapshot_date + 1 AS TIMESTAMP))) AS late_rows
+  FROM brewery_records GROUP BY snapshot_date)
+SELECT *, ids / lag(ids) OVER (ORDER BY snapshot_date) - 1 AS id_change FROM p"""
+
+FIELD_NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) - count({c}) AS nulls, count({c}) AS filled, "
+    f"count(DISTINCT {c}) AS distinct_values FROM brewery_records"
+    for c in ["record_seq", "snapshot_date", "page", "ingested_at", "id", "name", "brewery_type",
+              "address_1", "address_2", "address_3", "city", "state_province", "postal_code",
+              "country", "longitude", "latitude", "phone", "website_url", "state", "street"])
+
+DUPLICATE_IDS_SQL = """
+SELECT snapshot_date, id, count(*) AS copies, count(DISTINCT trim(country, ' ')) AS countries,
+       count(DISTINCT brewery_type) AS types
+FROM brewery_records WHERE country IS NOT NULL
+GROUP BY snapshot_date, id HAVING count(*) > 1"""
+
+FILLED_COUNTRY_SQL = """
+WITH ref AS (SELECT state_province, trim(country, ' ') AS country FROM brewery_records
+             WHERE country IS NOT NULL AND trim(country, ' ') <> ''),
+v AS (SELECT state_province, country, count(*) AS n FROM ref GROUP BY 1, 2),
+best AS (SELECT state_province, country FROM v
+         QUALIFY row_number() OVER (PARTITION BY state_province ORDER BY n DESC, country) = 1)
+SELECT r.record_seq, r.id, r.state_province, best.country AS filled_country
+FROM brewery_records r LEFT JOIN best ON r.state_province = best.state_province
+WHERE r.country IS NULL"""
