@@ -48,7 +48,7 @@ def change_activity_by_country_day(spark: SparkSession, source_dir: str) -> Data
                  F.count_if(F.col("op") == "delete").alias("deletes")))
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- result SQL (DuckDB)
 # Plain SQL statements of what the jobs above return, over the tables
 # registered as views under their own names; tests compare the jobs to them.
 

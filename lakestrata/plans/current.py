@@ -206,7 +206,7 @@ def link_duplicate_listings(spark: SparkSession, source_dir: str) -> DataFrame:
             .select("id", F.col("component").alias("group_id"), "group_size"))
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- result SQL (DuckDB)
 # Plain SQL statements of what the jobs above return, over the tables
 # registered as views under their own names; tests compare the jobs to them.
 

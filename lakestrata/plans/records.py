@@ -282,10 +282,10 @@ def fill_missing_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Suggest a country for rows without one: the most frequent trimmed
     country among rows of the same state_province, ties to the smallest."""
     r = load_records(spark, source_dir)
-    reference = (r.where(F.col("country").isNotNull())
-                 .select("state_province", strip_spaces("country").alias("country"))
-                 .where(F.col("country") != F.lit("")))
-    votes = reference.groupBy("state_province", "country").agg(F.count(F.lit(1)).alias("n"))
+    known = (r.where(F.col("country").isNotNull())
+             .select("state_province", strip_spaces("country").alias("country"))
+             .where(F.col("country") != F.lit("")))
+    votes = known.groupBy("state_province", "country").agg(F.count(F.lit(1)).alias("n"))
     best = (votes.groupBy("state_province")
             .agg(F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("country"))).alias("best"))
             .select("state_province", F.col("best.country").alias("filled_country")))
@@ -294,7 +294,7 @@ def fill_missing_country(spark: SparkSession, source_dir: str) -> DataFrame:
         "record_seq", "id", "state_province", "filled_country")
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- result SQL (DuckDB)
 # Plain SQL statements of what the jobs above return, over the tables
 # registered as views under their own names; tests compare the jobs to them.
 

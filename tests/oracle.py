@@ -1,4 +1,4 @@
-"""Helpers comparing DataFrames with DuckDB reference SQL or plain rows."""
+"""Helpers comparing DataFrames with DuckDB SQL statements of their results."""
 
 from __future__ import annotations
 
