@@ -245,19 +245,34 @@ def field_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
-def case_variant_countries(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Country spellings that differ only by case, outer white space or
-    Unicode form: each raw variant whose folded form has two or more
-    variants, with its row count."""
-    r = load_records(spark, source_dir)
-    variants = (r.where(F.col("country").isNotNull())
-                .groupBy(F.col("country").alias("variant")).agg(F.count(F.lit(1)).alias("rows"))
+def spelling_variants(df: DataFrame, column: str) -> DataFrame:
+    """Distinct non-null values of ``column`` whose folded form (outer
+    Unicode white space stripped, NFC, lower case) is shared by two or more
+    distinct values: folded, variant, rows.
+
+    The fold runs once per distinct value, after a map-side combined count,
+    so the Python step sees only the distinct spellings."""
+    variants = (df.where(F.col(column).isNotNull())
+                .groupBy(F.col(column).alias("variant")).agg(F.count(F.lit(1)).alias("rows"))
                 .withColumn("folded", fold_text(F.col("variant"))))
     per_fold = Window.partitionBy("folded")
     return (variants.withColumn("_n", F.count(F.lit(1)).over(per_fold))
             .where(F.col("_n") >= 2).select("folded", "variant", "rows"))
 
 
+def case_variant_countries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Country spellings that differ only by case, outer white space or
+    Unicode form: each raw variant whose folded form has two or more
+    variants, with its row count."""
+    return spelling_variants(load_records(spark, source_dir), "country")
+
+
+def brewery_type_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Brewery type spellings that differ only by case, outer white space or
+    Unicode form (' micro', 'Micro'); the summary counts them apart."""
+    return spelling_variants(load_records(spark, source_dir), "brewery_type")
+
+
 def duplicate_id_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ids sent more than once within a snapshot (rows with country), with
     how many trimmed countries and non-null types their copies carry."""

@@ -76,16 +76,18 @@ def test_duplicate_listing_chain(spark, table_dir):
     assert got == {k: ("a", 4) for k in "abcd"}
 
 
+@pytest.mark.parametrize("job,column", [(records.case_variant_countries, "country"),
+                                        (records.brewery_type_variants, "brewery_type")])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_case_variants(spark, request, folder):
+def test_spelling_variants(spark, request, folder, job, column):
     source = request.getfixturevalue(folder)
-    counts = Counter(r["country"] for r in table(source, "brewery_records") if r["country"] is not None)
+    counts = Counter(r[column] for r in table(source, "brewery_records") if r[column] is not None)
     folded = defaultdict(set)
     for value in counts:
         folded[unicodedata.normalize("NFC", value.strip()).lower()].add(value)
     want = sorted((f, v, counts[v]) for f, vs in folded.items() if len(vs) >= 2 for v in vs)
     got = sorted((r.folded, r.variant, r.rows)
-                 for r in records.case_variant_countries(spark, source).collect())
+                 for r in job(spark, source).collect())
     assert got == want
 
 
