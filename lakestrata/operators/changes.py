@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakestrata.functions.text import strip_spaces
+from lakestrata.session import checkpoint_root
 
 # Fields an upsert event carries; the rest of a row comes from the base table.
 EVENT_FIELDS = ["name", "brewery_type", "city", "state_province", "country", "website_url"]
@@ -23,12 +24,16 @@ MERGED_COLUMNS = ["id", "name", "brewery_type", "address_1", "city", "state_prov
 
 
 def distinct_changes(changes: DataFrame) -> DataFrame:
-    """Drop redelivered copies; copies share their ``change_id``."""
-    return changes.dropDuplicates(["change_id"])
+    """Drop redelivered copies; copies are identical rows, so a hash
+    aggregation over the whole row removes them."""
+    return changes.distinct()
 
 
 def newest_event_per_id(changes: DataFrame) -> DataFrame:
-    """The newest event of each id (greatest event_time, then change_id)."""
+    """The newest event of each id (greatest event_time, then change_id).
+
+    Redelivered copies are identical rows, so picking one row per id needs
+    no separate deduplication."""
     w = Window.partitionBy("id").orderBy(F.col("event_time").desc(), F.col("change_id").desc())
     return (changes.withColumn("_rank", F.row_number().over(w))
             .where(F.col("_rank") == 1).drop("_rank"))
@@ -55,7 +60,10 @@ def apply_changes(current: DataFrame, newest: DataFrame) -> DataFrame:
     candidates = newest.join(latest_base, "id", "left")
     applies = ((F.col("_base_updated_at").isNull() | (F.col("event_time") > F.col("_base_updated_at")))
                & ((F.col("op") == F.lit("delete")) | F.col("country").isNotNull()))
-    applied = candidates.where(applies)
+    # Both the removal of old rows and the new rows read the applied events;
+    # checkpointing them computes the event side once and cuts its lineage.
+    checkpoint_root(current.sparkSession)
+    applied = candidates.where(applies).checkpoint()
     upserts = applied.where(F.col("op") != F.lit("delete")).select(
         "id", "name", "brewery_type", *[F.col(f"_base_{c}").alias(c) for c in BASE_FIELDS],
         "city", "state_province", strip_spaces("country").alias("country"), "website_url")

@@ -23,16 +23,22 @@ from lakestrata.functions import json_text as J
 ELEMENT_COLUMNS = ["fetch_id", "page", "position", "id", "brewery_type", "country", "record"]
 
 
-def decode_pages(api_pages: DataFrame) -> DataFrame:
-    """Identical response copies once, each body decoded once."""
+# Decoded per-element columns a job can ask to keep.
+ELEMENT_ARRAYS = ("records", "ids", "types", "countries")
+BOUNDARY_KEYS = ("first_key", "last_key")
+
+
+def decode_pages(api_pages: DataFrame, keep: tuple[str, ...] = ELEMENT_ARRAYS + BOUNDARY_KEYS) -> DataFrame:
+    """Identical response copies once, each body decoded once.
+
+    Only the decoded columns named in ``keep`` are carried on, so a job
+    that needs page counts alone never holds the records' text."""
     pages = api_pages.distinct()
     decoded = pages.withColumn("_b", J.page_body(F.col("body"))).drop("body")
     return decoded.select(
         "fetch_id", "page", "per_page", "status", "fetched_at", "elapsed_ms",
         F.col("_b.kind").alias("kind"), F.col("_b.n").alias("n"),
-        F.col("_b.records").alias("records"), F.col("_b.ids").alias("ids"),
-        F.col("_b.types").alias("types"), F.col("_b.countries").alias("countries"),
-        F.col("_b.first_key").alias("first_key"), F.col("_b.last_key").alias("last_key"),
+        *[F.col(f"_b.{c}").alias(c) for c in keep],
         is_good().alias("good"))
 
 

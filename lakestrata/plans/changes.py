@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestrata.functions.text import strip_spaces
-from lakestrata.operators.changes import apply_changes, distinct_changes, newest_event_per_id
+from lakestrata.operators.changes import apply_changes, newest_event_per_id
 from lakestrata.plans.current import load_current
 from lakestrata.session import scratch_path
 from lakestrata.sinks.files import write_partitioned
@@ -24,15 +24,14 @@ def load_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 def changes_latest_per_id(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each brewery's newest event by event time (ties: greatest change id),
     redelivered copies counted once; deletes are kept as rows."""
-    changes = distinct_changes(load_changes(spark, source_dir))
-    return newest_event_per_id(changes).select(*LATEST_EVENT_COLUMNS)
+    return newest_event_per_id(load_changes(spark, source_dir)).select(*LATEST_EVENT_COLUMNS)
 
 
 def apply_change_feed(spark: SparkSession, source_dir: str, silver_path: str | None = None) -> DataFrame:
     """Merge the change feed into the clean table and write the result
     partitioned by country as a new table version; returns it read back."""
     current = load_current(spark, source_dir)
-    newest = newest_event_per_id(distinct_changes(load_changes(spark, source_dir)))
+    newest = newest_event_per_id(load_changes(spark, source_dir))
     merged = apply_changes(current, newest)
     target = silver_path or scratch_path(spark, "apply_change_feed")
     write_partitioned(merged, target, key="country", replace_all=True)
@@ -40,10 +39,15 @@ def apply_change_feed(spark: SparkSession, source_dir: str, silver_path: str | N
 
 
 def change_activity_by_country_day(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Distinct upsert and delete events per (UTC event day, trimmed country)."""
-    changes = distinct_changes(load_changes(spark, source_dir))
-    return (changes.groupBy(F.to_date("event_time").alias("event_date"),
-                            strip_spaces("country").alias("country"))
+    """Distinct upsert and delete events per (UTC event day, trimmed country).
+
+    Events are made distinct on the four columns the count needs, so the
+    deduplication shuffles only those."""
+    events = (load_changes(spark, source_dir)
+              .select(F.to_date("event_time").alias("event_date"),
+                      strip_spaces("country").alias("country"), "op", "change_id")
+              .distinct())
+    return (events.groupBy("event_date", "country")
             .agg(F.count_if(F.col("op") == "upsert").alias("upserts"),
                  F.count_if(F.col("op") == "delete").alias("deletes")))
 

@@ -149,16 +149,19 @@ def upsert_current_breweries(spark: SparkSession, source_dir: str,
                              out_path: str | None = None) -> DataFrame:
     """Merge the newest snapshot into the clean table by id: every row of a
     matched id is replaced by today's row, new ids are inserted, other rows
-    (null ids included) are kept. The merged table is written as a new
-    table version, never over the table being read."""
+    (null ids included) are kept.
+
+    Today's clean rows are written first as the new table version (never
+    over the table being read); the old rows whose id is not among them are
+    then appended, so today's snapshot is cleaned once."""
     today = _clean_today(spark, source_dir)
     cur = load_current(spark, source_dir).select(*CURRENT_COLUMNS)
-    today_ids = today.where(F.col("id").isNotNull()).select("id").distinct()
-    kept = cur.join(today_ids, "id", "left_anti").select(*CURRENT_COLUMNS)
-    merged = today.unionByName(kept)
     target = out_path or scratch_path(spark, "upsert_current_breweries")
-    write_partitioned(merged, target, key="country", replace_all=True)
-    return read_partitioned(spark, target, key="country", schema=merged.schema).select(*CURRENT_COLUMNS)
+    write_partitioned(today, target, key="country", replace_all=True)
+    written = read_partitioned(spark, target, key="country", schema=cur.schema)
+    today_ids = written.where(F.col("id").isNotNull()).select("id").distinct()
+    write_partitioned(cur.join(today_ids, "id", "left_anti"), target, key="country", append=True)
+    return read_partitioned(spark, target, key="country", schema=cur.schema).select(*CURRENT_COLUMNS)
 
 
 def read_country(spark: SparkSession, silver_path: str, country: str) -> DataFrame:

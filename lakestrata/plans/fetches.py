@@ -7,17 +7,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestrata.operators.paging import (ELEMENT_COLUMNS, decode_pages, page_elements,
-                                         run_scans, valid_pages)
+from lakestrata.operators.paging import (BOUNDARY_KEYS, ELEMENT_ARRAYS, ELEMENT_COLUMNS,
+                                         decode_pages, page_elements, run_scans, valid_pages)
 from lakestrata.session import scratch_path
 from lakestrata.sinks.files import WriteReport, write_jsonl
 from lakestrata.sources.tables import read_table
 
 
-def load_scans(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Decoded pages (persisted: every job below reads them twice) and the
-    per-run scan summary."""
-    decoded = decode_pages(read_table(spark, source_dir, "api_pages")).persist()
+def load_scans(spark: SparkSession, source_dir: str,
+               keep: tuple[str, ...] = ELEMENT_ARRAYS) -> tuple[DataFrame, DataFrame]:
+    """Decoded pages, keeping the decoded columns in ``keep`` (persisted:
+    every job below reads them more than once), and the per-run scan
+    summary."""
+    decoded = decode_pages(read_table(spark, source_dir, "api_pages"), keep=keep).persist()
     scans = run_scans(decoded, read_table(spark, source_dir, "fetch_runs"))
     return decoded, scans
 
@@ -32,7 +34,7 @@ def land_snapshots(elements: DataFrame, bronze_path: str, snapshot_col: str = "f
 
 def fetch_run_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per run: pages read, records read, stop page and reason, outcome."""
-    decoded, scans = load_scans(spark, source_dir)
+    decoded, scans = load_scans(spark, source_dir, keep=())
     counts = (valid_pages(decoded, scans).groupBy("fetch_id")
               .agg(F.sum("n").alias("records")))
     return (scans.join(counts, "fetch_id", "left")
@@ -64,7 +66,7 @@ def scan_stop_at_error(spark: SparkSession, source_dir: str) -> DataFrame:
 def explode_page_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every record of every '200' page whose body is a JSON array, wherever
     the page lies in its run."""
-    decoded = decode_pages(read_table(spark, source_dir, "api_pages"))
+    decoded = decode_pages(read_table(spark, source_dir, "api_pages"), keep=ELEMENT_ARRAYS)
     return page_elements(decoded.where(F.col("good"))).select(*ELEMENT_COLUMNS)
 
 
@@ -101,7 +103,7 @@ def page_latency_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 def short_page_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid pages, other than a run's last, holding fewer records than
     their page size."""
-    decoded, scans = load_scans(spark, source_dir)
+    decoded, scans = load_scans(spark, source_dir, keep=())
     pages = valid_pages(decoded, scans)
     return (pages.where((F.col("page") < F.col("last_valid")) & (F.col("n") < F.col("per_page")))
             .select("fetch_id", "page", "per_page", F.col("n").cast("bigint").alias("records")))
@@ -110,7 +112,7 @@ def short_page_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_boundary_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per run: how often the last record of a valid page is sent again as
     the first record of the next one, plus records and distinct ids read."""
-    decoded, scans = load_scans(spark, source_dir)
+    decoded, scans = load_scans(spark, source_dir, keep=("ids",) + BOUNDARY_KEYS)
     pages = valid_pages(decoded, scans).select("fetch_id", "page", "n", "ids", "first_key", "last_key")
     nxt = pages.select("fetch_id", (F.col("page") - 1).alias("page"),
                        F.col("first_key").alias("next_first"))

@@ -69,21 +69,25 @@ def write_jsonl(df: DataFrame, path: str, text_col: str | None = None,
 
 
 def write_partitioned(df: DataFrame, path: str, key: str = "country",
-                      replace_all: bool = False) -> WriteReport:
+                      replace_all: bool = False, append: bool = False) -> WriteReport:
     """Write ``df`` partitioned by ``key`` in a single write.
 
     Only the key values present are replaced (dynamic partition overwrite);
-    ``replace_all=True`` replaces the whole table. Rows are rebalanced on the
-    key so most keys get one file while adaptive execution splits a hot key
-    over several writer tasks instead of serialising it.
+    ``replace_all=True`` replaces the whole table and ``append=True`` adds
+    files next to the existing ones. Rows are rebalanced on the key so most
+    keys get one file while adaptive execution splits a hot key over several
+    writer tasks instead of serialising it.
     """
     part = partition_column(key)
     staged = df.withColumn(part, F.col(key)).hint("rebalance", part)
     observed, obs = _observed(staged, "partitioned")
-    (observed.write.mode("overwrite")
-     .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
-     .partitionBy(part)
-     .parquet(path))
+    writer = observed.write.partitionBy(part)
+    if append:
+        writer = writer.mode("append")
+    else:
+        writer = (writer.mode("overwrite")
+                  .option("partitionOverwriteMode", "static" if replace_all else "dynamic"))
+    writer.parquet(path)
     return WriteReport(path, int(obs.get.get("rows", 0)))
 
 

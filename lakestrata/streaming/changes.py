@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (LongType, StringType, StructField, StructType, TimestampType)
 
 from lakestrata.functions.text import strip_spaces
-from lakestrata.operators.changes import apply_changes, distinct_changes, newest_event_per_id
+from lakestrata.operators.changes import apply_changes, newest_event_per_id
 from lakestrata.streaming.logs import read_log, write_batch
 
 FIRST_SIGHTING = StructType([
@@ -70,7 +70,7 @@ def refine_count_stream(events: DataFrame, paths: StreamPaths,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         upserts = batch.where((F.col("op") == F.lit("upsert")) & F.col("country").isNotNull())
-        write_batch(first_sightings(distinct_changes(upserts)), firsts_log, batch_id)
+        write_batch(first_sightings(upserts), firsts_log, batch_id)
         firsts = first_sightings(read_log(spark, firsts_log, FIRST_SIGHTING, up_to=batch_id))
         write_batch(sighting_counts(firsts), counts_log, batch_id)
 
@@ -95,7 +95,7 @@ def apply_changes_stream(events: DataFrame, paths: StreamPaths,
     newest_log = paths.log("events")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(newest_event_per_id(distinct_changes(batch)), newest_log, batch_id)
+        write_batch(newest_event_per_id(batch), newest_log, batch_id)
 
     return _start(events, paths, handle, "apply_changes", available_now)
 

@@ -3,7 +3,7 @@ equal the batch computation, and a replayed batch changes nothing."""
 
 import datetime as dt
 
-from lakestrata.operators.changes import apply_changes, distinct_changes, newest_event_per_id
+from lakestrata.operators.changes import apply_changes, newest_event_per_id
 from lakestrata.streaming import changes as SC
 from lakestrata.streaming import raw_lines as SR
 from lakestrata.streaming.logs import read_log, write_batch
@@ -80,7 +80,7 @@ def test_apply_changes_stream_matches_batch_merge(spark, workdir):
     land(spark, landing, BATCHES[1:], start=1)
     SC.apply_changes_stream(stream_of(spark, landing), paths).awaitTermination()
     streamed = SC.current_table(spark, base, paths, all_events(spark).schema)
-    batch = apply_changes(base, newest_event_per_id(distinct_changes(all_events(spark))))
+    batch = apply_changes(base, newest_event_per_id(all_events(spark)))
     assert sorted(streamed.collect(), key=repr) == sorted(batch.collect(), key=repr)
     assert {r.id for r in streamed.collect()} == {"b", "c", "e", "z", None}
 
