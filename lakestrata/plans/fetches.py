@@ -4,6 +4,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from lakestrata.session import scratch_path
 from lakestrata.sinks.files import WriteReport, write_jsonl
 from lakestrata.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def load_scans(spark: SparkSession, source_dir: str,
                keep: tuple[str, ...] = ELEMENT_ARRAYS) -> tuple[DataFrame, DataFrame]:
@@ -53,9 +57,16 @@ def ingest_raw_snapshot(spark: SparkSession, source_dir: str, bronze_path: str |
     elements = page_elements(valid_pages(decoded, scans, completed_only=True)).select(*ELEMENT_COLUMNS)
     elements = elements.persist()
     land_snapshots(elements, bronze_path or scratch_path(spark, "ingest_raw_snapshot"))
+    for row in run_record_counts(elements).collect():
+        log.info("run %s landed %s records", row["fetch_id"], row["records"])
     return elements
 
 
+def run_record_counts(elements: DataFrame) -> DataFrame:
+    """Records landed per run (one row per run: a small aggregate)."""
+    return elements.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("records"))
+
+
 def scan_stop_at_error(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lenient reading: every run contributes the records of its valid
     pages, whatever ended its scan."""

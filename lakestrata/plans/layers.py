@@ -18,8 +18,9 @@ from lakestrata.operators.paging import ELEMENT_COLUMNS, page_elements, valid_pa
 from lakestrata.operators.summarize import count_by
 from lakestrata.plans.fetches import land_snapshots, load_scans
 from lakestrata.session import scratch_path
-from lakestrata.sinks.files import write_partitioned, write_single
-from lakestrata.sources.files import read_partitioned
+from lakestrata.sinks.files import WriteReport, write_jsonl, write_partitioned, write_single
+from lakestrata.sources.endpoint import Fetch, read_paged
+from lakestrata.sources.files import read_jsonl, read_partitioned
 
 SUMMARY_FILE = "breweries_by_type_and_country.parquet"
 
@@ -75,3 +76,30 @@ def refresh(spark: SparkSession, source_dir: str, layout: Layout) -> DataFrame:
 def refresh_all(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Run all three layers into ``root`` (a fresh folder by default)."""
     return refresh(spark, source_dir, Layout.under(root or scratch_path(spark, "refresh_all")))
+
+
+# --------------------------------------------------------------------------- from a live endpoint
+
+
+def ingest_endpoint(spark: SparkSession, fetch: Fetch, bronze_path: str, **scan_options) -> WriteReport:
+    """Raw layer from a live endpoint: page through it on executors and
+    replace the raw snapshot with its records, one JSON object per line.
+    A scan that yields no records leaves the previous snapshot in place;
+    a failed page raises before anything is written."""
+    records = read_paged(spark, fetch, **scan_options)
+    return write_jsonl(records.select("record"), bronze_path, text_col="record")
+
+
+def refresh_from_endpoint(spark: SparkSession, fetch: Fetch, layout: Layout,
+                          **scan_options) -> DataFrame:
+    """All three layers from a live endpoint. The clean layer reads the raw
+    snapshot back with schema inference, so every field the endpoint sends
+    reaches the clean table; any one row per id survives."""
+    ingest_endpoint(spark, fetch, layout.bronze, **scan_options)
+    raw = read_jsonl(spark, layout.bronze)
+    cleaned = clean(raw, key="id", required="country")
+    write_partitioned(cleaned, layout.silver, key="country")
+    silver = read_partitioned(spark, layout.silver, key="country", schema=cleaned.schema)
+    counts = count_by(silver, ["country", "brewery_type"], "brewery_count")
+    report = write_single(counts, layout.gold, file_name=SUMMARY_FILE)
+    return spark.read.parquet(report.path)

@@ -67,13 +67,20 @@ def parse_raw_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_malformed_lines(spark: SparkSession, source_dir: str,
-                               quarantine_path: str | None = None) -> DataFrame:
-    """Set malformed lines aside with their reason, in their own table, so
-    cleaning only sees records. Returns the written quarantine table."""
-    bad = malformed_lines(decode_lines(load_lines(spark, source_dir)))
-    target = quarantine_path or scratch_path(spark, "quarantine_malformed_lines")
-    bad.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+                               root: str | None = None) -> DataFrame:
+    """Set malformed lines aside with their reason in their own table,
+    beside the clean table built from the records, so cleaning sees only
+    records. Lines are decoded once for both outputs. Returns the written
+    quarantine table (``<root>/quarantine``; clean rows in ``<root>/clean``)."""
+    root = root or scratch_path(spark, "quarantine_malformed_lines")
+    decoded = decode_lines(load_lines(spark, source_dir)).persist()
+    try:
+        malformed_lines(decoded).write.mode("overwrite").parquet(f"{root}/quarantine")
+        cleaned = clean_lines(decoded).select(*PARSED_COLUMNS)
+        write_partitioned(cleaned, f"{root}/clean", key="country", replace_all=True)
+    finally:
+        decoded.unpersist()
+    return spark.read.parquet(f"{root}/quarantine")
 
 
 def infer_raw_schema(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -29,7 +29,8 @@ class Pages:
             return "500", None
         if item == "object":
             return "200", json.dumps({"id": "x"})
-        body = [{"id": f"p{page}-{k}", "per_page": per_page, "country": None} for k in range(item)]
+        body = [{"id": f"p{page}-{k}", "per_page": per_page, "brewery_type": "micro", "country": None}
+                for k in range(item)]
         return "200", json.dumps(body)
 
 
@@ -72,3 +73,31 @@ def test_positions_and_null_keys(spark):
     rows = sorted(scan(spark, [2, 1, 0]).collect(), key=lambda r: (r.page, r.position))
     assert [(r.page, r.position, r.id) for r in rows] == [(1, 1, "p1-0"), (1, 2, "p1-1"), (2, 1, "p2-0")]
     assert all(json.loads(r.record)["country"] is None and r.country is None for r in rows)
+
+
+def test_refresh_from_endpoint_and_empty_rerun(spark, workdir):
+    from lakestrata.plans.layers import Layout, ingest_endpoint, refresh_from_endpoint
+    layout = Layout.under(workdir)
+    counts = refresh_from_endpoint(spark, Pages([3, 2, 0]), layout, first_wave=2)
+    assert sum(r.brewery_count for r in counts.collect()) == 0
+    raw = spark.read.json(layout.bronze)
+    assert raw.count() == 5 and "country" in raw.columns
+    assert ingest_endpoint(spark, Pages([0]), layout.bronze, first_wave=2).rows == 0
+    assert spark.read.json(layout.bronze).count() == 5
+
+
+def test_refresh_from_endpoint_counts(spark, workdir):
+    from lakestrata.plans.layers import Layout, refresh_from_endpoint
+
+    class WithCountries(Pages):
+        def __call__(self, page, per_page):
+            status, body = super().__call__(page, per_page)
+            if body and body.startswith("["):
+                rows = json.loads(body)
+                for k, r in enumerate(rows):
+                    r["country"] = " Chile " if k % 2 == 0 else None
+                body = json.dumps(rows)
+            return status, body
+
+    counts = refresh_from_endpoint(spark, WithCountries([3, 3, 0]), Layout.under(workdir), first_wave=2)
+    assert [(r.country, r.brewery_count) for r in counts.collect()] == [("Chile", 4)]

@@ -85,3 +85,12 @@ def test_named_export_one_file_per_key(spark, workdir):
     back = read_partitioned(spark, workdir, schema=df.schema)
     assert rows(back) == [(2, "B"), (3, "A"), (4, "a/b")]
     assert os.path.exists(f"{other_staging}/leftover.parquet")
+
+
+def test_jsonl_round_trip_keeps_all_null_column(spark, workdir):
+    from lakestrata.sources.files import read_jsonl
+    df = spark.createDataFrame([(1, "A", None), (2, None, None)], SCHEMA + ", nothing string")
+    write_jsonl(df, f"{workdir}/raw")
+    back = read_jsonl(spark, f"{workdir}/raw")
+    assert sorted(back.columns) == ["country", "i", "nothing"]
+    assert sorted((r.i, r.country, r.nothing) for r in back.collect())[0] == (1, "A", None)
