@@ -2,6 +2,7 @@
 one-country read prunes partitions, hot keys are limited before the
 shuffle, and a partitioned write is one job for any number of keys."""
 
+import re
 import uuid
 
 from pyspark.sql import functions as F
@@ -24,8 +25,9 @@ def test_survivor_is_limited_before_the_shuffle(spark, sf001):
     df = records.summarize_breweries(spark, sf001)
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString()
-    limit = final.index("WindowGroupLimit [id")
-    assert "Partial" in final[limit:limit + 200]
+    below_shuffle = re.search(
+        r"Exchange hashpartitioning\(id#\d+.*\n\s*\+- WindowGroupLimit \[id#\d+\].*Partial", final)
+    assert below_shuffle is not None
 
 
 def test_snapshot_filter_is_pushed(spark, sf001):
