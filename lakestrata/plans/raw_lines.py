@@ -135,3 +135,57 @@ def refine_raw_snapshot(spark: SparkSession, source_dir: str, silver_path: str |
     target = silver_path or scratch_path(spark, "refine_raw_snapshot")
     write_partitioned(cleaned, target, key="country")
     return read_partitioned(spark, target, key="country", schema=cleaned.schema).select(*PARSED_COLUMNS)
+
+
+# --------------------------------------------------------------------------- result SQL (DuckDB)
+# Plain SQL statements of what the jobs above return, over the tables
+# registered as views under their own names; tests compare the jobs to them.
+# DuckDB's JSON reader accepts NaN and Infinity, which strict JSON does not;
+# the statements agree with the jobs on lines without those tokens.
+
+_DECIMAL_TEXT_RE = r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
+
+
+def _text_field(name: str) -> str:
+    return (f"CASE WHEN kind = 'object' THEN (CASE WHEN json_type(line, '$.{name}') = 'VARCHAR' "
+            f"THEN line->>'$.{name}' END) END AS {name}")
+
+
+def _number_field(name: str) -> str:
+    return (f"CASE WHEN kind = 'object' THEN (CASE "
+            f"WHEN json_type(line, '$.{name}') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') "
+            f"THEN CAST(json_extract(line, '$.{name}') AS DOUBLE) "
+            f"WHEN json_type(line, '$.{name}') = 'VARCHAR' "
+            f"AND regexp_full_match(line->>'$.{name}', '{_DECIMAL_TEXT_RE}') "
+            f"THEN CAST(line->>'$.{name}' AS DOUBLE) END) END AS {name}")
+
+
+_LINE_KINDS = """
+    SELECT line_id, snapshot_date, line,
+           CASE WHEN regexp_matches(line, '^\\s*$') THEN 'blank'
+                WHEN NOT json_valid(line) THEN 'not_json'
+                WHEN json_type(line) = 'OBJECT' THEN 'object'
+                ELSE 'not_object' END AS kind
+    FROM raw_lines"""
+
+_FIELD_SQL = {**{f: _text_field(f) for f in RECORD_TEXT_FIELDS},
+              **{f: _number_field(f) for f in RECORD_NUMBER_FIELDS}}
+
+_PARSED = (f"SELECT line_id, snapshot_date, {', '.join(_FIELD_SQL[c] for c in PARSED_COLUMNS[2:])}, "
+           f"kind FROM ({_LINE_KINDS}) WHERE kind <> 'blank'")
+
+PARSED_LINES_SQL = (f"SELECT {', '.join(PARSED_COLUMNS)}, kind <> 'object' AS is_corrupt "
+                    f"FROM ({_PARSED})")
+
+MALFORMED_LINES_SQL = (f"SELECT line_id, snapshot_date, line, kind AS reason FROM ({_LINE_KINDS}) "
+                       f"WHERE kind IN ('not_json', 'not_object')")
+
+_CLEAN_OBJECTS = f"""
+    SELECT * REPLACE (trim(country, ' ') AS country) FROM ({_PARSED})
+    WHERE kind = 'object' AND country IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY line_id) = 1"""
+
+CLEAN_LINES_SQL = f"SELECT {', '.join(PARSED_COLUMNS)} FROM ({_CLEAN_OBJECTS})"
+
+NEWEST_SNAPSHOT_CLEAN_LINES_SQL = CLEAN_LINES_SQL.replace(
+    "FROM raw_lines", "FROM raw_lines WHERE snapshot_date = (SELECT max(snapshot_date) FROM raw_lines)")
