@@ -138,3 +138,67 @@ def page_boundary_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
             .select("fetch_id",
                     *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                       for c in ("repeats", "records", "distinct_ids")]))
+
+
+# --------------------------------------------------------------------------- result SQL (DuckDB)
+# Plain SQL statements of what the jobs above return, over the tables
+# registered as views under their own names; tests compare the jobs to them.
+
+_SCANS = """
+    WITH p AS (SELECT DISTINCT * FROM api_pages),
+    c AS (SELECT fetch_id, page, per_page, status, body,
+                 CASE WHEN body IS NULL OR NOT json_valid(body) THEN 'malformed'
+                      WHEN json_type(body) <> 'ARRAY' THEN 'not_array'
+                      WHEN json_array_length(body) = 0 THEN 'empty'
+                      ELSE 'array' END AS kind
+          FROM p),
+    g AS (SELECT *, status = '200' AND kind = 'array' AS good,
+                 CASE WHEN kind IN ('array', 'empty') THEN json_array_length(body) END AS n
+          FROM c WHERE page >= 1),
+    bad AS (SELECT fetch_id, min(page) AS b FROM g WHERE NOT good GROUP BY fetch_id),
+    gap AS (SELECT a.fetch_id, min(a.page + 1) AS m FROM g a
+            WHERE NOT EXISTS (SELECT 1 FROM g b WHERE b.fetch_id = a.fetch_id AND b.page = a.page + 1)
+            GROUP BY a.fetch_id),
+    stops AS (
+        SELECT r.*,
+               CASE WHEN NOT EXISTS (SELECT 1 FROM g WHERE g.fetch_id = r.fetch_id AND g.page = 1) THEN 1
+                    WHEN bad.b IS NULL THEN gap.m WHEN gap.m IS NULL THEN bad.b
+                    ELSE least(bad.b, gap.m) END AS n
+        FROM fetch_runs r LEFT JOIN bad USING (fetch_id) LEFT JOIN gap USING (fetch_id)),
+    scans AS (
+        SELECT s.*, s.max_pages > 0 AND s.max_pages <= s.n - 1 AS cap_hit,
+               CASE WHEN s.max_pages > 0 AND s.max_pages <= s.n - 1 THEN s.max_pages ELSE s.n - 1 END
+                   AS last_valid,
+               CASE WHEN s.max_pages > 0 AND s.max_pages <= s.n - 1 THEN 'cap'
+                    WHEN g.page IS NULL THEN 'missing'
+                    WHEN g.status <> '200' THEN 'status'
+                    ELSE g.kind END AS stop_reason
+        FROM stops s LEFT JOIN g ON g.fetch_id = s.fetch_id AND g.page = s.n),
+    valid AS (SELECT g.*, scans.run_date, scans.try_number, scans.stop_reason
+              FROM g JOIN scans USING (fetch_id) WHERE g.page <= scans.last_valid)"""
+
+RUN_REPORT_SQL = f"""{_SCANS}
+SELECT fetch_id, run_date, try_number, CAST(greatest(last_valid, 0) AS BIGINT) AS pages_read,
+       CAST(coalesce((SELECT sum(n) FROM valid v WHERE v.fetch_id = scans.fetch_id), 0) AS BIGINT) AS records,
+       CAST(CASE WHEN cap_hit THEN NULL ELSE n END AS BIGINT) AS stop_page, stop_reason,
+       CASE WHEN stop_reason IN ('cap', 'empty') THEN 'complete' ELSE 'failed' END AS outcome
+FROM scans"""
+
+SHORT_PAGES_SQL = f"""{_SCANS}
+SELECT v.fetch_id, v.page, v.per_page, CAST(v.n AS BIGINT) AS records
+FROM valid v JOIN scans s USING (fetch_id)
+WHERE v.page < s.last_valid AND v.n < v.per_page"""
+
+LATEST_GOOD_RECORDS_SQL = f"""{_SCANS},
+picked AS (SELECT run_date, fetch_id FROM scans WHERE stop_reason IN ('cap', 'empty')
+           QUALIFY row_number() OVER (PARTITION BY run_date ORDER BY try_number DESC, fetch_id DESC) = 1),
+elements AS (
+    SELECT v.run_date, v.fetch_id, v.page, CAST(e.rowid AS INTEGER) AS position, e.value
+    FROM valid v JOIN picked USING (fetch_id),
+         LATERAL (SELECT generate_subscripts(json_extract(v.body, '$[*]'), 1) AS rowid,
+                         unnest(json_extract(v.body, '$[*]')) AS value) e)
+SELECT run_date, fetch_id, page, position,
+       CASE WHEN json_type(value, '$.id') = 'VARCHAR' THEN value->>'$.id' END AS id,
+       CASE WHEN json_type(value, '$.brewery_type') = 'VARCHAR' THEN value->>'$.brewery_type' END AS brewery_type,
+       CASE WHEN json_type(value, '$.country') = 'VARCHAR' THEN value->>'$.country' END AS country
+FROM elements"""

@@ -3,13 +3,16 @@ tables and on the copy with nulls, repeated rows and repeated keys."""
 
 import pytest
 
-from lakestrata.plans import changes, current, raw_lines, records
+from lakestrata.plans import changes, current, fetches, raw_lines, records
 from tests.oracle import assert_matches_sql
 
 CASES = [
     (raw_lines.parse_raw_lines, raw_lines.PARSED_LINES_SQL),
     (raw_lines.quarantine_malformed_lines, raw_lines.MALFORMED_LINES_SQL),
     (raw_lines.refine_raw_snapshot, raw_lines.NEWEST_SNAPSHOT_CLEAN_LINES_SQL),
+    (fetches.fetch_run_report, fetches.RUN_REPORT_SQL),
+    (fetches.short_page_audit, fetches.SHORT_PAGES_SQL),
+    (fetches.latest_good_fetch_per_day, fetches.LATEST_GOOD_RECORDS_SQL),
     (records.summarize_breweries, records.BREWERY_COUNTS_SQL),
     (records.refine_breweries_ordered, records.EARLIEST_CLEAN_ROWS_SQL),
     (records.latest_brewery_version, records.NEWEST_VERSION_ROWS_SQL),

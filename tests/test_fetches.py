@@ -9,6 +9,7 @@ import pytest
 
 from lakestrata.plans import fetches as FE
 from lakestrata.plans import layers
+from tests.oracle import assert_matches_sql
 
 PER_PAGE = 3
 T0 = dt.datetime(2025, 5, 1, 8, 0, 0)
@@ -192,3 +193,10 @@ def test_refresh_all_counts_newest_completed_run(spark, scans_dir, workdir):
     again = layers.refresh_all(spark, scans_dir, root=f"{workdir}/layers")
     assert sorted(again.collect()) == sorted(counts.collect())
     assert spark.read.text(f"{workdir}/layers/bronze").count() == 6
+
+
+@pytest.mark.parametrize("job,sql", [(FE.fetch_run_report, FE.RUN_REPORT_SQL),
+                                     (FE.short_page_audit, FE.SHORT_PAGES_SQL),
+                                     (FE.latest_good_fetch_per_day, FE.LATEST_GOOD_RECORDS_SQL)])
+def test_scan_jobs_match_sql(spark, scans_dir, job, sql):
+    assert_matches_sql(job(spark, scans_dir), sql, scans_dir)
