@@ -9,22 +9,23 @@ so a restart after a stop resumes from the last committed batch.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (LongType, StringType, StructField, StructType, TimestampType)
 
 from lakestrata.functions.text import strip_spaces
 from lakestrata.operators.changes import apply_changes, newest_event_per_id
 from lakestrata.streaming.logs import read_log, write_batch
 
-FIRST_SIGHTING = StructType([
-    StructField("id", StringType()), StructField("arrival_time", TimestampType()),
-    StructField("change_id", LongType()), StructField("country", StringType()),
-    StructField("brewery_type", StringType()),
-])
+# Executors receive the per-id state function by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 @dataclass(frozen=True)
@@ -47,40 +48,67 @@ def _start(stream: DataFrame, paths: StreamPaths, handler, name: str,
 
 # --------------------------------------------------------------------------- first sighting counts
 
+SIGHTING_STATE = "arrival_time timestamp, change_id long, country string, brewery_type string"
+COUNT_DELTA = StructType([StructField("country", StringType()),
+                          StructField("brewery_type", StringType()),
+                          StructField("delta", LongType())])
+
 
-def first_sightings(log: DataFrame) -> DataFrame:
-    """Each id's earliest upsert (arrival_time, then change_id) over the log."""
-    best = log.groupBy("id").agg(
-        F.min(F.struct("arrival_time", "change_id", "country", "brewery_type")).alias("f"))
-    return best.select("id", "f.arrival_time", "f.change_id", "f.country", "f.brewery_type")
+def _first_sighting(key, batches, state):
+    """Per id: keep the earliest upsert seen so far and emit count deltas.
 
+    A new id adds one to its (country, type); an earlier upsert arriving
+    late moves the id, subtracting one from the old group."""
+    batch = pd.concat(list(batches)).sort_values(["arrival_time", "change_id"], kind="stable")
+    first = batch.iloc[0]
+    new = (first["arrival_time"].to_pydatetime(), int(first["change_id"]),
+           first["country"], first["brewery_type"])
+    rows = []
+    if state.exists:
+        old = state.get
+        if (old[0], old[1]) <= (new[0], new[1]):
+            return
+        rows.append((old[2], old[3], -1))
+    rows.append((new[2], new[3], 1))
+    state.update(new)
+    yield pd.DataFrame(rows, columns=["country", "brewery_type", "delta"])
 
-def sighting_counts(firsts: DataFrame) -> DataFrame:
-    return (firsts.groupBy(strip_spaces("country").alias("country"), "brewery_type")
-            .agg(F.count(F.lit(1)).alias("brewery_count")))
+
+def sighting_counts(deltas: DataFrame) -> DataFrame:
+    """Counts per (trimmed country, brewery_type) from summed deltas."""
+    return (deltas.groupBy(strip_spaces("country").alias("country"), "brewery_type")
+            .agg(F.sum("delta").cast("bigint").alias("brewery_count"))
+            .where(F.col("brewery_count") > 0))
 
 
 def refine_count_stream(events: DataFrame, paths: StreamPaths,
                         available_now: bool = True) -> StreamingQuery:
-    """Keep each brewery's first upsert with a country and maintain counts
-    per (trimmed country, brewery_type), emitting the full counts after
-    every batch under ``<output>/counts/batch_id=<n>``."""
+    """Keep each brewery's first upsert with a country (by arrival_time,
+    then change_id) and maintain counts per (trimmed country, type).
+
+    Each id's first sighting lives in the state store, so a batch costs in
+    proportion to its own size. Batches log their count deltas under
+    ``<output>/deltas`` and the full counts under ``<output>/counts``."""
     spark = events.sparkSession
-    firsts_log, counts_log = paths.log("firsts"), paths.log("counts")
+    deltas_log, counts_log = paths.log("deltas"), paths.log("counts")
+    upserts = events.where((F.col("op") == F.lit("upsert")) & F.col("country").isNotNull())
+    firsts = (upserts.select("id", "arrival_time", "change_id", "country", "brewery_type")
+              .groupBy("id")
+              .applyInPandasWithState(_first_sighting, COUNT_DELTA, SIGHTING_STATE, "append",
+                                      GroupStateTimeout.NoTimeout))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upserts = batch.where((F.col("op") == F.lit("upsert")) & F.col("country").isNotNull())
-        write_batch(first_sightings(upserts), firsts_log, batch_id)
-        firsts = first_sightings(read_log(spark, firsts_log, FIRST_SIGHTING, up_to=batch_id))
-        write_batch(sighting_counts(firsts), counts_log, batch_id)
+        delta = batch.groupBy("country", "brewery_type").agg(F.sum("delta").alias("delta"))
+        write_batch(delta, deltas_log, batch_id)
+        all_deltas = read_log(spark, deltas_log, COUNT_DELTA, up_to=batch_id)
+        write_batch(sighting_counts(all_deltas), counts_log, batch_id)
 
-    return _start(events, paths, handle, "refine_count", available_now)
+    return _start(firsts, paths, handle, "refine_count", available_now)
 
 
 def refine_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The counts as of the latest committed batch."""
-    firsts = first_sightings(read_log(spark, paths.log("firsts"), FIRST_SIGHTING))
-    return sighting_counts(firsts)
+    return sighting_counts(read_log(spark, paths.log("deltas"), COUNT_DELTA))
 
 
 # --------------------------------------------------------------------------- clean table from changes

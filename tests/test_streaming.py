@@ -129,3 +129,13 @@ def test_raw_lines_stream_keeps_first_record(spark, workdir):
     bad = SR.quarantined(spark, paths, spark.createDataFrame(
         [], "line_id long, snapshot_date date, line string, reason string").schema).collect()
     assert [(r.line_id, r.reason) for r in bad] == [(3, "not_json")]
+
+
+def test_refine_count_moves_an_id_when_an_earlier_arrival_lands_late(spark, workdir):
+    landing = f"{workdir}/landing"
+    paths = SC.StreamPaths(f"{workdir}/out", f"{workdir}/checkpoint")
+    land(spark, landing, [[ev(1, "x", "upsert", 10, country="A")],
+                          [ev(2, "x", "upsert", 5, country="B"), ev(3, "y", "upsert", 20, country="A")]])
+    SC.refine_count_stream(stream_of(spark, landing), paths).awaitTermination()
+    got = sorted((r.country, r.brewery_count) for r in SC.refine_counts(spark, paths).collect())
+    assert got == [("A", 1), ("B", 1)]
