@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakestrata.functions import json_text as J
 from lakestrata.operators.clean import clean
@@ -94,19 +95,24 @@ def infer_raw_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     kinds = (load_lines(spark, source_dir).select(J.object_text(F.col("line")).alias("t"))
              .select("t.kind", "t.text").persist())
     try:
+        per_kind = {r["kind"]: r["n"] for r in
+                    kinds.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
         staging = scratch_path(spark, "infer_raw_schema")
-        (kinds.where(F.col("kind") == F.lit(J.OBJECT))
-         .select(F.col("text").alias("value"))
-         .write.text(staging))
-        has_malformed = kinds.where(F.col("kind").isin(J.NOT_JSON, J.NOT_OBJECT)).limit(1).count() > 0
+        if per_kind.get(J.OBJECT, 0):
+            (kinds.where(F.col("kind") == F.lit(J.OBJECT))
+             .select(F.col("text").alias("value"))
+             .write.text(staging))
     finally:
         kinds.unpersist()
-    previous = spark.conf.get("spark.sql.caseSensitive")
-    spark.conf.set("spark.sql.caseSensitive", "true")
-    try:
-        inferred = spark.read.json(staging).schema
-    finally:
-        spark.conf.set("spark.sql.caseSensitive", previous)
+    has_malformed = bool(per_kind.get(J.NOT_JSON, 0) or per_kind.get(J.NOT_OBJECT, 0))
+    inferred = StructType([])
+    if per_kind.get(J.OBJECT, 0):
+        previous = spark.conf.get("spark.sql.caseSensitive")
+        spark.conf.set("spark.sql.caseSensitive", "true")
+        try:
+            inferred = spark.read.json(staging).schema
+        finally:
+            spark.conf.set("spark.sql.caseSensitive", previous)
     rows = [(f.name, f.dataType.simpleString()) for f in inferred.fields
             if f.name != "_corrupt_record"]
     if has_malformed:

@@ -165,3 +165,12 @@ def test_refine_newest_snapshot(spark, table_dir):
     out = RL.refine_raw_snapshot(spark, table_dir(raw_lines=df)).collect()
     assert sorted((r.line_id, r.id, r.country) for r in out) == sorted(
         [(10, "a", "Chile"), (13, None, "/"), (15, "c", "")], key=repr)
+
+
+def test_infer_schema_without_object_lines(spark, table_dir):
+    got = RL.infer_raw_schema(spark, lines_table(spark, table_dir, ["", "[]", "oops"])).collect()
+    assert [(r.field, r.spark_type) for r in got] == [("_corrupt_record", "string")]
+
+
+def test_infer_schema_of_blank_lines_only(spark, table_dir):
+    assert RL.infer_raw_schema(spark, lines_table(spark, table_dir, [" ", ""])).count() == 0
