@@ -4,6 +4,7 @@ which records it keeps, and the audits over its pages."""
 import datetime as dt
 import json
 import math
+import os
 
 import pytest
 
@@ -200,3 +201,12 @@ def test_refresh_all_counts_newest_completed_run(spark, scans_dir, workdir):
                                      (FE.latest_good_fetch_per_day, FE.LATEST_GOOD_RECORDS_SQL)])
 def test_scan_jobs_match_sql(spark, scans_dir, job, sql):
     assert_matches_sql(job(spark, scans_dir), sql, scans_dir)
+
+
+def test_failing_clean_layer_stops_the_refresh(spark, scans_dir, workdir):
+    root = f"{workdir}/layers"
+    os.makedirs(root)
+    open(f"{root}/silver", "w").close()
+    with pytest.raises(Exception):
+        layers.refresh_all(spark, scans_dir, root=root)
+    assert not os.path.exists(f"{root}/gold")

@@ -122,3 +122,25 @@ def test_unordered_refine_laws(spark, odd):
     ordered = {r.id for r in records.refine_breweries_ordered(spark, odd).collect()}
     assert set(ids) == ordered
     assert ordered == {r["id"] for r in source if r["country"] is not None}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_count_laws(spark, request, folder):
+    source = request.getfixturevalue(folder)
+    raw = table(source, "brewery_records")
+    ids = {r["id"] for r in raw if r["country"] is not None}
+    assert sum(r.brewery_count for r in records.summarize_breweries(spark, source).collect()) == len(ids)
+    current_rows = len(table(source, "brewery_current"))
+    assert sum(r.brewery_count for r in current.summarize_silver(spark, source).collect()) == current_rows
+    shares = defaultdict(float)
+    for r in current.country_type_share(spark, source).collect():
+        shares[r.country] += r.share
+    assert all(abs(v - 1.0) < 1e-9 for v in shares.values())
+
+
+def test_refining_again_changes_nothing(spark, odd):
+    from lakestrata.operators.clean import clean
+    from pyspark.sql import functions as F
+    once = records.refine_breweries_ordered(spark, odd)
+    twice = clean(once, order_by=[F.col("record_seq")])
+    assert sorted(once.collect(), key=repr) == sorted(twice.collect(), key=repr)
