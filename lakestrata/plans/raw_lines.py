@@ -195,3 +195,18 @@ CLEAN_LINES_SQL = f"SELECT {', '.join(PARSED_COLUMNS)} FROM ({_CLEAN_OBJECTS})"
 
 NEWEST_SNAPSHOT_CLEAN_LINES_SQL = CLEAN_LINES_SQL.replace(
     "FROM raw_lines", "FROM raw_lines WHERE snapshot_date = (SELECT max(snapshot_date) FROM raw_lines)")
+
+FIELD_KINDS_SQL = f"""
+WITH o AS (SELECT snapshot_date, line FROM ({_LINE_KINDS}) WHERE kind = 'object'),
+f AS (SELECT snapshot_date, key AS field,
+             json_type(line, '$."' || key || '"') AS t,
+             CAST(json_extract(line, '$."' || key || '"') AS VARCHAR) AS txt
+      FROM o, unnest(json_keys(line)) AS u(key))
+SELECT snapshot_date, field,
+       CASE WHEN t = 'VARCHAR' THEN 'string' WHEN t = 'BOOLEAN' THEN 'boolean'
+            WHEN t = 'NULL' THEN 'null' WHEN t = 'OBJECT' THEN 'object' WHEN t = 'ARRAY' THEN 'array'
+            WHEN t IN ('BIGINT', 'UBIGINT', 'HUGEINT') THEN 'integer'
+            WHEN regexp_full_match(txt, '-?[0-9]+') THEN 'integer'
+            ELSE 'fraction' END AS kind,
+       count(*) AS lines
+FROM f GROUP BY 1, 2, 3"""

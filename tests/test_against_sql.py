@@ -10,6 +10,7 @@ CASES = [
     (raw_lines.parse_raw_lines, raw_lines.PARSED_LINES_SQL),
     (raw_lines.quarantine_malformed_lines, raw_lines.MALFORMED_LINES_SQL),
     (raw_lines.refine_raw_snapshot, raw_lines.NEWEST_SNAPSHOT_CLEAN_LINES_SQL),
+    (raw_lines.type_drift_report, raw_lines.FIELD_KINDS_SQL),
     (fetches.fetch_run_report, fetches.RUN_REPORT_SQL),
     (fetches.short_page_audit, fetches.SHORT_PAGES_SQL),
     (fetches.latest_good_fetch_per_day, fetches.LATEST_GOOD_RECORDS_SQL),
