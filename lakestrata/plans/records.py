@@ -414,3 +414,20 @@ best AS (SELECT state_province, country FROM v
 SELECT r.record_seq, r.id, r.state_province, best.country AS filled_country
 FROM brewery_records r LEFT JOIN best ON r.state_province = best.state_province
 WHERE r.country IS NULL"""
+
+# White space as Python's str.strip() sees it: ASCII space and controls,
+# Unicode separators, NEL and the information separators U+001C-U+001F.
+_OUTER_SPACE_RE = r"^[\s\pZ\x{85}\x{1c}-\x{1f}]+|[\s\pZ\x{85}\x{1c}-\x{1f}]+$"
+
+
+def _spelling_variants_sql(column: str) -> str:
+    return f"""
+WITH v AS (SELECT {column} AS variant, count(*) AS rows FROM brewery_records
+           WHERE {column} IS NOT NULL GROUP BY 1),
+f AS (SELECT lower(nfc_normalize(regexp_replace(variant, '{_OUTER_SPACE_RE}', '', 'g'))) AS folded,
+             variant, rows FROM v)
+SELECT folded, variant, rows FROM f QUALIFY count(*) OVER (PARTITION BY folded) >= 2"""
+
+
+COUNTRY_SPELLINGS_SQL = _spelling_variants_sql("country")
+TYPE_SPELLINGS_SQL = _spelling_variants_sql("brewery_type")

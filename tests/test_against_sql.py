@@ -24,6 +24,8 @@ CASES = [
     (records.snapshot_quality_report, records.SNAPSHOT_QUALITY_SQL),
     (records.field_null_profile, records.FIELD_NULL_PROFILE_SQL),
     (records.duplicate_id_report, records.DUPLICATE_IDS_SQL),
+    (records.case_variant_countries, records.COUNTRY_SPELLINGS_SQL),
+    (records.brewery_type_variants, records.TYPE_SPELLINGS_SQL),
     (records.fill_missing_country, records.FILLED_COUNTRY_SQL),
     (current.summarize_silver, current.SUMMARY_COUNTS_SQL),
     (current.count_by_country_state, current.COUNTRY_STATE_COUNTS_SQL),
