@@ -144,7 +144,7 @@ def page_boundary_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
 # Plain SQL statements of what the jobs above return, over the tables
 # registered as views under their own names; tests compare the jobs to them.
 
-_SCANS = """
+SCAN_CTES = """
     WITH p AS (SELECT DISTINCT * FROM api_pages),
     c AS (SELECT fetch_id, page, per_page, status, body,
                  CASE WHEN body IS NULL OR NOT json_valid(body) THEN 'malformed'
@@ -177,19 +177,19 @@ _SCANS = """
     valid AS (SELECT g.*, scans.run_date, scans.try_number, scans.stop_reason
               FROM g JOIN scans USING (fetch_id) WHERE g.page <= scans.last_valid)"""
 
-RUN_REPORT_SQL = f"""{_SCANS}
+RUN_REPORT_SQL = f"""{SCAN_CTES}
 SELECT fetch_id, run_date, try_number, CAST(greatest(last_valid, 0) AS BIGINT) AS pages_read,
        CAST(coalesce((SELECT sum(n) FROM valid v WHERE v.fetch_id = scans.fetch_id), 0) AS BIGINT) AS records,
        CAST(CASE WHEN cap_hit THEN NULL ELSE n END AS BIGINT) AS stop_page, stop_reason,
        CASE WHEN stop_reason IN ('cap', 'empty') THEN 'complete' ELSE 'failed' END AS outcome
 FROM scans"""
 
-SHORT_PAGES_SQL = f"""{_SCANS}
+SHORT_PAGES_SQL = f"""{SCAN_CTES}
 SELECT v.fetch_id, v.page, v.per_page, CAST(v.n AS BIGINT) AS records
 FROM valid v JOIN scans s USING (fetch_id)
 WHERE v.page < s.last_valid AND v.n < v.per_page"""
 
-LATEST_GOOD_RECORDS_SQL = f"""{_SCANS},
+LATEST_GOOD_RECORDS_SQL = f"""{SCAN_CTES},
 picked AS (SELECT run_date, fetch_id FROM scans WHERE stop_reason IN ('cap', 'empty')
            QUALIFY row_number() OVER (PARTITION BY run_date ORDER BY try_number DESC, fetch_id DESC) = 1),
 elements AS (
@@ -202,3 +202,30 @@ SELECT run_date, fetch_id, page, position,
        CASE WHEN json_type(value, '$.brewery_type') = 'VARCHAR' THEN value->>'$.brewery_type' END AS brewery_type,
        CASE WHEN json_type(value, '$.country') = 'VARCHAR' THEN value->>'$.country' END AS country
 FROM elements"""
+
+VALID_ELEMENT_CTES = """,
+    elements AS (
+        SELECT v.fetch_id, v.page, CAST(e.rowid AS INTEGER) AS position, e.value
+        FROM valid v,
+             LATERAL (SELECT generate_subscripts(json_extract(v.body, '$[*]'), 1) AS rowid,
+                             unnest(json_extract(v.body, '$[*]')) AS value) e),
+    fields AS (
+        SELECT fetch_id, page, position, value,
+               CASE WHEN json_type(value, '$.id') = 'VARCHAR' THEN value->>'$.id' END AS id,
+               CASE WHEN json_type(value, '$.brewery_type') = 'VARCHAR'
+                    THEN value->>'$.brewery_type' END AS brewery_type,
+               CASE WHEN json_type(value, '$.country') = 'VARCHAR' THEN value->>'$.country' END AS country
+        FROM elements)"""
+
+BOUNDARY_REPEATS_SQL = f"""{SCAN_CTES}{VALID_ELEMENT_CTES},
+    last_first AS (
+        SELECT a.fetch_id, count(*) AS repeats
+        FROM valid a JOIN valid b ON b.fetch_id = a.fetch_id AND b.page = a.page + 1
+        WHERE json_extract(a.body, '$[#-1]') = json_extract(b.body, '$[0]')
+          AND json_type(json_extract(a.body, '$[#-1]'), '$.id') IS NOT NULL
+          AND json_type(json_extract(a.body, '$[#-1]'), '$.id') <> 'NULL'
+        GROUP BY a.fetch_id)
+SELECT r.fetch_id, CAST(coalesce(l.repeats, 0) AS BIGINT) AS repeats,
+       CAST((SELECT count(*) FROM fields f WHERE f.fetch_id = r.fetch_id) AS BIGINT) AS records,
+       CAST((SELECT count(DISTINCT id) FROM fields f WHERE f.fetch_id = r.fetch_id) AS BIGINT) AS distinct_ids
+FROM fetch_runs r LEFT JOIN last_first l USING (fetch_id)"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lakestrata.operators.clean import clean
 from lakestrata.operators.paging import ELEMENT_COLUMNS, page_elements, valid_pages
 from lakestrata.operators.summarize import count_by
-from lakestrata.plans.fetches import land_snapshots, load_scans
+from lakestrata.plans.fetches import SCAN_CTES, VALID_ELEMENT_CTES, land_snapshots, load_scans
 from lakestrata.session import scratch_path
 from lakestrata.sinks.files import WriteReport, write_jsonl, write_partitioned, write_single
 from lakestrata.sources.endpoint import Fetch, read_paged
@@ -103,3 +103,15 @@ def refresh_from_endpoint(spark: SparkSession, fetch: Fetch, layout: Layout,
     counts = count_by(silver, ["country", "brewery_type"], "brewery_count")
     report = write_single(counts, layout.gold, file_name=SUMMARY_FILE)
     return spark.read.parquet(report.path)
+
+
+# --------------------------------------------------------------------------- result SQL (DuckDB)
+# The counts ``refresh_all`` publishes, stated over the recorded tables.
+
+REFRESH_COUNTS_SQL = f"""{SCAN_CTES}{VALID_ELEMENT_CTES},
+    chosen AS (SELECT fetch_id FROM scans WHERE stop_reason IN ('cap', 'empty')
+               ORDER BY started_at DESC, fetch_id DESC LIMIT 1),
+    kept AS (SELECT * REPLACE (trim(country, ' ') AS country) FROM fields
+             WHERE fetch_id = (SELECT fetch_id FROM chosen) AND country IS NOT NULL
+             QUALIFY row_number() OVER (PARTITION BY id ORDER BY page, position) = 1)
+SELECT country, brewery_type, count(*) AS brewery_count FROM kept GROUP BY 1, 2"""

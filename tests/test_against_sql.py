@@ -3,7 +3,7 @@ tables and on the copy with nulls, repeated rows and repeated keys."""
 
 import pytest
 
-from lakestrata.plans import changes, current, fetches, raw_lines, records
+from lakestrata.plans import changes, current, fetches, layers, raw_lines, records
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -14,6 +14,8 @@ CASES = [
     (fetches.fetch_run_report, fetches.RUN_REPORT_SQL),
     (fetches.short_page_audit, fetches.SHORT_PAGES_SQL),
     (fetches.latest_good_fetch_per_day, fetches.LATEST_GOOD_RECORDS_SQL),
+    (fetches.page_boundary_repeats, fetches.BOUNDARY_REPEATS_SQL),
+    (layers.refresh_all, layers.REFRESH_COUNTS_SQL),
     (records.summarize_breweries, records.BREWERY_COUNTS_SQL),
     (records.refine_breweries_ordered, records.EARLIEST_CLEAN_ROWS_SQL),
     (records.latest_brewery_version, records.NEWEST_VERSION_ROWS_SQL),
