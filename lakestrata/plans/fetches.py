@@ -229,3 +229,31 @@ SELECT r.fetch_id, CAST(coalesce(l.repeats, 0) AS BIGINT) AS repeats,
        CAST((SELECT count(*) FROM fields f WHERE f.fetch_id = r.fetch_id) AS BIGINT) AS records,
        CAST((SELECT count(DISTINCT id) FROM fields f WHERE f.fetch_id = r.fetch_id) AS BIGINT) AS distinct_ids
 FROM fetch_runs r LEFT JOIN last_first l USING (fetch_id)"""
+
+# Record text: DuckDB and the jobs both write minified JSON in the source key
+# order with non-ASCII text unescaped, so the texts compare equal.
+_ELEMENT_ROWS = """
+SELECT fetch_id, page, position, id, brewery_type, country, CAST(value AS VARCHAR) AS record
+FROM fields"""
+
+LENIENT_RECORDS_SQL = f"{SCAN_CTES}{VALID_ELEMENT_CTES}{_ELEMENT_ROWS}"
+
+COMPLETED_RUN_RECORDS_SQL = (f"{SCAN_CTES}{VALID_ELEMENT_CTES}{_ELEMENT_ROWS}"
+                             " WHERE fetch_id IN (SELECT fetch_id FROM scans"
+                             " WHERE stop_reason IN ('cap', 'empty'))")
+
+ALL_ARRAY_RECORDS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM api_pages),
+arrays AS (SELECT * FROM p WHERE status = '200' AND body IS NOT NULL AND json_valid(body)
+           AND json_type(body) = 'ARRAY'),
+elements AS (
+    SELECT a.fetch_id, a.page, CAST(e.rowid AS INTEGER) AS position, e.value
+    FROM arrays a,
+         LATERAL (SELECT generate_subscripts(json_extract(a.body, '$[*]'), 1) AS rowid,
+                         unnest(json_extract(a.body, '$[*]')) AS value) e)
+SELECT fetch_id, page, position,
+       CASE WHEN json_type(value, '$.id') = 'VARCHAR' THEN value->>'$.id' END AS id,
+       CASE WHEN json_type(value, '$.brewery_type') = 'VARCHAR' THEN value->>'$.brewery_type' END AS brewery_type,
+       CASE WHEN json_type(value, '$.country') = 'VARCHAR' THEN value->>'$.country' END AS country,
+       CAST(value AS VARCHAR) AS record
+FROM elements"""
