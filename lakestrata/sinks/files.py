@@ -108,16 +108,30 @@ def _data_files(spark: SparkSession, folder: str) -> list[str]:
     return names
 
 
-def _publish(spark: SparkSession, src: str, dst: str) -> None:
-    """Move ``src`` to ``dst``, replacing a previous ``dst`` in one rename."""
-    jvm, conf, jsrc, fs = _jvm_fs(spark, src)
-    jdst = jvm.org.apache.hadoop.fs.Path(dst)
-    fs.mkdirs(jdst.getParent())
-    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(jdst.toUri(), conf)
-    gateway = spark.sparkContext._gateway
-    opts = gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+def _publish(spark: SparkSession, moves: list[tuple[str, str]]) -> None:
+    """Move each ``src`` to its ``dst``, replacing a previous ``dst`` in one
+    rename. A plain rename is tried first (it refuses to replace a file);
+    only when the target exists does the replacing rename of a file context
+    run."""
+    if not moves:
+        return
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    first = jvm.org.apache.hadoop.fs.Path(moves[0][1])
+    fs = first.getFileSystem(conf)
+    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.makeQualified(first).toUri(), conf)
+    opts = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
     opts[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    fc.rename(fs.makeQualified(jsrc), fs.makeQualified(jdst), opts)
+    made = set()
+    for src, dst in moves:
+        jdst = fs.makeQualified(jvm.org.apache.hadoop.fs.Path(dst))
+        parent = jdst.getParent().toString()
+        if parent not in made:
+            fs.mkdirs(jdst.getParent())
+            made.add(parent)
+        jsrc = fs.makeQualified(jvm.org.apache.hadoop.fs.Path(src))
+        if not fs.rename(jsrc, jdst):
+            fc.rename(jsrc, jdst, opts)
 
 
 def _remove_own(spark: SparkSession, folder: str) -> None:
@@ -145,7 +159,7 @@ def write_single(df: DataFrame, path: str, file_name: str | None = None) -> Writ
     if len(files) != 1:
         raise RuntimeError(f"expected one staged file in {staging}, found {len(files)}")
     target = f"{path.rstrip('/')}/{file_name}"
-    _publish(spark, files[0], target)
+    _publish(spark, [(files[0], target)])
     _remove_own(spark, staging)
     return WriteReport(target, int(obs.get.get("rows", 0)))
 
@@ -167,16 +181,20 @@ def export_named(df: DataFrame, path: str, key: str = "country",
     observed, obs = _observed(staged, "named")
     observed.write.mode("errorifexists").partitionBy(part).parquet(staging)
     jvm, conf, jstaging, fs = _jvm_fs(spark, staging)
-    moves = []
-    for status in fs.listStatus(jstaging):
-        if not status.isDirectory():
+    per_key: dict[str, list[str]] = {}
+    files = fs.listFiles(jstaging, True)
+    while files.hasNext():
+        status = files.next()
+        name = status.getPath().getName()
+        if name.startswith(("_", ".")):
             continue
-        key_dir = status.getPath().getName()
-        files = _data_files(spark, status.getPath().toString())
-        if len(files) != 1:
-            raise RuntimeError(f"expected one file for {key_dir}, found {len(files)}")
-        moves.append((files[0], f"{path.rstrip('/')}/{key_dir}/{file_name}"))
-    for src, dst in moves:
-        _publish(spark, src, dst)
+        per_key.setdefault(status.getPath().getParent().getName(), []).append(
+            status.getPath().toString())
+    moves = []
+    for key_dir, found in sorted(per_key.items()):
+        if len(found) != 1:
+            raise RuntimeError(f"expected one file for {key_dir}, found {len(found)}")
+        moves.append((found[0], f"{path.rstrip('/')}/{key_dir}/{file_name}"))
+    _publish(spark, moves)
     _remove_own(spark, staging)
     return WriteReport(path, int(obs.get.get("rows", 0)))
