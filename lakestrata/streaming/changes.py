@@ -12,6 +12,7 @@ from __future__ import annotations
 import sys
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +49,9 @@ def _start(stream: DataFrame, paths: StreamPaths, handler, name: str,
 
 # --------------------------------------------------------------------------- first sighting counts
 
-SIGHTING_STATE = "arrival_time timestamp, change_id long, country string, brewery_type string"
+# Arrival is kept as epoch microseconds so comparisons never depend on the
+# time zone a worker converts timestamps with.
+SIGHTING_STATE = "arrival_us long, change_id long, country string, brewery_type string"
 COUNT_DELTA = StructType([StructField("country", StringType()),
                           StructField("brewery_type", StringType()),
                           StructField("delta", LongType())])
@@ -58,20 +61,27 @@ def _first_sighting(key, batches, state):
     """Per id: keep the earliest upsert seen so far and emit count deltas.
 
     A new id adds one to its (country, type); an earlier upsert arriving
-    late moves the id, subtracting one from the old group."""
-    batch = pd.concat(list(batches)).sort_values(["arrival_time", "change_id"], kind="stable")
-    first = batch.iloc[0]
-    new = (first["arrival_time"].to_pydatetime(), int(first["change_id"]),
-           first["country"], first["brewery_type"])
-    rows = []
+    late moves the id, subtracting one from the old group. Most ids bring
+    one row per batch, so the earliest row is found with numpy, not a sort."""
+    best = None
+    for pdf in batches:
+        arrival = pdf["arrival_time"].to_numpy().astype("datetime64[us]").astype(np.int64)
+        change = pdf["change_id"].to_numpy()
+        i = int(np.lexsort((change, arrival))[0]) if len(pdf) > 1 else 0
+        candidate = (int(arrival[i]), int(change[i]), pdf["country"].iat[i], pdf["brewery_type"].iat[i])
+        if best is None or (candidate[0], candidate[1]) < (best[0], best[1]):
+            best = candidate
+    new = best
+    countries, types, deltas = [new[2]], [new[3]], [1]
     if state.exists:
         old = state.get
         if (old[0], old[1]) <= (new[0], new[1]):
             return
-        rows.append((old[2], old[3], -1))
-    rows.append((new[2], new[3], 1))
+        countries.insert(0, old[2])
+        types.insert(0, old[3])
+        deltas.insert(0, -1)
     state.update(new)
-    yield pd.DataFrame(rows, columns=["country", "brewery_type", "delta"])
+    yield pd.DataFrame({"country": countries, "brewery_type": types, "delta": deltas})
 
 
 def sighting_counts(deltas: DataFrame) -> DataFrame:
