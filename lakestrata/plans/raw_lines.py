@@ -16,7 +16,7 @@ from lakestrata.functions import json_text as J
 from lakestrata.operators.clean import clean
 from lakestrata.plans.records import newest_dates
 from lakestrata.session import scratch_path
-from lakestrata.sinks.files import write_partitioned
+from lakestrata.sinks.files import remove_own_folder, write_partitioned
 from lakestrata.sources.files import read_partitioned
 from lakestrata.sources.tables import read_table
 
@@ -113,6 +113,7 @@ def infer_raw_schema(spark: SparkSession, source_dir: str) -> DataFrame:
             inferred = spark.read.json(staging).schema
         finally:
             spark.conf.set("spark.sql.caseSensitive", previous)
+            remove_own_folder(spark, staging)
     rows = [(f.name, f.dataType.simpleString()) for f in inferred.fields
             if f.name != "_corrupt_record"]
     if has_malformed:

@@ -134,8 +134,9 @@ def _publish(spark: SparkSession, moves: list[tuple[str, str]]) -> None:
             fc.rename(jsrc, jdst, opts)
 
 
-def _remove_own(spark: SparkSession, folder: str) -> None:
-    """Delete a staging folder this run created."""
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a staging folder the calling job created in this run; never
+    call it on a path that came from an argument or a setting."""
     _, _, jpath, fs = _jvm_fs(spark, folder)
     fs.delete(jpath, True)
 
@@ -160,7 +161,7 @@ def write_single(df: DataFrame, path: str, file_name: str | None = None) -> Writ
         raise RuntimeError(f"expected one staged file in {staging}, found {len(files)}")
     target = f"{path.rstrip('/')}/{file_name}"
     _publish(spark, [(files[0], target)])
-    _remove_own(spark, staging)
+    remove_own_folder(spark, staging)
     return WriteReport(target, int(obs.get.get("rows", 0)))
 
 
@@ -196,5 +197,5 @@ def export_named(df: DataFrame, path: str, key: str = "country",
             raise RuntimeError(f"expected one file for {key_dir}, found {len(found)}")
         moves.append((found[0], f"{path.rstrip('/')}/{key_dir}/{file_name}"))
     _publish(spark, moves)
-    _remove_own(spark, staging)
+    remove_own_folder(spark, staging)
     return WriteReport(path, int(obs.get.get("rows", 0)))
