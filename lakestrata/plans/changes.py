@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestrata.functions.text import strip_spaces
+from lakestrata.functions.time import utc_date
 from lakestrata.operators.changes import apply_changes, newest_event_per_id
 from lakestrata.plans.current import load_current
 from lakestrata.session import scratch_path
@@ -44,7 +45,7 @@ def change_activity_by_country_day(spark: SparkSession, source_dir: str) -> Data
     Events are made distinct on the four columns the count needs, so the
     deduplication shuffles only those."""
     events = (load_changes(spark, source_dir)
-              .select(F.to_date("event_time").alias("event_date"),
+              .select(utc_date("event_time").alias("event_date"),
                       strip_spaces("country").alias("country"), "op", "change_id")
               .distinct())
     return (events.groupBy("event_date", "country")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakestrata.functions.text import fold_text, strip_spaces
+from lakestrata.functions.time import utc_midnight_micros
 from lakestrata.operators.clean import clean, require_non_null
 from lakestrata.operators.summarize import count_by
 from lakestrata.session import scratch_path
@@ -204,7 +205,7 @@ def snapshot_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     within the snapshot, late loads, and the change in ids from the
     previous snapshot."""
     r = load_records(spark, source_dir)
-    next_midnight = F.to_timestamp(F.date_add(F.col("snapshot_date"), 1))
+    late = F.unix_micros("ingested_at") >= utc_midnight_micros(F.date_add(F.col("snapshot_date"), 1))
     per_day = r.groupBy("snapshot_date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.countDistinct("id").alias("ids"),
@@ -212,7 +213,7 @@ def snapshot_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count_if(F.col("country").isNull()).alias("null_countries"),
         F.count_if(F.col("country") != strip_spaces("country")).alias("padded_countries"),
         F.count("id").alias("_id_rows"),
-        F.count_if(F.col("ingested_at") >= next_midnight).alias("late_rows"),
+        F.count_if(late).alias("late_rows"),
     )
     # One row per snapshot day: the lag runs over a tiny table.
     prev_ids = F.lag("ids").over(Window.orderBy("snapshot_date"))

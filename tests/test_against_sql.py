@@ -4,7 +4,7 @@ tables and on the copy with nulls, repeated rows and repeated keys."""
 import pytest
 
 from lakestrata.plans import changes, current, fetches, layers, raw_lines, records
-from tests.oracle import assert_matches_sql
+from tests.oracle import assert_matches_sql, duck, rows
 
 CASES = [
     (raw_lines.parse_raw_lines, raw_lines.PARSED_LINES_SQL),
@@ -55,3 +55,15 @@ CASES = [
 def test_job_matches_sql(spark, request, folder, job, sql):
     source = request.getfixturevalue(folder)
     assert_matches_sql(job(spark, source), sql, source)
+
+
+@pytest.mark.parametrize("job,sql", [(changes.change_activity_by_country_day, changes.ACTIVITY_BY_DAY_SQL),
+                                     (records.snapshot_quality_report, records.SNAPSHOT_QUALITY_SQL)])
+def test_utc_days_do_not_depend_on_session_zone(spark, sf001, job, sql):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = job(spark, sf001).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert rows(got) == rows(duck(sf001).execute(sql).fetchall())
