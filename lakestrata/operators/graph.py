@@ -10,11 +10,15 @@ Each round's labels are checkpointed to cut the lineage.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakestrata.session import checkpoint_root
 
+log = logging.getLogger(__name__)
+
 
 def connected_components(edges: DataFrame, node: str = "id", via: str = "key") -> DataFrame:
     """Return ``(node, component)`` for every node of ``edges``, where
@@ -25,7 +29,9 @@ def connected_components(edges: DataFrame, node: str = "id", via: str = "key") -
     links = (edges.where(F.col(node).isNotNull() & F.col(via).isNotNull())
              .select(F.col(node).alias("n"), F.col(via).alias("k")).distinct()).checkpoint()
     labels = links.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
+    rounds = 0
     while True:
+        rounds += 1
         per_value = (links.join(labels, "n").groupBy("k")
                      .agg(F.min("label").alias("value_label")))
         updated = (links.join(per_value, "k").groupBy("n")
@@ -35,4 +41,5 @@ def connected_components(edges: DataFrame, node: str = "id", via: str = "key") -
         labels = updated
         if moved == 0:
             break
+    log.info("connected components settled after %d rounds", rounds)
     return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
