@@ -101,3 +101,13 @@ def test_refresh_from_endpoint_counts(spark, workdir):
 
     counts = refresh_from_endpoint(spark, WithCountries([3, 3, 0]), Layout.under(workdir), first_wave=2)
     assert [(r.country, r.brewery_count) for r in counts.collect()] == [("Chile", 4)]
+
+
+def test_http_fetcher_reports_unreachable_endpoint(spark):
+    from lakestrata.sources.endpoint import http_fetcher
+    # Nothing listens on this port; the request fails without any server.
+    fetch = http_fetcher("http://127.0.0.1:9/breweries", timeout=2)
+    assert fetch(1, 100) == ("timeout", None)
+    with pytest.raises(PageScanError):
+        read_paged(spark, fetch, first_wave=1)
+    assert read_paged(spark, fetch, first_wave=1, on_error="stop").count() == 0
