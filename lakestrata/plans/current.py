@@ -133,14 +133,14 @@ def overwrite_country_partitions(spark: SparkSession, source_dir: str,
     replaced by today's clean rows, every other country keeps its files.
 
     Without ``silver_path`` the given clean table is first laid out by
-    country in a fresh folder. An empty snapshot writes nothing."""
+    country in a fresh folder. An empty snapshot changes nothing."""
     target = silver_path
     if target is None:
         target = scratch_path(spark, "overwrite_country_partitions")
         publish_clean_table(load_current(spark, source_dir), target)
-    today = _clean_today(spark, source_dir)
-    if not today.isEmpty():
-        write_partitioned(today, target, key="country")
+    # A dynamic partition overwrite with no rows touches no partition, so an
+    # empty snapshot leaves the table as it was without a separate check.
+    write_partitioned(_clean_today(spark, source_dir), target, key="country")
     schema = load_current(spark, source_dir).select(*CURRENT_COLUMNS).schema
     return read_partitioned(spark, target, key="country", schema=schema).select(*CURRENT_COLUMNS)
 

@@ -94,3 +94,10 @@ def test_jsonl_round_trip_keeps_all_null_column(spark, workdir):
     back = read_jsonl(spark, f"{workdir}/raw")
     assert sorted(back.columns) == ["country", "i", "nothing"]
     assert sorted((r.i, r.country, r.nothing) for r in back.collect())[0] == (1, "A", None)
+
+
+def test_empty_partition_overwrite_changes_nothing(spark, workdir):
+    df = spark.createDataFrame([(1, "A"), (2, "B")], SCHEMA)
+    write_partitioned(df, workdir)
+    assert write_partitioned(df.limit(0), workdir).rows == 0
+    assert rows(read_partitioned(spark, workdir, schema=df.schema)) == [(1, "A"), (2, "B")]
