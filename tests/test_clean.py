@@ -66,3 +66,13 @@ def test_ordered_deduplicate_ignores_partitioning(spark):
     a = deduplicate(df.repartition(1), ["id"], [F.col("seq")]).collect()
     b = deduplicate(df.repartition(7, "seq"), ["id"], [F.col("seq")]).collect()
     assert sorted(a, key=repr) == sorted(b, key=repr)
+
+
+def test_unordered_clean_through_partitioned_sink_keeps_each_id_once(spark, workdir):
+    from lakestrata.sinks.files import write_partitioned
+    from lakestrata.sources.files import read_partitioned
+    cleaned = clean(edge_rows(spark))
+    write_partitioned(cleaned, workdir)
+    back = read_partitioned(spark, workdir, schema=cleaned.schema).collect()
+    assert [r.id for r in back].count("i") == 1
+    assert len(back) == 11
