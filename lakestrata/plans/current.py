@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lakestrata.operators.clean import clean
 from lakestrata.operators.graph import connected_components
 from lakestrata.operators.summarize import count_by
-from lakestrata.functions.text import normalize_url
+from lakestrata.functions.text import normalize_url, strip_spaces
 from lakestrata.plans.records import load_records, newest_dates
 from lakestrata.session import scratch_path
 from lakestrata.sinks.files import export_named, write_partitioned, write_single
@@ -106,7 +106,6 @@ def stale_current_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def orphan_silver_countries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Countries of the clean table that the newest snapshot no longer
     contains (after U+0020 trimming); partition overwrite leaves them."""
-    from lakestrata.functions.text import strip_spaces
     today = (_latest_snapshot(spark, source_dir).where(F.col("country").isNotNull())
              .select(strip_spaces("country").alias("country")).distinct())
     per_country = (load_current(spark, source_dir).groupBy("country")

@@ -39,8 +39,10 @@ class StreamPaths:
         return f"{self.output.rstrip('/')}/{name}"
 
 
-def _start(stream: DataFrame, paths: StreamPaths, handler, name: str,
-           available_now: bool = True) -> StreamingQuery:
+def start_foreach_batch(stream: DataFrame, paths: StreamPaths, handler, name: str,
+                        available_now: bool = True) -> StreamingQuery:
+    """Run ``handler(batch, batch_id)`` on every micro-batch with a
+    checkpoint; ``available_now`` processes what has landed, then stops."""
     writer = (stream.writeStream.queryName(name).foreachBatch(handler)
               .option("checkpointLocation", paths.checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -113,7 +115,7 @@ def refine_count_stream(events: DataFrame, paths: StreamPaths,
         all_deltas = read_log(spark, deltas_log, COUNT_DELTA, up_to=batch_id)
         write_batch(sighting_counts(all_deltas), counts_log, batch_id)
 
-    return _start(firsts, paths, handle, "refine_count", available_now)
+    return start_foreach_batch(firsts, paths, handle, "refine_count", available_now)
 
 
 def refine_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -135,7 +137,7 @@ def apply_changes_stream(events: DataFrame, paths: StreamPaths,
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(newest_event_per_id(batch), newest_log, batch_id)
 
-    return _start(events, paths, handle, "apply_changes", available_now)
+    return start_foreach_batch(events, paths, handle, "apply_changes", available_now)
 
 
 def current_table(spark: SparkSession, base: DataFrame, paths: StreamPaths,
@@ -178,7 +180,7 @@ def windowed_activity_stream(events: DataFrame, paths: StreamPaths, lateness: st
                           "op", "events"))
         write_batch(counts, counts_log, batch_id)
 
-    return _start(deduped, paths, handle, "windowed_activity", available_now)
+    return start_foreach_batch(deduped, paths, handle, "windowed_activity", available_now)
 
 
 def hourly_activity(spark: SparkSession, paths: StreamPaths) -> DataFrame:

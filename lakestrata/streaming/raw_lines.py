@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from lakestrata.operators.clean import deduplicate, require_non_null, trim_columns
 from lakestrata.plans.raw_lines import PARSED_COLUMNS, decode_lines, malformed_lines
-from lakestrata.streaming.changes import StreamPaths, _start
+from lakestrata.streaming.changes import StreamPaths, start_foreach_batch
 from lakestrata.streaming.logs import read_log, write_batch
 
 
@@ -38,7 +38,7 @@ def raw_lines_to_silver_stream(lines: DataFrame, paths: StreamPaths,
         finally:
             decoded.unpersist()
 
-    return _start(lines, paths, handle, "raw_lines_to_silver", available_now)
+    return start_foreach_batch(lines, paths, handle, "raw_lines_to_silver", available_now)
 
 
 def clean_table(spark: SparkSession, paths: StreamPaths, record_schema: StructType) -> DataFrame:
