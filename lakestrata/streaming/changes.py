@@ -163,8 +163,11 @@ def windowed_activity_stream(events: DataFrame, paths: StreamPaths, lateness: st
     An event is on time when it arrives at most ``lateness`` after its event
     time; later ones go to ``<output>/late``. Redelivered copies (identical
     rows, so the same arrival time) are dropped by a deduplication whose
-    state expires with a watermark on arrival time. Each batch logs its
-    per-window counts; :func:`hourly_activity` sums them.
+    state expires with a watermark on arrival time. The source must deliver
+    events in arrival order up to ``lateness``: a row arriving more than
+    that behind the newest arrival already seen falls below the watermark
+    and is dropped. Each batch logs its per-window counts;
+    :func:`hourly_activity` sums them.
     """
     on_time = (F.col("arrival_time") - F.col("event_time")) <= F.expr(f"INTERVAL {lateness}")
     deduped = (events.withWatermark("arrival_time", lateness)
