@@ -76,3 +76,19 @@ def test_unordered_clean_through_partitioned_sink_keeps_each_id_once(spark, work
     back = read_partitioned(spark, workdir, schema=cleaned.schema).collect()
     assert [r.id for r in back].count("i") == 1
     assert len(back) == 11
+
+
+def test_hot_key_and_null_ids_keep_one_row_each(spark):
+    n = 3000
+    df = spark.range(n).select(
+        F.col("id").alias("seq"),
+        F.when(F.col("id") % 3 == 0, F.lit("hot"))
+         .when(F.col("id") % 5 == 1, F.lit(None).cast("string"))
+         .otherwise(F.concat(F.lit("k"), F.col("id").cast("string"))).alias("id"),
+        F.lit("micro").alias("brewery_type"),
+        F.when(F.col("id") == 0, F.lit(None).cast("string")).otherwise(F.lit(" Chile")).alias("country"))
+    out = {r.id: r.seq for r in clean(df.repartition(16), order_by=[F.col("seq")]).collect()}
+    assert out["hot"] == 3 and out[None] == 1
+    distinct_ids = {r.id for r in df.where(F.col("country").isNotNull()).collect()}
+    assert set(out) == distinct_ids
+    assert clean(df.repartition(16)).where(F.col("id") == "hot").count() == 1
