@@ -257,3 +257,17 @@ SELECT fetch_id, page, position,
        CASE WHEN json_type(value, '$.country') = 'VARCHAR' THEN value->>'$.country' END AS country,
        CAST(value AS VARCHAR) AS record
 FROM elements"""
+
+# At these table sizes the quantile sketch is exact: each value is the one at
+# rank ceil(q * responses) of the run's request times.
+LATENCY_RANKS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM api_pages),
+r AS (SELECT fetch_id, status, elapsed_ms,
+             row_number() OVER (PARTITION BY fetch_id ORDER BY elapsed_ms) AS k,
+             count(*) OVER (PARTITION BY fetch_id) AS n
+      FROM p)
+SELECT fetch_id, count(*) AS responses, count(*) FILTER (WHERE status <> '200') AS failures,
+       CAST(min(elapsed_ms) FILTER (WHERE k = CAST(ceil(0.5 * n) AS BIGINT)) AS INTEGER) AS p50_ms,
+       CAST(min(elapsed_ms) FILTER (WHERE k = CAST(ceil(0.95 * n) AS BIGINT)) AS INTEGER) AS p95_ms,
+       max(elapsed_ms) AS max_ms
+FROM r GROUP BY fetch_id"""

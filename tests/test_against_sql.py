@@ -16,6 +16,7 @@ CASES = [
     (fetches.latest_good_fetch_per_day, fetches.LATEST_GOOD_RECORDS_SQL),
     (fetches.page_boundary_repeats, fetches.BOUNDARY_REPEATS_SQL),
     (fetches.scan_stop_at_error, fetches.LENIENT_RECORDS_SQL),
+    (fetches.page_latency_quantiles, fetches.LATENCY_RANKS_SQL),
     (fetches.ingest_raw_snapshot, fetches.COMPLETED_RUN_RECORDS_SQL),
     (fetches.explode_page_records, fetches.ALL_ARRAY_RECORDS_SQL),
     (layers.refresh_all, layers.REFRESH_COUNTS_SQL),

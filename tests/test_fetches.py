@@ -201,6 +201,7 @@ def test_refresh_all_counts_newest_completed_run(spark, scans_dir, workdir):
                                      (FE.latest_good_fetch_per_day, FE.LATEST_GOOD_RECORDS_SQL),
                                      (FE.page_boundary_repeats, FE.BOUNDARY_REPEATS_SQL),
                                      (FE.scan_stop_at_error, FE.LENIENT_RECORDS_SQL),
+                                     (FE.page_latency_quantiles, FE.LATENCY_RANKS_SQL),
                                      (FE.explode_page_records, FE.ALL_ARRAY_RECORDS_SQL),
                                      (layers.refresh_all, layers.REFRESH_COUNTS_SQL)])
 def test_scan_jobs_match_sql(spark, scans_dir, job, sql):
