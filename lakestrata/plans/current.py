@@ -278,3 +278,28 @@ ONE_COUNTRY_ROWS_SQL = f"""
 SELECT {_CURRENT_COLUMN_LIST} FROM brewery_current WHERE country = 'United States'"""
 
 ALL_CURRENT_ROWS_SQL = f"SELECT {_CURRENT_COLUMN_LIST} FROM brewery_current"
+
+# Components by label propagation between ids and shared values, as the job
+# does it; needs DuckDB's recursive CTE with USING KEY.
+LINKED_GROUPS_SQL = """
+WITH RECURSIVE links AS (
+    SELECT DISTINCT id AS n, key AS k FROM (
+        SELECT id, 'w:' || regexp_replace(lower(website_url), '/$', '') AS key
+        FROM brewery_current WHERE id IS NOT NULL AND website_url IS NOT NULL
+        UNION ALL
+        SELECT id, 'p:' || phone FROM brewery_current WHERE id IS NOT NULL AND phone IS NOT NULL)),
+lab(name, label) USING KEY (name) AS (
+    SELECT 'n:' || n, n FROM (SELECT DISTINCT n FROM links)
+    UNION
+    SELECT 'k:' || k, min(n) FROM links GROUP BY k
+    UNION
+    (SELECT name, label FROM (
+        SELECT 'n:' || l.n AS name, min(kl.label) AS label
+        FROM links l JOIN recurring.lab kl ON kl.name = 'k:' || l.k GROUP BY l.n
+        UNION ALL
+        SELECT 'k:' || l.k, min(nl.label)
+        FROM links l JOIN recurring.lab nl ON nl.name = 'n:' || l.n GROUP BY l.k) s
+     WHERE s.label < (SELECT x.label FROM recurring.lab x WHERE x.name = s.name))),
+nodes AS (SELECT substr(name, 3) AS id, label FROM lab WHERE name LIKE 'n:%')
+SELECT id, label AS group_id, count(*) OVER (PARTITION BY label) AS group_size
+FROM nodes QUALIFY count(*) OVER (PARTITION BY label) >= 2"""

@@ -45,6 +45,7 @@ CASES = [
     (current.upsert_current_breweries, current.ID_UPSERT_SQL),
     (current.read_country_partition, current.ONE_COUNTRY_ROWS_SQL),
     (current.export_named_country_files, current.ALL_CURRENT_ROWS_SQL),
+    (current.link_duplicate_listings, current.LINKED_GROUPS_SQL),
     (changes.changes_latest_per_id, changes.NEWEST_EVENTS_SQL),
     (changes.apply_change_feed, changes.MERGED_TABLE_SQL),
     (changes.change_activity_by_country_day, changes.ACTIVITY_BY_DAY_SQL),
