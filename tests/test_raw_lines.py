@@ -174,3 +174,29 @@ def test_infer_schema_without_object_lines(spark, table_dir):
 
 def test_infer_schema_of_blank_lines_only(spark, table_dir):
     assert RL.infer_raw_schema(spark, lines_table(spark, table_dir, [" ", ""])).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_inferred_fields_match_keys_of_real_lines(spark, request, folder):
+    source = request.getfixturevalue(folder)
+    keys, malformed, kinds = set(), False, {}
+    for r in pq.read_table(f"{source}/raw_lines.parquet").to_pylist():
+        kind, obj = brute_kind(r["line"])
+        if kind == "object":
+            keys |= set(obj)
+            for k, v in obj.items():
+                if v is not None:
+                    kinds.setdefault(k, set()).add(type(v).__name__)
+        elif kind != "blank":
+            malformed = True
+    got = {r.field: r.spark_type for r in RL.infer_raw_schema(spark, source).collect()}
+    assert set(got) == keys | ({"_corrupt_record"} if malformed else set())
+    for k, types in kinds.items():
+        if types == {"str"}:
+            assert got[k] == "string"
+        if types == {"list"}:
+            assert got[k].startswith("array<")
+        if types == {"dict"}:
+            assert got[k].startswith("struct<")
+        if types == {"int"}:
+            assert got[k] == "bigint" or got[k].startswith("decimal(")
