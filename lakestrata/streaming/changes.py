@@ -23,6 +23,7 @@ from pyspark.sql.types import (LongType, StringType, StructField, StructType, Ti
 
 from lakestrata.functions.text import strip_spaces
 from lakestrata.operators.changes import apply_changes, newest_event_per_id
+from lakestrata.sinks.files import write_partitioned
 from lakestrata.streaming.logs import read_log, write_batch
 
 # Executors receive the per-id state function by value.
@@ -194,3 +195,12 @@ def hourly_activity(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 def late_events(spark: SparkSession, paths: StreamPaths, event_schema: StructType) -> DataFrame:
     return read_log(spark, paths.log("late"), event_schema).drop("batch_id")
+
+
+def publish_current_table(spark: SparkSession, base: DataFrame, paths: StreamPaths,
+                          event_schema: StructType, table_path: str) -> None:
+    """Write the clean table as of the latest committed batch as a
+    country-partitioned table at ``table_path`` (a new version; the logs
+    stay the source of truth)."""
+    write_partitioned(current_table(spark, base, paths, event_schema), table_path,
+                      key="country", replace_all=True)

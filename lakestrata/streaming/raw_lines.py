@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from lakestrata.operators.clean import deduplicate, require_non_null, trim_columns
 from lakestrata.plans.raw_lines import PARSED_COLUMNS, decode_lines, malformed_lines
+from lakestrata.sinks.files import write_partitioned
 from lakestrata.streaming.changes import StreamPaths, start_foreach_batch
 from lakestrata.streaming.logs import read_log, write_batch
 
@@ -49,3 +50,11 @@ def clean_table(spark: SparkSession, paths: StreamPaths, record_schema: StructTy
 
 def quarantined(spark: SparkSession, paths: StreamPaths, schema: StructType) -> DataFrame:
     return read_log(spark, paths.log("quarantine"), schema).drop("batch_id")
+
+
+def publish_clean_table(spark: SparkSession, paths: StreamPaths, record_schema: StructType,
+                        table_path: str) -> None:
+    """Write the clean table as of the latest committed batch as a
+    country-partitioned table at ``table_path``."""
+    write_partitioned(clean_table(spark, paths, record_schema), table_path, key="country",
+                      replace_all=True)

@@ -83,6 +83,10 @@ def test_apply_changes_stream_matches_batch_merge(spark, workdir):
     batch = apply_changes(base, newest_event_per_id(all_events(spark)))
     assert sorted(streamed.collect(), key=repr) == sorted(batch.collect(), key=repr)
     assert {r.id for r in streamed.collect()} == {"b", "c", "e", "z", None}
+    SC.publish_current_table(spark, base, paths, all_events(spark).schema, f"{workdir}/table")
+    from lakestrata.sources.files import read_partitioned
+    published = read_partitioned(spark, f"{workdir}/table", schema=streamed.schema)
+    assert sorted(published.collect(), key=repr) == sorted(batch.collect(), key=repr)
 
 
 def test_replayed_batch_changes_nothing(spark, workdir):
