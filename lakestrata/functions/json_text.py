@@ -69,8 +69,17 @@ def json_kind(value: Any) -> str:
     return "array"
 
 
+def storable(text: str) -> str:
+    """The text with lone surrogates, which UTF-8 cannot hold, as U+FFFD."""
+    try:
+        text.encode()
+        return text
+    except UnicodeEncodeError:
+        return "".join("\ufffd" if "\ud800" <= c <= "\udfff" else c for c in text)
+
+
 def string_value(value: Any) -> str | None:
-    return value if isinstance(value, str) else None
+    return storable(value) if isinstance(value, str) else None
 
 
 def number_value(value: Any) -> float | None:
@@ -88,8 +97,10 @@ def number_value(value: Any) -> float | None:
 
 
 def canonical_json(value: Any) -> str:
-    """JSON text that parses back to ``value``; null-valued keys are kept."""
-    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    """JSON text that parses back to ``value``; null-valued keys are kept.
+    Lone surrogates stay escaped."""
+    text = json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    return text if storable(text) is text else json.dumps(value, separators=(",", ":"))
 
 
 def classify_line(line: str | None) -> tuple[str, Any]:
@@ -98,7 +109,7 @@ def classify_line(line: str | None) -> tuple[str, Any]:
         return BLANK, None
     try:
         value = loads_strict(line)
-    except ValueError:
+    except (ValueError, RecursionError):  # nesting beyond the decoder's depth
         return NOT_JSON, None
     if isinstance(value, dict):
         return OBJECT, value
@@ -146,7 +157,7 @@ def field_kinds(lines: pd.Series) -> pd.Series:
         kind, obj = classify_line(line)
         if kind != OBJECT:
             return None
-        return [{"field": k, "kind": json_kind(v)} for k, v in obj.items()]
+        return [{"field": storable(k), "kind": json_kind(v)} for k, v in obj.items()]
     return lines.map(one)
 
 

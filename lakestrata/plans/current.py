@@ -150,16 +150,14 @@ def upsert_current_breweries(spark: SparkSession, source_dir: str,
     matched id is replaced by today's row, new ids are inserted, other rows
     (null ids included) are kept.
 
-    Today's clean rows are written first as the new table version (never
-    over the table being read); the old rows whose id is not among them are
-    then appended, so today's snapshot is cleaned once."""
+    Old and new rows are written together, so a stopped run never leaves a
+    table without its old rows."""
     today = _clean_today(spark, source_dir)
     cur = load_current(spark, source_dir).select(*CURRENT_COLUMNS)
     target = out_path or scratch_path(spark, "upsert_current_breweries")
-    write_partitioned(today, target, key="country", replace_all=True)
-    written = read_partitioned(spark, target, key="country", schema=cur.schema)
-    today_ids = written.where(F.col("id").isNotNull()).select("id").distinct()
-    write_partitioned(cur.join(today_ids, "id", "left_anti"), target, key="country", append=True)
+    today_ids = today.where(F.col("id").isNotNull()).select("id").distinct()
+    merged = today.select(*CURRENT_COLUMNS).unionByName(cur.join(today_ids, "id", "left_anti"))
+    write_partitioned(merged, target, key="country", replace_all=True)
     return read_partitioned(spark, target, key="country", schema=cur.schema).select(*CURRENT_COLUMNS)
 
 

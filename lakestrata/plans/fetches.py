@@ -102,7 +102,10 @@ def latest_good_fetch_per_day(spark: SparkSession, source_dir: str,
 def page_latency_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per run: responses, failures, approximate median and 95th percentile
     of request time (relative rank error 1e-4), and the exact maximum."""
-    pages = read_table(spark, source_dir, "api_pages").distinct()
+    # A response logged twice is an identical copy, so its key tells it apart
+    # and the bodies are never read.
+    pages = (read_table(spark, source_dir, "api_pages").select("fetch_id", "page", "status", "elapsed_ms")
+             .dropDuplicates(["fetch_id", "page"]))
     return pages.groupBy("fetch_id").agg(
         F.count(F.lit(1)).alias("responses"),
         F.count_if(F.col("status") != F.lit("200")).alias("failures"),

@@ -55,11 +55,11 @@ def newest_dates(df: DataFrame, n: int, col: str = "snapshot_date") -> list[dt.d
 def refine_breweries(spark: SparkSession, source_dir: str, silver_path: str | None = None) -> DataFrame:
     """Clean all snapshots of the typed records into the clean table.
 
-    Any one row per id survives (unordered deduplication). The table is
-    written partitioned by country in one write, replacing only the
+    The earliest-arrived row per id survives, so a retried task keeps the same
+    rows and no id lands under two countries. The table is written partitioned by country in one write, replacing only the
     countries present, and the written table is returned as read back.
     """
-    cleaned = clean_records(load_records(spark, source_dir)).select(*CLEAN_RECORD_COLUMNS)
+    cleaned = clean_records(load_records(spark, source_dir), order_by=earliest_first()).select(*CLEAN_RECORD_COLUMNS)
     return _write_and_read(spark, cleaned, silver_path, "refine_breweries")
 
 

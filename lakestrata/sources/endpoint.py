@@ -14,6 +14,7 @@ Only the stop page number reaches the driver.
 from __future__ import annotations
 
 import sys
+import http.client
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -52,7 +53,7 @@ def http_fetcher(url: str, timeout: float = 10.0) -> Fetch:
                 return str(resp.status), resp.read().decode("utf-8")
         except urllib.error.HTTPError as err:
             return str(err.code), None
-        except (urllib.error.URLError, TimeoutError, OSError):
+        except (OSError, http.client.HTTPException, UnicodeDecodeError):
             return "timeout", None
     return fetch
 
