@@ -59,29 +59,34 @@ def _links(texts: DataFrame, described: DataFrame, percent: int) -> DataFrame:
     def fronts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in W.slices(batch, "text", 4 << 20):
-                ids, sizes, asks, tokens = [], [], [], []
+                ids, sizes, asks, tokens, inner = [], [], [], [], []
                 for doc, shingles in zip(part["id"].to_pylist(), W.shingle_sets(part["text"])):
                     shingles = shingles.view(np.int64)
                     often = np.zeros(len(shingles), np.int64)
                     if len(known):
                         at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
                         often = np.where(known[at] == shingles, counts[at], 0)
-                    size = len(shingles) - -(-len(shingles) * percent // 100) + 1
+                    count = len(shingles)
+                    size = count - -(-count * percent // 100) + 1
                     order = np.lexsort((shingles, often))
                     cost = often[order[:size]].sum() / max(size, 1)
-                    ask = int(min(1 + np.log2(1 + cost) // 2, LONGEST, len(shingles) - size + 1))
+                    ask = int(min(1 + np.log2(1 + cost) // 2, LONGEST, count - size + 1))
                     front = shingles[order[:size + ask - 1]]
                     tokens.append(front)
                     ids.append(np.full(len(front), doc))
                     asks.append(np.full(len(front), ask))
-                    sizes.append(np.full(len(front), len(shingles)))
+                    sizes.append(np.full(len(front), count))
+                    # Beside a set that is no smaller, more must be shared, so less of the front is needed.
+                    inner.append(np.arange(len(front)) < count - -(-2 * percent * count // (100 + percent)) + ask)
                 if tokens:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(np.int64)) for c in (tokens, ids, asks, sizes)],
-                                                     names=["token", "id", "ask", "size"])
+                    yield pa.RecordBatch.from_arrays(
+                        [*[pa.array(np.concatenate(c).astype(np.int64)) for c in (tokens, ids, asks, sizes)], pa.array(np.concatenate(inner))],
+                        names=["token", "id", "ask", "size", "inner"])
 
-    front = texts.mapInArrow(fronts, "token long, id long, ask long, size long")
-    heads = front.groupBy("token").agg(F.min_by(F.struct("id", "ask", "size"), F.struct(-F.col("size"), "id")).alias("head"), F.count("*").alias("n"))
-    lists = materialize(front.join(heads.where("n > 1"), "token"), "shingle-lists")
+    front = materialize(texts.mapInArrow(fronts, "token long, id long, ask long, size long, inner boolean"), "fronts")
+    heads = (front.groupBy("token").agg(F.min(F.struct((-F.col("size")).alias("order"), "id", "ask")).alias("head"),
+                                        F.count("*").alias("n"), F.bool_or("inner").alias("open")))
+    lists = materialize(front.join(heads.where("n > 1 AND open").select("token", "head"), "token"), "shingle-lists")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,23 +107,35 @@ def _links(texts: DataFrame, described: DataFrame, percent: int) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        near = pairs.where((F.col("a") != F.col("b")) & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
-        full = (near.select("a", "b").distinct().join(shared.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
+        """Those pairs of rows (a smaller set ``a``, a larger ``b``, per shared
+        shingle) that share enough of their fronts and then of their sets."""
+        near = (pairs.where(100 * F.col("a.size") >= percent * F.col("b.size"))
+                .groupBy(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+                .agg(F.count("*").alias("n"), F.min(F.least("a.ask", "b.ask")).alias("ask")).where("n >= ask").select("a", "b"))
+        near = materialize(near, "candidates")
+        full = (near.join(shared.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
                 .join(shared.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b"))
         return materialize(full.select("a", "b", "x", "y").mapInArrow(alike, "a long, b long"), "links")
 
-    first = verified(lists.select(F.col("head.id").alias("a"), F.col("id").alias("b"), F.col("head.size").alias("n_a"), F.col("size").alias("n_b")))
+    item = F.struct("id", "ask", "size")
+    with_head = lists.where("inner AND id != head.id").select(
+        item.alias("a"), F.struct("head.id", "head.ask", (-F.col("head.order")).alias("size")).alias("b"))
+    first = verified(with_head)
     merged = materialize(link_pairs(first), "first-components")
-    rest = lists.join(merged.withColumnRenamed("node", "id"), "id", "left").select(
-        "token", "id", "ask", "size", F.coalesce("component", "id").alias("part"))
-    open_lists = rest.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("token")
-    rest = materialize(rest.join(open_lists, "token", "left_semi"), "open-lists")
-    a, b = (rest.select("token", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "ask", "size", "part")]) for s in "ab")
-    pairs = (a.join(b, "token").where("id_a < id_b AND part_a != part_b AND 100 * least(size_a, size_b) >= "
-                                      f"{percent} * greatest(size_a, size_b)")
-             .groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
-             .agg(F.count("*").alias("n"), F.first("ask_a").alias("ask_a"), F.first("ask_b").alias("ask_b"),
-                  F.first("size_a").alias("n_a"), F.first("size_b").alias("n_b")).where("n >= least(ask_a, ask_b)"))
+    rest = materialize(lists.drop("head").join(merged.withColumnRenamed("node", "id"), "id", "left")
+                       .withColumn("part", F.coalesce("component", "id")).drop("component"), "open-lists")
+    # Each list's largest component needs no pairs within itself, only with the others.
+    largest = (rest.groupBy("token", "part").agg(F.count("*").alias("n")).groupBy("token")
+               .agg(F.max(F.struct("n", "part")).alias("top"), F.count("*").alias("parts")).where("parts > 1").select("token", "top.part"))
+    others = rest.join(largest.withColumnRenamed("part", "top"), "token").withColumn("minor", F.col("part") != F.col("top"))
+    others = materialize(others.select("token", item.alias("item"), "inner", "part", "minor"), "other-components")
+    x = others.where("minor").select("token", F.col("item").alias("x"), F.col("inner").alias("inner_x"), F.col("part").alias("part_x"))
+    y = others.select("token", F.col("item").alias("y"), F.col("inner").alias("inner_y"), F.col("part").alias("part_y"), "minor")
+    smaller = F.struct("x.size", "x.id") < F.struct("y.size", "y.id")
+    pairs = (x.join(y, "token").where("part_x != part_y AND (NOT minor OR x.id < y.id)")
+             .where(f"100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)")
+             .where(F.when(smaller, F.col("inner_x")).otherwise(F.col("inner_y")))
+             .select(F.when(smaller, F.col("x")).otherwise(F.col("y")).alias("a"), F.when(smaller, F.col("y")).otherwise(F.col("x")).alias("b")))
     return link_pairs(first.unionByName(verified(pairs)))
 
 
