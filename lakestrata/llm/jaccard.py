@@ -50,8 +50,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array([common] + [[]] * (len(sets) - 1), kind)], names=["id", "n_shingles", "h1", "h2", "common"])
 
 
-def _links(texts: DataFrame, described: DataFrame, percent: int) -> DataFrame:
-    """Components among documents of different sets: (node, component)."""
+def _links(texts: DataFrame, described: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
+    """Components among the first documents of all sets: (node, component)."""
     frequent = (described.select(F.explode("common").alias("c")).groupBy("c.shingle").agg(F.sum("c.n").alias("n"))
                 .orderBy(F.desc("n"), "shingle").limit(MOST_FREQUENT).toArrow().sort_by("shingle"))
     known, counts = frequent["shingle"].to_numpy(), frequent["n"].to_numpy()
@@ -59,8 +59,8 @@ def _links(texts: DataFrame, described: DataFrame, percent: int) -> DataFrame:
     def fronts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in W.slices(batch, "text", 4 << 20):
-                ids, sizes, asks, tokens, inner = [], [], [], [], []
-                for doc, shingles in zip(part["id"].to_pylist(), W.shingle_sets(part["text"])):
+                rows = []
+                for shingles in W.shingle_sets(part["text"]):
                     shingles = shingles.view(np.int64)
                     often = np.zeros(len(shingles), np.int64)
                     if len(known):
@@ -71,40 +71,32 @@ def _links(texts: DataFrame, described: DataFrame, percent: int) -> DataFrame:
                     order = np.lexsort((shingles, often))
                     cost = often[order[:size]].sum() / max(size, 1)
                     ask = int(min(1 + np.log2(1 + cost) // 2, LONGEST, count - size + 1))
-                    front = shingles[order[:size + ask - 1]]
-                    tokens.append(front)
-                    ids.append(np.full(len(front), doc))
-                    asks.append(np.full(len(front), ask))
-                    sizes.append(np.full(len(front), count))
                     # Beside a set that is no smaller, more must be shared, so less of the front is needed.
-                    inner.append(np.arange(len(front)) < count - -(-2 * percent * count // (100 + percent)) + ask)
-                if tokens:
-                    yield pa.RecordBatch.from_arrays(
-                        [*[pa.array(np.concatenate(c).astype(np.int64)) for c in (tokens, ids, asks, sizes)], pa.array(np.concatenate(inner))],
-                        names=["token", "id", "ask", "size", "inner"])
-
-    front = materialize(texts.mapInArrow(fronts, "token long, id long, ask long, size long, inner boolean"), "fronts")
-    heads = (front.groupBy("token").agg(F.min(F.struct((-F.col("size")).alias("order"), "id", "ask")).alias("head"),
-                                        F.count("*").alias("n"), F.bool_or("inner").alias("open")))
-    lists = materialize(front.join(heads.where("n > 1 AND open").select("token", "head"), "token"), "shingle-lists")
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in W.slices(batch, "text", 4 << 20):
-                found = [s.tobytes() for s in W.shingle_sets(part["text"])]
-                yield pa.RecordBatch.from_arrays([part["id"], pa.array(found, pa.binary())], names=["id", "shingles"])
-
-    shared = materialize(texts.join(lists.select("id").distinct(), "id", "left_semi")
-                         .mapInArrow(sets, "id long, shingles binary"), "shingle-sets")
+                    inner = count - -(-2 * percent * count // (100 + percent)) + ask
+                    rows.append((ask, count, inner, shingles[order[:size + ask - 1]]))
+                asks, sizes, inners, tokens = zip(*rows)
+                yield pa.RecordBatch.from_arrays(
+                    [part["id"], *[pa.array(c, pa.int64()) for c in (asks, sizes, inners)], pa.array(tokens, pa.list_(pa.int64()))],
+                    names=["id", "ask", "size", "inner", "tokens"])
+
+    front = (texts.mapInArrow(fronts, "id long, ask long, size long, inner long, tokens array<long>")
+             .join(firsts, "id", "left_semi").dropDuplicates(["id"])
+             .select("id", "ask", "size", "inner", F.posexplode("tokens").alias("place", "token"))
+             .select("token", "id", "ask", "size", (F.col("place") < F.col("inner")).alias("inner")).repartition("token"))
+    several = front.groupBy("token").agg(F.count("*").alias("n"), F.bool_or("inner").alias("open")).where("n > 1 AND open")
+    lists = materialize(front.join(several.select("token"), "token"), "shingle-lists")
+    heads = lists.groupBy("token").agg(F.min_by(F.struct("id", "ask", "size"), F.struct(-F.col("size"), "id")).alias("head"))
 
     def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for left, right in zip(batch["x"], batch["y"]):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (left, right))
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            for part in W.slices(batch, "y", 16 << 20):
+                x, y = (part[side].dictionary_encode() for side in "xy")
+                sets_x, sets_y = W.shingle_sets(x.dictionary), W.shingle_sets(y.dictionary)
+                keep = []
+                for i, j in zip(x.indices.to_pylist(), y.indices.to_pylist()):
+                    both = len(np.intersect1d(sets_x[i], sets_y[j], assume_unique=True))
+                    keep.append(100 * both >= percent * (len(sets_x[i]) + len(sets_y[j]) - both))
+                yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     def verified(pairs: DataFrame) -> DataFrame:
         """Those pairs of rows (a smaller set ``a``, a larger ``b``, per shared
@@ -113,16 +105,14 @@ def _links(texts: DataFrame, described: DataFrame, percent: int) -> DataFrame:
                 .groupBy(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
                 .agg(F.count("*").alias("n"), F.min(F.least("a.ask", "b.ask")).alias("ask")).where("n >= ask").select("a", "b"))
         near = materialize(near, "candidates")
-        full = (near.join(shared.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-                .join(shared.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b"))
-        return materialize(full.select("a", "b", "x", "y").mapInArrow(alike, "a long, b long"), "links")
+        x, y = (texts.where("text IS NOT NULL").select(F.col("id").alias(i), F.col("text").alias(t)) for i, t in ("ax", "by"))
+        return materialize(near.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(alike, "a long, b long").distinct(), "links")
 
     item = F.struct("id", "ask", "size")
-    with_head = lists.where("inner AND id != head.id").select(
-        item.alias("a"), F.struct("head.id", "head.ask", (-F.col("head.order")).alias("size")).alias("b"))
+    with_head = lists.join(heads, "token").where("inner AND id != head.id").select(item.alias("a"), F.col("head").alias("b"))
     first = verified(with_head)
     merged = materialize(link_pairs(first), "first-components")
-    rest = materialize(lists.drop("head").join(merged.withColumnRenamed("node", "id"), "id", "left")
+    rest = materialize(lists.join(merged.withColumnRenamed("node", "id"), "id", "left")
                        .withColumn("part", F.coalesce("component", "id")).drop("component"), "open-lists")
     # Each list's largest component needs no pairs within itself, only with the others.
     largest = (rest.groupBy("token", "part").agg(F.count("*").alias("n")).groupBy("token")
@@ -148,7 +138,7 @@ def join_alike(docs: DataFrame, percent: int = 80) -> DataFrame:
     keys = ["n_shingles", "h1", "h2"]
     same = materialize(described.groupBy(*keys).agg(F.min("id").alias("first")), "equal-sets")
     firsts = materialize(same.where("n_shingles > 0 AND first IS NOT NULL").select(F.col("first").alias("id")).distinct(), "first-documents")
-    links = _links(texts.join(firsts, "id", "left_semi").dropDuplicates(["id"]), described, percent)
+    links = _links(texts, described, firsts, percent)
     classes = (same.join(links.withColumnRenamed("node", "first"), "first", "left")
                .select(*keys, F.coalesce("component", "first").alias("component_id")))
     return (described.drop("common").join(classes, keys)
