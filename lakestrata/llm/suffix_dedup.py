@@ -1,15 +1,17 @@
 """Removes every passage of 100 bytes or more that stands earlier in the corpus.
 
 Equal passages hold equal anchors: byte runs picked by their hash alone, of which
-every passage has at least one. Anchors found once are dropped. The text around
-the others is dealt to shards by anchor, so equal passages always meet in one
-shard and no pair of shards needs merging. A shard ranks its suffixes by their
-first 8, 16, 32 and 64 bytes, each time only where ranks still tie, and two ranks
-of 64 bytes, 36 apart, tell which suffixes agree in 100 bytes. All but the
-earliest of those are removed. Text around an anchor that is a copy as a whole
-is ranked once.
-
-The hashes only choose what meets; bytes decide. Defined results: a null text is
+every passage has at least one. Anchors found once are dropped. Where the text
+around an anchor is a copy as a whole, all but the earliest goes at once; this
+leaves the places where a shared passage begins, ends or differs. Their text is
+dealt to shards by anchor, so equal passages always meet in one shard and no pair
+of shards needs merging. A shard ranks its suffixes by their first 8, 16, 32 and 64
+bytes, each time only where ranks still tie, and two ranks of 64 bytes, 36 apart,
+tell which suffixes agree in 100 bytes. All but the earliest of those are removed.
+An anchor with too many different surroundings for a shard has its strings of 100
+bytes grouped over the whole cluster instead.
+
+Whole surroundings are compared by 128 bits of hashes. Defined results: a null text is
 empty. Order is by id, then by reading order for repeated ids; documents without
 an id come first.
 """
@@ -30,6 +32,7 @@ from lakestrata.sources.tables import read_table
 LENGTH, ANCHOR = 100, 40
 REACH = LENGTH - ANCHOR  # how far a passage goes beyond its anchor on either side
 SHARD_ANCHORS = 100_000
+MOST_VARIANTS = 2_000  # different surroundings of one anchor that a shard takes
 
 
 def _slide(values: np.ndarray, size: int, pick) -> np.ndarray:
@@ -67,13 +70,27 @@ def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             at, hashes = anchors(data, offsets)
             row = np.searchsorted(offsets, at, side="right") - 1
             first, last = np.maximum(at - REACH, offsets[row]), np.minimum(at + LENGTH, offsets[row + 1])
-            whole = last - first >= LENGTH
-            raw = data.tobytes()
-            around = pa.array([raw[a:b] for a, b in zip(first[whole].tolist(), last[whole].tolist())], pa.binary())
-            row = row[whole]
+            long = last - first >= LENGTH
+            row, first, last = row[long], first[long], last[long]
+            # A hash of any stretch follows from the running sums of weighted bytes.
+            base = 0xD6E8FEB86659FD93
+            weight, inverse = (W.powers(np.uint64(b), len(data)) for b in (base, pow(base, -1, 1 << 64)))
+            sums = np.r_[np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * weight, dtype=np.uint64)]
+            whole = W.mix((sums[last] - sums[first]) * inverse[first] + (last - first).astype(np.uint64))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[whole]), part["doc"].take(pa.array(row)), part["id"].take(pa.array(row)),
-                 pa.array((first[whole] - offsets[row]).astype(np.int64)), around], names=["anchor", "doc", "id", "start", "around"])
+                [pa.array(hashes[long]), pa.array(whole.view(np.int64)), part["doc"].take(pa.array(row)), part["id"].take(pa.array(row)),
+                 pa.array(first - offsets[row]), pa.array(last - offsets[row])], names=["anchor", "whole", "doc", "id", "start", "stop"])
+
+
+def _read_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in W.slices(batch, "text"):
+            rows = []
+            for doc, id_, text, places in zip(part["doc"].to_pylist(), part["id"].to_pylist(), part["text"], part["places"].to_pylist()):
+                data = text.as_py().encode()
+                rows += [(p["anchor"], doc, id_, p["start"], data[p["start"]:p["stop"]]) for p in places]
+            kinds = {"anchor": pa.int64(), "doc": pa.int64(), "id": pa.int64(), "start": pa.int64(), "around": pa.binary()}
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds.values())], names=list(kinds))
 
 
 def refine(text: np.ndarray) -> np.ndarray:
@@ -168,12 +185,34 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _spans(texts: DataFrame) -> DataFrame:
     found = materialize(texts.select("doc", "id", "text").mapInArrow(
-        _find_anchors, "anchor long, doc long, id long, start long, around binary"), "anchors")
-    twice = materialize(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "repeated-anchors")
-    shards = (twice.agg(F.sum("n")).first()[0] or 0) // SHARD_ANCHORS + 1
-    return (found.join(twice.select("anchor"), "anchor").withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
-            .select("shard", "doc", "id", "start", "around").groupBy("shard")
-            .applyInArrow(_find_copies, "doc long, start long, stop long")
+        _find_anchors, "anchor long, whole long, doc long, id long, start long, stop long"), "anchors")
+    twice = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    repeated = materialize(found.join(twice, "anchor"), "repeated-anchors")
+    firsts = materialize(repeated.groupBy("anchor", "whole").agg(F.min(F.struct("id", "doc", "start", "stop")).alias("first")), "surroundings")
+    copies = (repeated.join(firsts, ["anchor", "whole"]).where("doc != first.doc OR start != first.start")
+              .select("doc", "start", "stop"))
+
+    variants = materialize(firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "differing-anchors")
+    places = (firsts.join(variants, "anchor").groupBy(F.col("first.doc").alias("doc"))
+              .agg(F.collect_list(F.struct("anchor", "first.start", "first.stop")).alias("places")))
+    around = materialize(texts.select("doc", "id", "text").join(places, "doc").mapInArrow(
+        _read_surroundings, "anchor long, doc long, id long, start long, around binary").join(variants, "anchor"), "shards")
+
+    few = around.where(F.col("n") <= MOST_VARIANTS)
+    shards = few.count() // SHARD_ANCHORS + 1
+    ranked = (few.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards * 4)))
+              .select("shard", "doc", "id", "start", "around").groupBy("shard")
+              .applyInArrow(_find_copies, "doc long, start long, stop long"))
+
+    strings = (around.where(F.col("n") > MOST_VARIANTS)
+               .select("id", "doc", "start", "around", F.explode(F.expr(f"sequence(0L, octet_length(around) - {LENGTH}L)")).alias("at"))
+               .withColumn("string", F.expr(f"substring(around, int(at) + 1, {LENGTH})"))
+               .select("id", "doc", (F.col("start") + F.col("at")).alias("start"),
+                       F.xxhash64("string").alias("h1"), F.xxhash64(F.lit(1), "string").alias("h2")))
+    earliest = strings.groupBy("h1", "h2").agg(F.min(F.struct("id", "doc", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    grouped = (strings.join(earliest, ["h1", "h2"]).where("doc != first.doc OR start != first.start")
+               .select("doc", "start", (F.col("start") + LENGTH).alias("stop")))
+    return (copies.unionByName(ranked).unionByName(grouped)
             .groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
 
 

@@ -1,10 +1,15 @@
 import hashlib
 import random
 
+import pytest
+
+from lakestrata.llm import suffix_dedup
 from lakestrata.llm.suffix_dedup import keep_first_passages, remove_repeats
 
 
-def test_bytes_left_match_brute_force(spark):
+@pytest.mark.parametrize("most_variants", [2000, 1])
+def test_bytes_left_match_brute_force(spark, monkeypatch, most_variants):
+    monkeypatch.setattr(suffix_dedup, "MOST_VARIANTS", most_variants)
     rng = random.Random(4)
     text = lambda n: "".join(rng.choice("abcdé \n") for _ in range(n))
     passage, long = text(99), text(400)
