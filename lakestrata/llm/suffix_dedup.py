@@ -134,14 +134,14 @@ def _find_copies(shard: pa.Table) -> pa.Table:
     """Spans (doc, start, stop) that stand earlier, among texts of a shard."""
     shard = shard.sort_by([("id", "ascending"), ("doc", "ascending"), ("start", "ascending")])
     docs, starts = shard["doc"].to_numpy(), shard["start"].to_numpy()
-    seen, fresh, spans = set(), [], []
+    seen, fresh, spans = {}, [], []
     texts = shard["around"].to_pylist()
     for i, text in enumerate(texts):
-        if text in seen:
-            spans.append((i, 0, len(text)))
-        else:
-            seen.add(text)
+        if text not in seen:
+            seen[text] = i
             fresh.append(i)
+        elif (docs[i], starts[i]) != (docs[seen[text]], starts[seen[text]]):  # two anchors can have one place around them
+            spans.append((i, 0, len(text)))
     lengths = np.array([len(texts[i]) for i in fresh])
     data = np.frombuffer(b"".join(texts[i] for i in fresh), np.uint8)
     number = np.repeat(np.arange(len(fresh)), lengths)
