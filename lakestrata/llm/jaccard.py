@@ -8,8 +8,9 @@ front and asks for more shared shingles before two whole sets are compared.
 
 Equal sets are folded into one first. In a shingle's list of documents all are
 compared with one of them, and what that links needs no more pairs; only
-documents still in different components are then paired with each other. A large
-group of near copies thus costs little more than its size.
+documents still in different components are then paired with each other. In long
+lists a pair must also be possible without the shingles that no other document of
+such lists holds. A large group of near copies thus costs little more than its size.
 
 Defined results: documents without words are linked with nothing. Documents
 without an id take part but cannot name a component while another has an id.
@@ -32,6 +33,8 @@ from lakestrata.sources.tables import read_table
 #: Shingles whose frequency is known to the order; all others count as rare.
 MOST_FREQUENT = 300_000
 LONGEST = 4
+#: Documents in a shingle's list from which counting their own shingles saves pairs.
+LONG_LIST = 100
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,6 +53,14 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array([common] + [[]] * (len(sets) - 1), kind)], names=["id", "n_shingles", "h1", "h2", "common"])
 
 
+def _each_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in W.slices(batch, "text"):
+            sets = W.shingle_sets(part["text"])
+            ids = part["id"].take(pa.array(np.repeat(np.arange(len(sets)), [len(s) for s in sets])))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(np.concatenate(sets).view(np.int64))], names=["id", "shingle"])
+
+
 def _links(texts: DataFrame, described: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
     """Components among the first documents of all sets: (node, component)."""
     frequent = (described.select(F.explode("common").alias("c")).groupBy("c.shingle").agg(F.sum("c.n").alias("n"))
@@ -116,14 +127,25 @@ def _links(texts: DataFrame, described: DataFrame, firsts: DataFrame, percent: i
                        .withColumn("part", F.coalesce("component", "id")).drop("component"), "open-lists")
     # Each list's largest component needs no pairs within itself, only with the others.
     largest = (rest.groupBy("token", "part").agg(F.count("*").alias("n")).groupBy("token")
-               .agg(F.max(F.struct("n", "part")).alias("top"), F.count("*").alias("parts")).where("parts > 1").select("token", "top.part"))
+               .agg(F.max(F.struct("n", "part")).alias("top"), F.count("*").alias("parts"), F.sum("n").alias("length"))
+               .where("parts > 1").select("token", "top.part", "length"))
     others = rest.join(largest.withColumnRenamed("part", "top"), "token").withColumn("minor", F.col("part") != F.col("top"))
-    others = materialize(others.select("token", item.alias("item"), "inner", "part", "minor"), "other-components")
-    x = others.where("minor").select("token", F.col("item").alias("x"), F.col("inner").alias("inner_x"), F.col("part").alias("part_x"))
-    y = others.select("token", F.col("item").alias("y"), F.col("inner").alias("inner_y"), F.col("part").alias("part_y"), "minor")
+    others = materialize(others.select("token", item.alias("item"), "inner", "part", "minor", "length"), "other-components")
+    # What only one document of the long lists holds, it cannot share with another there.
+    crowd = others.where(F.col("length") > LONG_LIST).select("item.id").distinct()
+    own = (texts.join(crowd, "id", "left_semi").mapInArrow(_each_shingle, "id long, shingle long")
+           .groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("last")).where("id = last")
+           .groupBy("id").agg(F.count("*").alias("own")))
+    others = materialize(others.join(own, F.col("item.id") == own["id"], "left").drop("id").withColumn(
+        "common", F.col("item.size") - F.when(F.col("length") > LONG_LIST, F.coalesce("own", F.lit(0))).otherwise(0)), "open-documents")
+    x = others.where("minor").select("token", F.col("item").alias("x"), F.col("inner").alias("inner_x"), F.col("part").alias("part_x"),
+                                         F.col("common").alias("common_x"))
+    y = others.select("token", F.col("item").alias("y"), F.col("inner").alias("inner_y"), F.col("part").alias("part_y"),
+                      F.col("common").alias("common_y"), "minor")
     smaller = F.struct("x.size", "x.id") < F.struct("y.size", "y.id")
     pairs = (x.join(y, "token").where("part_x != part_y AND (NOT minor OR x.id < y.id)")
              .where(f"100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)")
+             .where(f"{100 + percent} * least(common_x, common_y) >= {percent} * (x.size + y.size)")
              .where(F.when(smaller, F.col("inner_x")).otherwise(F.col("inner_y")))
              .select(F.when(smaller, F.col("x")).otherwise(F.col("y")).alias("a"), F.when(smaller, F.col("y")).otherwise(F.col("x")).alias("b")))
     return link_pairs(first.unionByName(verified(pairs)))
