@@ -162,17 +162,14 @@ def windowed_activity_stream(events: DataFrame, paths: StreamPaths, lateness: st
     """Count on-time events per hour of event time and op.
 
     An event is on time when it arrives at most ``lateness`` after its event
-    time; later ones go to ``<output>/late``. Redelivered copies (identical
-    rows, so the same arrival time) are dropped by a deduplication whose
-    state expires with a watermark on arrival time. The source must deliver
-    events in arrival order up to ``lateness``: a row arriving more than
-    that behind the newest arrival already seen falls below the watermark
-    and is dropped. Each batch logs its per-window counts;
-    :func:`hourly_activity` sums them.
+    time; later ones go to ``<output>/late``. Events may be delivered in any
+    order and redelivered at any time: the state store keeps every change id,
+    spread over the cluster, so each event is counted or logged as late exactly
+    once. A watermark would bound that state but drop events far out of order.
+    Each batch logs its per-window counts; :func:`hourly_activity` sums them.
     """
     on_time = (F.col("arrival_time") - F.col("event_time")) <= F.expr(f"INTERVAL {lateness}")
-    deduped = (events.withWatermark("arrival_time", lateness)
-               .dropDuplicatesWithinWatermark(["change_id"]))
+    deduped = events.dropDuplicates(["change_id"])
     counts_log, late_log = paths.log("counts"), paths.log("late")
 
     def handle(batch: DataFrame, batch_id: int) -> None:

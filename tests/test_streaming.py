@@ -110,6 +110,19 @@ def test_windowed_activity_drops_late_events(spark, workdir):
     assert [r.change_id for r in late] == [7]
 
 
+def test_windowed_activity_counts_events_delivered_far_out_of_order(spark, workdir):
+    landing = f"{workdir}/landing"
+    paths = SC.StreamPaths(f"{workdir}/out", f"{workdir}/checkpoint")
+    # Made-up events: the last ones arrived ten hours before those delivered first.
+    land(spark, landing, [[ev(1, "a", "upsert", 600)], [ev(2, "b", "upsert", 660)],
+                          [ev(3, "c", "upsert", 0), ev(4, "d", "upsert", 1, late_minutes=180)],
+                          [ev(3, "c", "upsert", 0), ev(1, "a", "upsert", 600)]])
+    SC.windowed_activity_stream(stream_of(spark, landing), paths).awaitTermination()
+    counts = {r.window_start: r.events for r in SC.hourly_activity(spark, paths).collect()}
+    assert counts == {T + dt.timedelta(hours=h): 1 for h in (0, 10, 11)}
+    assert [r.change_id for r in SC.late_events(spark, paths, all_events(spark).schema).collect()] == [4]
+
+
 def test_raw_lines_stream_keeps_first_record(spark, workdir):
     schema = "line_id long, snapshot_date date, line string"
     day = dt.date(2025, 6, 1)
