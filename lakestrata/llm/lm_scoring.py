@@ -1,17 +1,18 @@
 """Scores texts with prediction by partial matching over bytes.
 
-The model is a trie of byte contexts counted over all training documents. A byte
-is predicted from the longest context that has been seen; a context that never
-met the byte escapes to the next shorter one with the probability of a new byte
-(a discount from each distinct follower, estimated from the counts), and followers of the longer context are excluded
-there. Contexts reach back to the start of a word and its leading space, at most
-``ORDER`` bytes, so a word costs the same wherever it stands and is scored once
-for the whole corpus. A document's score is the sum over its words and its end.
-
-Word counts of the corpus stay a distributed table. Two bounded pieces of it are
-sent to the tasks: the trie's most frequent followers, and the scores of
-the most frequent words, which make up most of any text. All other words find
-their scores by a join. Neither bound leaves a word unscored.
+A byte is predicted from the longest context that has been seen in training; a
+context that never met the byte escapes to the next shorter one with the
+probability of a new byte (a discount from each distinct follower, estimated from
+the counts), and followers of the longer context are excluded there. Contexts
+reach back to the space before a word, at most ``ORDER`` bytes. A text is
+its words with A-Z lower-cased, a space after each, and an end mark. Its score is
+the sum over its bytes.
+
+A byte and its context make a run of ``ORDER + 1`` bytes, held in one integer. The
+counts of all runs, and of all words for the base score, are one distributed table,
+and a run's cost is worked out there by joins. Tasks that add up texts hold the most
+frequent entries, which make up most of any text, and the others are joined. This
+bound leaves no entry out of the model or of a score.
 
 Defined results: a null text holds only its end. A document without an id is
 trained on. Repeated documents count and are scored each.
@@ -20,165 +21,175 @@ trained on. Repeated documents count and are scored each.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from lakestrata.llm import words as W
 from lakestrata.llm.tables import materialize
 from lakestrata.sources.tables import read_table
 
 ORDER = 6
-MOST_FOLLOWERS, MOST_WORDS = 1_500_000, 300_000
-END = b"\xff"  # stands for the end of a text; no UTF-8 text holds this byte
-
-
-def _positions(words: pa.Array) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-    """For every byte of " word ": the byte, its context keys by order (0 where
-    the word does not reach back so far), and the word's number."""
-    lengths = np.array([len(w.as_buffer()) for w in words], dtype=np.int64) + 2
-    data = np.frombuffer(b" " + b"  ".join(words.to_pylist()) + b" ", dtype=np.uint8).astype(np.int64)
-    number = np.repeat(np.arange(len(lengths)), lengths)
-    place = np.arange(len(data)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    keys, context = [np.ones(len(data), np.int64)], np.zeros(len(data), np.int64)
-    for order in range(1, ORDER + 1):
-        context[order:] |= data[:-order] << 8 * (order - 1)
-        keys.append(np.where(place >= order, context | (order + 1) << 8 * ORDER, 0))
-    return data[place > 0], [k[place > 0] for k in keys], number[place > 0]
-
-
-def _count_followers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        follower, contexts, number = _positions(batch["word"])
-        weight = batch["n_train"].to_numpy()[number]
-        keys = np.concatenate([c << 8 | follower for c in contexts])
-        seen, at = np.unique(keys, return_inverse=True)
-        n = np.bincount(at, np.tile(weight, ORDER + 1)).astype(np.int64)
-        known = (seen >> 8 > 0) & (n > 0)
-        yield pa.RecordBatch.from_arrays([pa.array(seen[known]), pa.array(n[known])], names=["key", "n"])
+MOST_HELD = 2_000_000  # entries that a task holds to spare them the join
+MOST_COUNTED = 3_000_000  # entries that a task gathers before it passes them on
+END, GAP = 255, 254  # the end of a text and what stands before one; no UTF-8 text holds these bytes
+WORD = np.int64(-1 << 63)  # marks the hash of a word, so that it is no run
+
+
+def byte_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The run that ends at each byte of the texts, and the byte's text."""
+    count = len(offsets) - 1
+    close = np.array([32, END] + [GAP] * ORDER, np.uint8)
+    text = np.r_[close[2:], np.insert(data, np.repeat(offsets[1:], len(close)), np.tile(close, count))]
+    space = W.SPACE[text]
+    text[space] = 32
+    text = text[~(space & np.r_[True, space[:-1] | (text[:-1] == GAP)])]
+    size = len(text) - ORDER
+    # Bytes of the word so far and the space before it.
+    at = np.arange(len(text))
+    begun = np.maximum.accumulate(np.where((text == 32) | (text == GAP), at, 0))
+    inside = at[ORDER:] - begun[ORDER - 1:-1]
+    runs = np.zeros(size, np.int64)
+    for place in range(ORDER + 1):
+        back = ORDER - place
+        runs = runs << 8 | np.where(back <= inside, text[place:place + size], GAP)
+    real = text[ORDER:] != GAP
+    ends = np.flatnonzero(text[ORDER:][real] == END)
+    return runs[real], np.repeat(np.arange(count), np.diff(np.r_[-1, ends]))
+
+
+def _entries(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words and runs of the texts, each with the text's number. The end counts
+    as a word."""
+    data, offsets = W.text_buffer(part["text"])
+    data, count = W.LOWER[data], part.num_rows
+    starts, ends, rows = W.find_words(data, offsets)
+    words = np.r_[W.hash_words(data, starts, ends).view(np.int64) | WORD, np.full(count, WORD)]
+    return words, np.r_[np.repeat(np.arange(count), np.diff(rows)), np.arange(count)], *byte_runs(data, offsets)
 
 
-class Trie:
-    """Follower counts by context, from rows (context << 8 | byte, count)."""
+def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    gathered: dict[bool, list] = {True: [], False: []}
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+    def merged(train: bool) -> pa.RecordBatch:
+        keys, counts = (np.concatenate(c) for c in zip(*gathered[train]))
         order = np.argsort(keys)
-        self.keys, self.counts = keys[order], counts[order].astype(float)
-        self.contexts, first = np.unique(self.keys >> 8, return_index=True)
-        self.total = np.add.reduceat(self.counts, first) if len(first) else np.zeros(0)
-        self.distinct = np.diff(np.r_[first, len(self.keys)]).astype(float)
-        # Share of a count that new followers take, by length of context: the
-        # discount that followers seen once and twice point to.
-        length = (self.keys >> 8 + 8 * ORDER) - 1
-        once, twice = (np.bincount(np.maximum(length, 0)[self.counts == n], minlength=ORDER + 1) for n in (1, 2))
-        self.discount = np.clip(once / np.maximum(once + 2 * twice, 1), 0.1, 0.9)
-        # What the followers of a context weigh in the next shorter one.
-        inner = self.keys >> 8 & (1 << 8 * ORDER) - 1
-        shorter = np.where(length > 1, inner & (1 << 8 * np.maximum(length - 1, 0)) - 1 | length << 8 * ORDER, 1)
-        weight = np.where(length > 0, self.find(shorter << 8 | self.keys & 255), 0)
-        self.excluded = np.add.reduceat(weight, first) if len(first) else np.zeros(0)
-
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        if not len(self.keys):
-            return np.zeros(len(keys))
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, self.counts[at], 0)
-
-    def score(self, words: pa.Array) -> np.ndarray:
-        """log10 probability of every word."""
-        follower, contexts, number = _positions(words)
-        cost, open_ = np.zeros(len(follower)), np.ones(len(follower), bool)
-        weight, kinds = np.zeros(len(follower)), np.zeros(len(follower))  # excluded by the longer context
-        for length, context in reversed(list(enumerate(contexts))):
-            if not len(self.contexts):
-                break
-            at = np.minimum(np.searchsorted(self.contexts, context), len(self.contexts) - 1)
-            known = open_ & (self.contexts[at] == context)
-            new = np.where(known, self.distinct[at] - kinds, 0) * self.discount[length]
-            total = np.where(known, self.total[at] - weight, 0)
-            n = np.where(known, self.find(context << 8 | follower), 0)
-            hit = n > 0
-            share = np.where(hit, n - self.discount[length], new) / np.maximum(total, 1)
-            cost += np.log10(np.where(known & (total > 0), share, 1), where=(known & (total > 0) & (share > 0)), out=np.zeros(len(cost)))
-            open_ &= ~hit
-            weight, kinds = np.where(known, self.excluded[at], weight), np.where(known, self.distinct[at], kinds)
-        cost -= np.where(open_, np.log10(np.maximum(256 - kinds, 1)), 0)
-        return np.bincount(number, cost, minlength=len(words))
-
-
-def _hash(words: pa.Array) -> np.ndarray:
-    data = np.frombuffer(b"".join(words.to_pylist()), np.uint8)
-    ends = np.cumsum([len(w.as_buffer()) for w in words])
-    return W.hash_words(data, np.r_[0, ends[:-1]], ends).view(np.int64)
-
-
-def _tokens(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    data, offsets = W.text_buffer(part["text"])
-    data = W.LOWER[data]
-    starts, ends, rows = W.find_words(data, offsets)
-    return data, starts, ends, W.hash_words(data, starts, ends).view(np.int64), np.repeat(np.arange(part.num_rows), np.diff(rows))
+        keys = keys[order]
+        first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        n = np.add.reduceat(counts[order], first)
+        gathered[train] = []
+        return pa.RecordBatch.from_arrays([pa.array(keys[first]), pa.array(n), pa.array(n * train)], names=["key", "n", "n_train"])
 
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in W.slices(batch, "text"):
-            data, starts, ends, hashes, row = _tokens(part)
-            train = ~part["held_out"].to_numpy(zero_copy_only=False)
-            _, first, at, n = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
-            raw = data.tobytes()
-            words = [raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
-            trained = np.bincount(at, train[row], minlength=len(first)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([*words, END], pa.binary()), pa.array([*n.tolist(), part.num_rows]), pa.array([*trained.tolist(), int(train.sum())])],
-                names=["word", "n", "n_train"])
+            words, word_row, runs, run_row = _entries(part)
+            trained = ~part["held_out"].to_numpy(zero_copy_only=False)
+            for train in (True, False):
+                chosen = trained == train
+                if chosen.any():
+                    gathered[train].append(np.unique(np.r_[words[chosen[word_row]], runs[chosen[run_row]]], return_counts=True))
+                if sum(len(keys) for keys, _ in gathered[train]) > MOST_COUNTED:
+                    yield merged(train)
+    for train in (True, False):
+        if gathered[train]:
+            yield merged(train)
+
+
+def byte_costs(runs: DataFrame) -> DataFrame:
+    """``key`` and ``cost``, the log10 probability of the last byte after the
+    others, of every run. ``n_train`` says how often training met it."""
+    last = lambda size: f"(shiftleft(1L, 8 * ({size})) - 1)"
+    followers = materialize(
+        runs.where("n_train > 0").select("key", "n_train", F.explode(F.expr(f"sequence(0, {ORDER})")).alias("length"))
+        .groupBy("length", F.expr(f"key & {last('length + 1')}").alias("key")).agg(F.sum("n_train").alias("n")), "followers")
+    # Share of a count that new followers take, by length of context: the
+    # discount that followers seen once and twice point to.
+    seen = {r.length: (r.once, r.twice) for r in followers.groupBy("length").agg(
+        F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).collect()}
+    # What the followers of a context weigh in the next shorter one is excluded there.
+    shorter = F.sum("n").over(Window.partitionBy("length", F.expr(f"key & {last('length')}")))
+    contexts = materialize(
+        followers.withColumn("shorter", shorter).groupBy("length", F.expr("shiftright(key, 8)").alias("context"))
+        .agg(F.sum("n").alias("total"), F.count("*").alias("kinds"), F.sum("shorter").alias("excluded"),
+             F.map_from_entries(F.collect_list(F.struct(F.expr("key & 255"), "n"))).alias("followers")), "contexts")
+    open_ = runs.select("key", F.lit(0.0).alias("cost"), F.lit(0).cast("long").alias("out"), F.lit(0).cast("long").alias("out_kinds"))
+    done = []
+    for length in range(ORDER, -1, -1):
+        once, twice = seen.get(length, (0, 0))
+        discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
+        here = contexts.where(F.col("length") == length).drop("length")
+        share = F.when(F.col("n").isNotNull(), F.col("n") - discount).otherwise((F.col("kinds") - F.col("out_kinds")) * discount)
+        step = materialize(
+            open_.withColumn("context", F.expr(f"shiftright(key, 8) & {last(length)}")).join(here, "context", "left")
+            .withColumn("n", F.expr("try_element_at(followers, key & 255)"))
+            .select("key", F.col("n").isNotNull().alias("hit"),
+                    (F.col("cost") + F.when(F.col("total") > F.col("out"), F.log10(share / (F.col("total") - F.col("out"))))
+                     .otherwise(0.0)).alias("cost"),
+                    F.coalesce("excluded", "out").alias("out"), F.coalesce("kinds", "out_kinds").alias("out_kinds")), "run-costs")
+        done.append(step.where("hit").select("key", "cost"))
+        open_ = step.where("NOT hit").drop("hit")
+    # A byte that training never met shares the rest with all others of its kind.
+    done.append(open_.select("key", (F.col("cost") - F.log10(F.greatest(256 - F.col("out_kinds"), F.lit(1)))).alias("cost")))
+    return reduce(DataFrame.unionByName, done)
+
+
+def _least_held(entries: DataFrame) -> float:
+    """A count that at most ``MOST_HELD`` entries reach."""
+    level = F.floor(F.log2("n") * 8)
+    held, least = 0, float("inf")
+    for row in sorted(entries.groupBy(level.alias("level")).agg(F.count("*").alias("size"), F.min("n").alias("least")).collect(), reverse=True):
+        held += row["size"]
+        if held > MOST_HELD:
+            break
+        least = row.least
+    return least
 
 
 def score(docs: DataFrame, held_out) -> DataFrame:
     """Train on the documents where ``held_out`` is false, score all."""
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    counts = materialize(texts.select("text", "held_out").mapInArrow(_count_words, "word binary, n long, n_train long")
-                         .groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_train").alias("n_train")), "word-counts")
-    total, kinds = counts.agg(F.coalesce(F.sum("n_train"), F.lit(0)), F.count_if(F.col("n_train") > 0)).first()
-    followers = (counts.where("n_train > 0").select("word", "n_train").mapInArrow(_count_followers, "key long, n long")
-                 .groupBy("key").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "key").limit(MOST_FOLLOWERS).toArrow())
-    trie = Trie(followers["key"].to_numpy(), followers["n"].to_numpy())
-
-    def score_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n = batch["n_train"].to_numpy()
-            base = np.log10((n + 0.5) / (total + 0.5 * (kinds + 1)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(_hash(batch["word"])), batch["n"], pa.array((n > 0).astype(np.int64)), pa.array(base),
-                 pa.array(trie.score(batch["word"]))], names=["word", "n", "known", "base", "score"])
-
-    scores = materialize(counts.mapInArrow(score_words, "word long, n long, known long, base double, score double"), "word-scores")
-    frequent = scores.orderBy(F.desc("n"), "word").limit(MOST_WORDS).drop("n").toArrow().sort_by("word")
-    keys, *values = [c.to_numpy() for c in frequent.columns]
-    end = int(_hash(pa.array([END]))[0])
+    counts = materialize(texts.select("text", "held_out").mapInArrow(_count_entries, "key long, n long, n_train long")
+                         .groupBy("key").agg(F.sum("n").alias("n"), F.sum("n_train").alias("n_train")), "entry-counts")
+    words = counts.where("key < 0")
+    total, kinds = words.agg(F.coalesce(F.sum("n_train"), F.lit(0)), F.count_if(F.col("n_train") > 0)).first()
+    base = F.log10((F.col("n_train") + 0.5) / (total + 0.5 * (kinds + 1)))
+    runs = counts.where("key >= 0")
+    costs = materialize(words.select("key", "n", (F.col("n_train") > 0).alias("known"), base.alias("cost")).unionByName(
+        runs.select("key", "n", F.lit(False).alias("known")).join(byte_costs(runs), "key")), "entry-costs")
+    least = _least_held(costs)
+    held = costs.where(F.col("n") >= least).drop("n").toArrow()
+    keys, known, cost = (held[c].to_numpy() for c in ("key", "known", "cost"))
+    order = np.argsort(keys)
+    keys, known, cost = np.r_[keys[order], np.iinfo(np.int64).max], np.r_[known[order], False], np.r_[cost[order], 0.0]
 
     def score_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in W.slices(batch, "text"):
-                *_, hashes, row = _tokens(part)
-                hashes, row = np.r_[hashes, np.full(part.num_rows, end)], np.r_[row, np.arange(part.num_rows)]
-                at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
-                found = keys[at] == hashes
-                sums = [np.bincount(row[found], v[at[found]], minlength=part.num_rows) for v in values]
-                order = np.argsort(row[~found], kind="stable")
-                rest = pa.ListArray.from_arrays(
-                    pa.array(np.r_[0, np.cumsum(np.bincount(row[~found], minlength=part.num_rows))].astype(np.int32)),
-                    pa.array(hashes[~found][order]))
+                count, sums, rest, rest_row = part.num_rows, [], [], []
+                words, word_row, runs, run_row = _entries(part)
+                for entries, row, values in ((words, word_row, (known, cost)), (runs, run_row, (cost,))):
+                    at = np.searchsorted(keys, entries)
+                    found = keys[at] == entries
+                    sums += [np.bincount(row, np.where(found, v[at], 0), minlength=count) for v in values]
+                    rest.append(entries[~found])
+                    rest_row.append(row[~found])
+                rest, rest_row = np.concatenate(rest), np.concatenate(rest_row)
+                lists = pa.ListArray.from_arrays(
+                    pa.array(np.r_[0, np.cumsum(np.bincount(rest_row, minlength=count))].astype(np.int32)),
+                    pa.array(rest[np.argsort(rest_row, kind="stable")]))
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], part["held_out"], pa.array(np.bincount(row, minlength=part.num_rows)),
-                     pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]), rest],
+                    [part["doc_id"], part["held_out"], pa.array(np.bincount(word_row, minlength=count)),
+                     pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]), lists],
                     names=["doc_id", "held_out", "n_tokens", "known", "base", "score", "rest"])
 
     parts = materialize(texts.mapInArrow(
         score_texts, "doc_id long, held_out boolean, n_tokens long, known long, base double, score double, rest array<long>")
         .withColumn("id", F.monotonically_increasing_id()), "text-scores")
-    rare = (parts.select("id", F.explode("rest").alias("word")).join(scores.drop("n"), "word")
-            .groupBy("id").agg(*[F.sum(c).alias(f"more_{c}") for c in ("known", "base", "score")]))
+    rare = (parts.select("id", F.explode("rest").alias("key")).join(costs.where(F.col("n") < least), "key").groupBy("id")
+            .agg(F.count_if("known").alias("more_known"), F.sum(F.when(F.col("key") < 0, F.col("cost"))).alias("more_base"),
+                 F.sum(F.when(F.col("key") >= 0, F.col("cost"))).alias("more_score")))
     both = lambda c: F.col(c) + F.coalesce(f"more_{c}", F.lit(0))
     return parts.drop("rest").join(rare, "id", "left").select(
         "doc_id", "held_out", "n_tokens", both("known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),

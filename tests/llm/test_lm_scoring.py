@@ -8,26 +8,38 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from lakestrata.llm.lm_scoring import Trie, _count_followers, score
+from lakestrata.llm import lm_scoring, words as W
+from lakestrata.llm.lm_scoring import byte_costs, byte_runs, score
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
-def test_next_byte_probabilities_sum_to_one():
-    words = [b"the", b"then", b"this", b"at", b"\xff", "é".encode()]
-    batch = next(_count_followers(iter([pa.record_batch({"word": pa.array(words), "n_train": pa.array([5, 2, 1, 3, 2, 1])})])))
-    trie = Trie(batch["key"].to_numpy(), batch["n"].to_numpy())
-    # a word's score is a chain of byte predictions ending in its space; stopping
-    # the chain one byte earlier leaves one prediction over all 256 bytes
-    for prefix in (b"", b"th", b"zz", b"the"):
-        from lakestrata.llm import lm_scoring as L
-        total, whole = 0.0, L._positions
-        try:
-            L._positions = lambda w: (lambda f, c, n: (f[-2:-1], [k[-2:-1] for k in c], n[:1] * 0))(*whole(w))
-            total = sum(10 ** trie.score(pa.array([prefix + bytes([b])]))[0] for b in range(256))
-        finally:
-            L._positions = whole
-        assert abs(total - 1) < 1e-9, prefix
+def runs_of(*texts):
+    data, offsets = W.text_buffer(pa.array(texts))
+    return byte_runs(data, offsets)[0].tolist()
+
+
+def test_next_byte_probabilities_sum_to_one(spark):
+    counts = collections.Counter(runs_of(*["the then"] * 5, "this at the", "at é", "", None))
+    # every byte that may follow a context, whether training met it or not
+    contexts = {run >> 8 for run in runs_of("th", "zz", "the", "at é", "this zebra", "")}
+    asked = {context << 8 | byte for context in contexts for byte in range(256)}
+    runs = spark.createDataFrame([(k, counts[k]) for k in asked | set(counts)], "key long, n_train long")
+    costs = {r.key: r.cost for r in byte_costs(runs).collect()}
+    assert costs.keys() == asked | set(counts)
+    for context in contexts:
+        assert abs(sum(10 ** costs[context << 8 | byte] for byte in range(256)) - 1) < 1e-9, context
+
+
+def test_rare_entries_count_as_much_whether_tasks_hold_them_or_not(spark, monkeypatch):
+    rng = random.Random(5)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=rng.randint(1, 7))) for _ in range(30)) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = []
+    for most in (lm_scoring.MOST_HELD, 100, 0):
+        monkeypatch.setattr(lm_scoring, "MOST_HELD", most)
+        scores.append([round(r.score, 6) for r in score(docs, F.col("doc_id") % 5 == 1).orderBy("doc_id").collect()])
+    assert scores[0] == scores[1] == scores[2]
 
 
 def test_counts_and_base_score_match_a_plain_loop_and_contexts_help(spark):
