@@ -4,9 +4,9 @@ A byte is predicted from the longest context that has been seen in training; a
 context that never met the byte escapes to the next shorter one with the
 probability of a new byte (a discount from each distinct follower, estimated from
 the counts), and followers of the longer context are excluded there. Contexts
-reach back to the space before a word, at most ``ORDER`` bytes. A text is
-its words with A-Z lower-cased, a space after each, and an end mark. Its score is
-the sum over its bytes.
+are the ``ORDER`` bytes before, over the borders of words, so that a word costs less
+after one that it often follows. A text is its words with A-Z lower-cased, a space
+after each, and an end mark. Its score is the sum over its bytes.
 
 A byte and its context make a run of ``ORDER + 1`` bytes, held in one integer. The
 counts of all runs, and of all words for the base score, are one distributed table,
@@ -47,14 +47,9 @@ def byte_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     text[space] = 32
     text = text[~(space & np.r_[True, space[:-1] | (text[:-1] == GAP)])]
     size = len(text) - ORDER
-    # Bytes of the word so far and the space before it.
-    at = np.arange(len(text))
-    begun = np.maximum.accumulate(np.where((text == 32) | (text == GAP), at, 0))
-    inside = at[ORDER:] - begun[ORDER - 1:-1]
     runs = np.zeros(size, np.int64)
     for place in range(ORDER + 1):
-        back = ORDER - place
-        runs = runs << 8 | np.where(back <= inside, text[place:place + size], GAP)
+        runs = runs << 8 | text[place:place + size]
     real = text[ORDER:] != GAP
     ends = np.flatnonzero(text[ORDER:][real] == END)
     return runs[real], np.repeat(np.arange(count), np.diff(np.r_[-1, ends]))

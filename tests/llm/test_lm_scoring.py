@@ -42,6 +42,13 @@ def test_rare_entries_count_as_much_whether_tasks_hold_them_or_not(spark, monkey
     assert scores[0] == scores[1] == scores[2]
 
 
+def test_the_order_of_words_counts(spark):
+    rows = [(i, "red fox ran to big oak " * 5) for i in range(20)] + [(100, "red fox ran to big oak"), (101, "oak to fox big red ran")]
+    found = {r.doc_id: r for r in score(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 100).collect()}
+    assert round(found[100].base_score, 9) == round(found[101].base_score, 9)
+    assert found[100].score > found[101].score + 1
+
+
 def test_counts_and_base_score_match_a_plain_loop_and_contexts_help(spark):
     rng = random.Random(3)
     parts = ["ka", "lo", "mi", "ter", "Un", "so"]
