@@ -1,6 +1,7 @@
 """Quality rules judged per document and per host.
 
-Each document is measured and checked against fixed rules. The failures are
+Each document is measured and checked against fixed rules: the base rules on
+length and repeated runs, and a limit on symbols per word. The failures are
 then counted by host, and every host's failure rate is shrunk towards the rate
 of all hosts with a beta prior fitted to them, so that a host with three bad
 pages is not condemned like one with three million. Documents of hosts whose
@@ -16,7 +17,7 @@ Input columns named like a measurement are replaced by it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from lakestrata.llm.tables import materialize
 from lakestrata.sources.tables import read_table
@@ -63,6 +64,12 @@ def measure(docs: DataFrame, min_words: int = 20,
         .drop("__text", "__words", "__run1", "__run2", "__run4", "__runs", "__sorted", "__places", "__lines"))
 
 
+def fails_alone(max_symbol_percent: int = 10) -> Column:
+    """Whether a measured document fails the base rules or holds too many
+    symbols for its words."""
+    return F.col("base_failed") | (100 * F.col("n_symbols") > max_symbol_percent * F.col("n_words"))
+
+
 def failing_hosts(measured: DataFrame, host: str, max_rate: float) -> DataFrame:
     """Hosts whose shrunk share of failing documents is above ``max_rate``.
 
@@ -71,7 +78,7 @@ def failing_hosts(measured: DataFrame, host: str, max_rate: float) -> DataFrame:
     """
     hosts = materialize(
         measured.where(F.col(host).isNotNull()).groupBy(F.col(host).alias("__host"))
-        .agg(F.count("*").alias("n"), F.sum(F.col("base_failed").cast("long")).alias("failed")), "host-failures")
+        .agg(F.count("*").alias("n"), F.sum(fails_alone().cast("long")).alias("failed")), "host-failures")
     mean, variance = hosts.select(F.avg(F.col("failed") / F.col("n")), F.var_pop(F.col("failed") / F.col("n"))).first()
     mean = mean or 0.0
     strength = max(mean * (1 - mean) / variance - 1, 2.0) if variance else 1000.0
@@ -85,7 +92,7 @@ def judge(measured: DataFrame, host: str = "source", max_host_rate: float = 0.5)
     measured = materialize(measured.drop("kept"), "measured-documents")
     bad = failing_hosts(measured, host, max_host_rate).withColumn("__bad", F.lit(True))
     return (measured.join(bad, measured[host] == bad["__host"], "left")
-            .withColumn("kept", ~F.col("base_failed") & F.col("__bad").isNull()).drop("__host", "__bad"))
+            .withColumn("kept", ~fails_alone() & F.col("__bad").isNull()).drop("__host", "__bad"))
 
 
 def score_documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -97,5 +104,5 @@ def score_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass, with their own columns only."""
     own = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("__row")
-    measured = measure(docs.select(own, "text", "source")).select("__row", "source", "base_failed")
+    measured = measure(docs.select(own, "text", "source")).select("__row", "source", "n_words", "n_symbols", "base_failed")
     return judge(measured).where("kept").select("__row.*")

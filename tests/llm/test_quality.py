@@ -36,5 +36,14 @@ def test_a_bad_host_takes_its_good_pages_with_it_but_a_small_one_does_not(spark)
     assert 1000 not in ids and 1001 in ids and ids.count(3000) == 2 and len(ids) == 303
 
 
+def test_symbols_fail_a_document_and_count_against_its_host(spark):
+    good = " ".join(f"w{i}" for i in range(30))
+    rows = [(1, good + " | * #", "a"), (2, good + " | * # $", "a")] + [(10 + i, good + " $$ ## %%", "junk") for i in range(200)]
+    rows += [(1000, good, "junk")] + [(2000 + i, good, f"h{i % 9}") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {r.doc_id for r in quality.keep_good(docs).collect()} == {1, *range(2000, 2300)}
+    assert quality.measure(docs).where("base_failed").count() == 0
+
+
 def test_empty_table(spark):
     assert quality.keep_good(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
