@@ -5,7 +5,8 @@ cases: blocks in page furniture or made of links are out, long blocks with the
 usual share of stop words are in. In a second pass the undecided ones, mostly
 short, take the label of the nearest decided neighbour. Inside an ``article`` or
 ``main`` element neighbours are sought there only, and its edge counts as text;
-elsewhere the edge of the page counts as furniture.
+elsewhere the edge of the page counts as furniture. Such an element is text again
+inside a container that is furniture by its name alone, unless named so itself.
 
 Defined results: null or empty pages give an empty text. Tags left open end
 where an element around them ends. Repeated pages are extracted each.
@@ -33,10 +34,16 @@ sa se ses son sont sur un une vous
 al como con del el ella en era es esta este fue ha las lo los más no o para pero por se sin su sus también una y ya
 """.split())
 FURNITURE_TAGS = frozenset("nav header footer aside form dialog menu button fieldset".split())
+_NAME = """(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|consent|cookies?|disqus[a-z]*|footer|gdpr|header|menu|modal|nav|navbar|
+navigation|newsletter|notice|popup|promo[a-z]*|related|reply|replies|share|sharing|sidebar|social|sponsor[a-z]*|subscribe|toolbar|
+widget|complementary|contentinfo|search)"""
+#: Says only where or in what form something stands: "site-footer" is a footer, "has-sidebar" is no sidebar.
+_PLACE = """(?:site|page|main|global|top|bottom|left|right|primary|secondary|mobile|sticky|bar|box|body|block|area|section|list|items?|
+links?|posts?|articles?|buttons?|icons?|form|thread|slot|unit|container|wrapper|wrap|inner|[0-9]+)"""
+#: A class, id or role that as a whole names furniture.
 FURNITURE_NAMES = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|
-    disqus\w*|footer|gdpr|header|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|reply|replies|
-    share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget|complementary|contentinfo|search)(?![a-z])""", re.I | re.X)
+    rf"""(?<![\w-])(?:class|id|role)\s*=\s*["']?(?:[^"'>]*\s)?(?:{_PLACE}[-_]+)*{_NAME}(?:[-_]+(?:{_NAME}|{_PLACE}))*(?![^\s"'>])""",
+    re.I | re.X)
 BLOCK_TAGS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset
 figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section summary
 table tbody td tfoot th thead tr ul button""".split())
@@ -51,6 +58,7 @@ def _blocks(page: str) -> list[tuple[str, int, int, bool]]:
     """(text, letters in links, article number or 0, in furniture), in order."""
     out, parts, linked, in_link, articles = [], [], 0, False, 0
     stack: list[tuple[str, int, bool]] = [("", 0, False)]
+    by_tag = 0  # depth of the outermost element that is furniture by its tag
 
     def end_block() -> None:
         nonlocal parts, linked
@@ -80,16 +88,19 @@ def _blocks(page: str) -> list[tuple[str, int, int, bool]]:
             if tag[2]:
                 depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
                 del stack[depth or len(stack):]
+                by_tag = by_tag if by_tag < len(stack) else 0
             else:
                 if name in CLOSED_BY_NEXT and stack[-1][0] == name:
                     stack.pop()
                 _, article, furniture = stack[-1]
-                if name in ("article", "main") and not furniture:
+                if name in ("article", "main") and not (furniture and (by_tag or FURNITURE_NAMES.search(tag[4]))):
+                    furniture = False
                     articles += not article
                     article = article or articles
                 elif name == "header" and article:
                     pass  # an article's own header holds its title
                 elif name not in ("html", "body"):
+                    by_tag = by_tag or len(stack) * (name in FURNITURE_TAGS)
                     furniture = furniture or name in FURNITURE_TAGS or bool(FURNITURE_NAMES.search(tag[4]))
                 if name != "hr":
                     stack.append((name, article, furniture))

@@ -17,6 +17,16 @@ def test_pages_without_article_use_their_neighbours():
     assert main_text("<article><p>Only this</p></article>") == "Only this"
 
 
+def test_only_whole_names_mark_furniture_and_articles_inside_are_text():
+    article = f"<article><p>{LONG}</p></article>"
+    for wrapper in ("layout has-sidebar", "no-ads", "content-sidebar-wrap", "with-comments page", "sidebar-container", "widget"):
+        assert main_text(f'<div class="{wrapper}">{article}</div>') == LONG, wrapper
+    for name in ("ad", "x sidebar", "site-footer", "cookie-notice", "related-posts", "main_nav"):
+        assert main_text(f'<div class="{name}"><p>{LONG}</p></div>') == "", name
+    assert main_text(f'<div id="comments"><article class="comment-body"><p>{LONG}</p></article></div>') == ""
+    assert main_text(f'<aside><div class="widget">{article}</div></aside>{article}') == LONG
+
+
 def test_every_row_has_a_result(spark):
     pages = spark.createDataFrame([(1, "u", None, 1), (1, None, "", 1), (None, "v", PAGE, 1), (3, "w", "<<<a <p" * 9000, 1)],
                                   "page_id int, url string, html string, text int")
