@@ -33,7 +33,8 @@ from lakestrata.sources.tables import read_table
 
 ORDER = 6
 MOST_HELD = 2_000_000  # entries that a task holds to spare them the join
-MOST_COUNTED = 3_000_000  # entries that a task gathers before it passes them on
+MOST_COUNTED = 1_000_000  # entries that a task gathers before it passes them on
+SLICE = 1 << 20  # bytes of text that are worked on at once
 END, GAP = 255, 254  # the end of a text and what stands before one; no UTF-8 text holds these bytes
 WORD = np.int64(-1 << 63)  # marks the hash of a word, so that it is no run
 
@@ -78,7 +79,7 @@ def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         return pa.RecordBatch.from_arrays([pa.array(keys[first]), pa.array(n), pa.array(n * train)], names=["key", "n", "n_train"])
 
     for batch in batches:
-        for part in W.slices(batch, "text"):
+        for part in W.slices(batch, "text", SLICE):
             words, word_row, runs, run_row = _entries(part)
             trained = ~part["held_out"].to_numpy(zero_copy_only=False)
             for train in (True, False):
@@ -161,11 +162,12 @@ def score(docs: DataFrame, held_out) -> DataFrame:
 
     def score_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in W.slices(batch, "text"):
+            for part in W.slices(batch, "text", SLICE):
                 count, sums, rest, rest_row = part.num_rows, [], [], []
                 words, word_row, runs, run_row = _entries(part)
                 for entries, row, values in ((words, word_row, (known, cost)), (runs, run_row, (cost,))):
-                    at = np.searchsorted(keys, entries)
+                    distinct, back = np.unique(entries, return_inverse=True)  # faster than to seek each
+                    at = np.searchsorted(keys, distinct)[back]
                     found = keys[at] == entries
                     sums += [np.bincount(row, np.where(found, v[at], 0), minlength=count) for v in values]
                     rest.append(entries[~found])
