@@ -20,13 +20,7 @@ from lakestrata.session import checkpoint_root
 EVENT_FIELDS = ["name", "brewery_type", "city", "state_province", "country", "website_url"]
 BASE_FIELDS = ["address_1", "postal_code", "longitude", "latitude", "phone"]
 MERGED_COLUMNS = ["id", "name", "brewery_type", "address_1", "city", "state_province",
-                  "postal_code", "country", "longitude", "latitude", "phone", "website_url"]
-
-
-def distinct_changes(changes: DataFrame) -> DataFrame:
-    """Drop redelivered copies; copies are identical rows, so a hash
-    aggregation over the whole row removes them."""
-    return changes.distinct()
+                  "postal_code", "country", "longitude", "latitude", "phone", "website_url", "updated_at"]
 
 
 def newest_event_per_id(changes: DataFrame) -> DataFrame:
@@ -46,14 +40,19 @@ def apply_changes(current: DataFrame, newest: DataFrame) -> DataFrame:
     (or the id is absent) and, for an upsert, carries a country. A delete
     removes every row of the id; an upsert replaces them with one row whose
     event fields come from the event (country trimmed of U+0020) and whose
-    other fields come from the id's latest base row. Rows of other ids,
-    null ids included, are unchanged.
+    other fields come from the id's latest base row (ties: smallest country,
+    name, then those fields in order). Its ``updated_at`` is the event's time,
+    so merging the same events into the result changes nothing. Rows of other
+    ids, null ids included, are unchanged.
     """
-    latest_base = (current.where(F.col("id").isNotNull())
+    # Events are few beside the table; only rows they may touch are ranked.
+    checkpoint_root(current.sparkSession)
+    newest = newest.checkpoint()
+    latest_base = (current.join(newest.select("id"), "id", "left_semi")
                    .withColumn("_rank", F.row_number().over(
-                       Window.partitionBy("id").orderBy(F.col("updated_at").desc(),
-                                                        F.col("country").asc(),
-                                                        F.col("name").asc_nulls_first())))
+                       Window.partitionBy("id").orderBy(
+                           F.col("updated_at").desc(),
+                           *[F.col(c).asc_nulls_first() for c in ("country", "name", *BASE_FIELDS)])))
                    .where(F.col("_rank") == 1)
                    .select("id", F.col("updated_at").alias("_base_updated_at"),
                            *[F.col(c).alias(f"_base_{c}") for c in BASE_FIELDS]))
@@ -62,11 +61,11 @@ def apply_changes(current: DataFrame, newest: DataFrame) -> DataFrame:
                & ((F.col("op") == F.lit("delete")) | F.col("country").isNotNull()))
     # Both the removal of old rows and the new rows read the applied events;
     # checkpointing them computes the event side once and cuts its lineage.
-    checkpoint_root(current.sparkSession)
     applied = candidates.where(applies).checkpoint()
     upserts = applied.where(F.col("op") != F.lit("delete")).select(
         "id", "name", "brewery_type", *[F.col(f"_base_{c}").alias(c) for c in BASE_FIELDS],
-        "city", "state_province", strip_spaces("country").alias("country"), "website_url")
+        "city", "state_province", strip_spaces("country").alias("country"), "website_url",
+        F.col("event_time").alias("updated_at"))
     touched = applied.select("id")
     untouched = current.join(touched, "id", "left_anti")
     return untouched.select(*MERGED_COLUMNS).unionByName(upserts.select(*MERGED_COLUMNS))

@@ -33,12 +33,36 @@ def apply_change_feed(spark: SparkSession, source_dir: str, silver_path: str | N
     partitioned by country as a new table version; returns it read back."""
     current = load_current(spark, source_dir)
     newest = newest_event_per_id(load_changes(spark, source_dir))
-    merged = apply_changes(current, newest)
+    merged = apply_changes(current, newest).drop("updated_at")
     target = silver_path or scratch_path(spark, "apply_change_feed")
     write_partitioned(merged, target, key="country", replace_all=True)
     return read_partitioned(spark, target, key="country", schema=merged.schema).select(*merged.columns)
 
 
+def fold_changes(current: DataFrame, log: DataFrame, table_path: str) -> DataFrame:
+    """Publish the clean table with a merge log folded in as a new version.
+
+    The new version is partitioned by country and read back; it replaces the
+    old one only if it equals the merged view. ``log`` holds every event since
+    ``current``, in any order and cut into any batches. Folding it into the
+    result once more changes nothing.
+    """
+    merged = apply_changes(current, newest_event_per_id(log))
+    write_partitioned(merged, table_path, key="country", replace_all=True, check=True)
+    return (read_partitioned(current.sparkSession, table_path, key="country", schema=merged.schema)
+            .select(*merged.columns))
+
+
+def clean_table_compaction(spark: SparkSession, source_dir: str, table_path: str | None = None) -> DataFrame:
+    """Store the clean table, fold the whole change feed into it as its next
+    version, and return that version's rows."""
+    target = table_path or scratch_path(spark, "clean_table_compaction")
+    current = load_current(spark, source_dir)
+    write_partitioned(current, target, key="country", replace_all=True)
+    stored = read_partitioned(spark, target, key="country", schema=current.schema)
+    return fold_changes(stored, load_changes(spark, source_dir), target)
+
+
 def change_activity_by_country_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct upsert and delete events per (UTC event day, trimmed country).
 
@@ -65,23 +89,27 @@ NEWEST_EVENTS_SQL = f"""
 SELECT id, change_id, op, event_time, name, brewery_type, city, state_province, country, website_url
 FROM ({_NEWEST_EVENTS})"""
 
-MERGED_TABLE_SQL = f"""
+FOLDED_TABLE_SQL = f"""
 WITH e AS ({_NEWEST_EVENTS}),
 b AS (SELECT * FROM brewery_current WHERE id IS NOT NULL
-      QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, country, name NULLS FIRST) = 1),
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, country, name NULLS FIRST,
+          address_1 NULLS FIRST, postal_code NULLS FIRST, longitude NULLS FIRST, latitude NULLS FIRST,
+          phone NULLS FIRST) = 1),
 applied AS (
     SELECT e.*, b.address_1, b.postal_code, b.longitude, b.latitude, b.phone
     FROM e LEFT JOIN b ON e.id = b.id
     WHERE (b.updated_at IS NULL OR e.event_time > b.updated_at)
       AND (e.op = 'delete' OR e.country IS NOT NULL))
 SELECT id, name, brewery_type, address_1, city, state_province, postal_code, country,
-       longitude, latitude, phone, website_url
+       longitude, latitude, phone, website_url, updated_at
 FROM brewery_current WHERE id IS NULL OR id NOT IN (SELECT id FROM applied)
 UNION ALL
 SELECT id, name, brewery_type, address_1, city, state_province, postal_code, trim(country, ' '),
-       longitude, latitude, phone, website_url
+       longitude, latitude, phone, website_url, event_time
 FROM applied WHERE op <> 'delete'"""
 
+MERGED_TABLE_SQL = f"SELECT * EXCLUDE (updated_at) FROM ({FOLDED_TABLE_SQL})"
+
 ACTIVITY_BY_DAY_SQL = """
 SELECT DATE '1970-01-01' + CAST(floor(epoch(event_time) / 86400) AS INTEGER) AS event_date,
        trim(country, ' ') AS country,

@@ -2,9 +2,10 @@
 
 * :func:`write_jsonl` lands raw records as JSON Lines, one partition per
   snapshot, and leaves a previous snapshot untouched when there is nothing
-  new to write.
+  new to write or the write fails.
 * :func:`write_partitioned` writes a table partitioned by a key in one write
-  for any number of keys, replacing only the keys present.
+  for any number of keys, replacing only the keys present, or the whole table
+  as a new version (:mod:`lakestrata.sinks.versions`).
 * :func:`write_single` replaces a small result table with one file,
   optionally under a stable file name.
 * :func:`export_named` publishes exactly one file per key under a fixed
@@ -19,6 +20,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lakestrata.sinks.versions import check_same_rows, current_folder, publish_version
+
 
 def partition_column(key: str) -> str:
     """Name of the directory column that mirrors ``key``.
@@ -49,32 +52,40 @@ def write_jsonl(df: DataFrame, path: str, text_col: str | None = None,
     fields kept. With ``partition_by`` only the snapshots present are
     replaced, so a run with no rows writes nothing and leaves its previous
     snapshot in place. Without it, an empty input is detected first and the
-    target is not touched.
+    target is not touched; other rows become the snapshot's new version, so a
+    write that fails leaves the previous one. :func:`lakestrata.sources.read_jsonl`
+    reads either layout.
     """
     if partition_by is None and df.isEmpty():
         return WriteReport(path, 0)
     observed, obs = _observed(df, "jsonl")
-    writer_df = observed
-    if text_col is not None:
-        cols = [text_col] + ([partition_by] if partition_by else [])
-        writer_df = observed.select(*cols)
-    writer = writer_df.write.mode("overwrite")
+    lines = observed if text_col is None else observed.select(text_col, *([partition_by] if partition_by else []))
+
+    def write(folder: str) -> None:
+        writer = lines.write.mode("overwrite" if partition_by else "errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic")
+        if text_col is not None:
+            writer.text(folder)
+        else:
+            writer.option("ignoreNullFields", "false").json(folder)
+
     if partition_by:
-        writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic")
-    if text_col is not None:
-        writer.text(path)
+        write(path)
     else:
-        writer.option("ignoreNullFields", "false").json(path)
+        publish_version(df.sparkSession, path, write)
     return WriteReport(path, int(obs.get.get("rows", 0)))
 
 
 def write_partitioned(df: DataFrame, path: str, key: str = "country",
-                      replace_all: bool = False, append: bool = False) -> WriteReport:
+                      replace_all: bool = False, append: bool = False, check: bool = False) -> WriteReport:
     """Write ``df`` partitioned by ``key`` in a single write.
 
     Only the key values present are replaced (dynamic partition overwrite);
-    ``replace_all=True`` replaces the whole table and ``append=True`` adds
-    files next to the existing ones. Rows are rebalanced on the key so most
+    ``replace_all=True`` publishes a new version of the whole table, which
+    leaves the old one readable, and ``append=True`` adds files next to the
+    existing ones. With ``check`` a new version is read back and compared with
+    ``df`` before it replaces the old one. Rows are rebalanced on the key so most
     keys get one file while adaptive execution splits a hot key over several
     writer tasks instead of serialising it.
     """
@@ -82,12 +93,17 @@ def write_partitioned(df: DataFrame, path: str, key: str = "country",
     staged = df.withColumn(part, F.col(key)).hint("rebalance", part)
     observed, obs = _observed(staged, "partitioned")
     writer = observed.write.partitionBy(part)
-    if append:
-        writer = writer.mode("append")
+    spark = df.sparkSession
+    if replace_all:
+        def compare(folder: str) -> None:
+            check_same_rows(df, spark.read.schema(df.schema).parquet(folder))
+
+        publish_version(spark, path, writer.mode("errorifexists").parquet, compare if check else None)
+    elif append:
+        writer.mode("append").parquet(current_folder(spark, path))
     else:
-        writer = (writer.mode("overwrite")
-                  .option("partitionOverwriteMode", "static" if replace_all else "dynamic"))
-    writer.parquet(path)
+        (writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .parquet(current_folder(spark, path)))
     return WriteReport(path, int(obs.get.get("rows", 0)))
 
 

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakestrata.sinks.files import partition_column
+from lakestrata.sinks.versions import current_folder
 
 
 def read_jsonl(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read a JSON Lines snapshot. Without a schema Spark infers one from all
+    """Read a JSON Lines snapshot, of a versioned one the newest version. Without a schema Spark infers one from all
     lines (an extra job); with one the scan is a single pass."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.json(path)
+    return reader.json(current_folder(spark, path))
 
 
 def read_partitioned(spark: SparkSession, path: str, key: str = "country",
@@ -26,8 +27,9 @@ def read_partitioned(spark: SparkSession, path: str, key: str = "country",
     The partition directory column is only used for pruning; the key's exact
     value is the copy stored inside the files, so values such as ``''`` or
     ``'001'`` come back unchanged. With ``value`` only that key's directory
-    is listed and read.
+    is listed and read. Of a versioned table the newest version is read.
     """
+    path = current_folder(spark, path)
     part = partition_column(key)
     reader = spark.read.option("basePath", path)
     if merge_schema:

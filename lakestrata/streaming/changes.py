@@ -23,6 +23,7 @@ from pyspark.sql.types import (LongType, StringType, StructField, StructType, Ti
 
 from lakestrata.functions.text import strip_spaces
 from lakestrata.operators.changes import apply_changes, newest_event_per_id
+from lakestrata.plans.changes import fold_changes
 from lakestrata.sinks.files import write_partitioned
 from lakestrata.streaming.logs import read_log, write_batch
 
@@ -127,16 +128,23 @@ def refine_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 # --------------------------------------------------------------------------- clean table from changes
 
 
-def apply_changes_stream(events: DataFrame, paths: StreamPaths,
-                         available_now: bool = True) -> StreamingQuery:
+def apply_changes_stream(events: DataFrame, paths: StreamPaths, available_now: bool = True,
+                         base: DataFrame | None = None, table_path: str | None = None) -> StreamingQuery:
     """Log each batch's newest event per id. The clean table is the base
     table merged with the newest event per id over the whole log
     (:func:`current_table`), so replaying a batch changes nothing and a
-    late, older event never overrides a newer one."""
+    late, older event never overrides a newer one.
+
+    With ``base`` and ``table_path`` every batch also publishes the merged
+    table as a new version there; a batch that stops half-way leaves the
+    version before it."""
     newest_log = paths.log("events")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(newest_event_per_id(batch), newest_log, batch_id)
+        if table_path is not None:
+            log = read_log(batch.sparkSession, newest_log, batch.schema, up_to=batch_id).drop("batch_id")
+            fold_changes(base, log, table_path)
 
     return start_foreach_batch(events, paths, handle, "apply_changes", available_now)
 

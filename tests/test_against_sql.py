@@ -48,6 +48,7 @@ CASES = [
     (current.link_duplicate_listings, current.LINKED_GROUPS_SQL),
     (changes.changes_latest_per_id, changes.NEWEST_EVENTS_SQL),
     (changes.apply_change_feed, changes.MERGED_TABLE_SQL),
+    (changes.clean_table_compaction, changes.FOLDED_TABLE_SQL),
     (changes.change_activity_by_country_day, changes.ACTIVITY_BY_DAY_SQL),
 ]
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark import cloudpickle
 
 from lakestrata.sources.endpoint import PageScanError, read_paged
+from lakestrata.sources.files import read_jsonl
 
 # Executors receive the fetch functions below by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -80,10 +81,10 @@ def test_refresh_from_endpoint_and_empty_rerun(spark, workdir):
     layout = Layout.under(workdir)
     counts = refresh_from_endpoint(spark, Pages([3, 2, 0]), layout, first_wave=2)
     assert sum(r.brewery_count for r in counts.collect()) == 0
-    raw = spark.read.json(layout.bronze)
+    raw = read_jsonl(spark, layout.bronze)
     assert raw.count() == 5 and "country" in raw.columns
     assert ingest_endpoint(spark, Pages([0]), layout.bronze, first_wave=2).rows == 0
-    assert spark.read.json(layout.bronze).count() == 5
+    assert read_jsonl(spark, layout.bronze).count() == 5
 
 
 def test_refresh_from_endpoint_counts(spark, workdir):

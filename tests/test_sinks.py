@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from lakestrata.sinks.files import export_named, write_jsonl, write_partitioned, write_single
+from lakestrata.sinks.versions import current_folder
 from lakestrata.sources.files import read_partitioned
 
 SCHEMA = "i int, country string"
@@ -59,7 +60,7 @@ def test_empty_jsonl_write_keeps_previous_snapshot(spark, workdir):
     df = spark.createDataFrame([(1, "A", None)], SCHEMA + ", note string")
     assert write_jsonl(df, target).rows == 1
     assert write_jsonl(df.limit(0), target).rows == 0
-    lines = spark.read.text(target).collect()
+    lines = spark.read.text(current_folder(spark, target)).collect()
     assert [r.value for r in lines] == ['{"i":1,"country":"A","note":null}']
 
 
