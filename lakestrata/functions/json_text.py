@@ -13,13 +13,14 @@ from __future__ import annotations
 import json
 import re
 import sys
+from collections.abc import Callable, Iterator
+from json.decoder import scanstring
 from typing import Any, Iterable
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, LongType, StringType,
+from pyspark.sql.types import (ArrayType, DoubleType, LongType, StringType,
                                StructField, StructType)
 
 # Line kinds of a raw JSON Lines file.
@@ -46,10 +47,63 @@ def _reject_constant(name: str) -> Any:
     raise ValueError(f"{name} is not JSON")
 
 
+class LongInteger:
+    """An integer with more digits than Python converts."""
+
+    def __init__(self, text: str):
+        self.text = text
+
+
+# Python refuses to convert integers of more than 4,300 digits.
+_LONG_DIGITS = re.compile(r"\d{4301}")
+_GAP = re.compile(r"[ \t\n\r]*")
+
+
+def _integer(text: str) -> int | LongInteger:
+    return int(text) if len(text) <= 4300 else LongInteger(text)
+
+
 def loads_strict(text: str) -> Any:
     """Parse one JSON value; surrounding white space is allowed, anything
     else after the value, and NaN or Infinity, is an error."""
-    return json.loads(text.strip(), parse_constant=_reject_constant)
+    text = text.strip()
+    try:
+        return json.loads(text, parse_constant=_reject_constant)
+    except ValueError:
+        if not _LONG_DIGITS.search(text):
+            raise
+    return json.loads(text, parse_constant=_reject_constant, parse_int=_integer)
+
+
+def member_spans(text: str) -> Iterator[tuple[str | None, int, int]]:
+    """Key (None in arrays), start and end of every value directly inside a valid
+    JSON object or array without outer white space."""
+    # Numbers stay text: this only finds where values end.
+    scan = json.JSONDecoder(parse_int=str, parse_float=str).scan_once
+    in_object = text[0] == "{"
+    at = _GAP.match(text, 1).end()
+    while text[at] not in "}]":
+        key = None
+        if in_object:
+            key, at = scanstring(text, at + 1, True)
+            at = _GAP.match(text, _GAP.match(text, at).end() + 1).end()
+        end = scan(text, at)[1]
+        yield key, at, end
+        at = _GAP.match(text, end).end()
+        if text[at] == ",":
+            at = _GAP.match(text, at + 1).end()
+
+
+def change_member(text: str, key: str, change: Callable[[str], str]) -> str:
+    """A valid JSON object's text with one string value changed. All else stays as
+    written: numbers of any length, spacing and the order of keys."""
+    spans = [(start, end) for name, start, end in member_spans(text) if name == key]
+    for start, end in reversed(spans):
+        if text[start] == '"':
+            value = scanstring(text, start + 1, True)[0]
+            if change(value) != value:
+                text = text[:start] + json.dumps(change(value)) + text[end:]
+    return text
 
 
 def json_kind(value: Any) -> str:
@@ -58,7 +112,7 @@ def json_kind(value: Any) -> str:
         return "null"
     if isinstance(value, bool):
         return "boolean"
-    if isinstance(value, int):
+    if isinstance(value, (int, LongInteger)):
         return "integer"
     if isinstance(value, float):
         return "fraction"
@@ -98,11 +152,21 @@ def number_value(value: Any) -> float | None:
 
 def canonical_json(value: Any) -> str:
     """JSON text that parses back to ``value``; null-valued keys are kept.
-    Lone surrogates stay escaped."""
-    text = json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    Lone surrogates stay escaped. Raises for numbers that Python cannot hold."""
+    text = json.dumps(value, ensure_ascii=False, separators=(",", ":"), allow_nan=False)
     return text if storable(text) is text else json.dumps(value, separators=(",", ":"))
 
 
+def element_texts(body: str, elements: list) -> list[str]:
+    """The JSON text of every element of a decoded array. An array with numbers
+    beyond Python's range keeps its elements as written, on one line each."""
+    try:
+        return [canonical_json(e) for e in elements]
+    except (ValueError, TypeError):
+        text = body.strip()
+        return [re.sub(r"[\r\n]", " ", text[start:end]) for _, start, end in member_spans(text)]
+
+
 def classify_line(line: str | None) -> tuple[str, Any]:
     """Return (kind, decoded value) for one raw line."""
     if line is None or not line.strip():
@@ -161,12 +225,6 @@ def field_kinds(lines: pd.Series) -> pd.Series:
     return lines.map(one)
 
 
-@F.pandas_udf(StringType())
-def line_kind(lines: pd.Series) -> pd.Series:
-    """'blank', 'object', 'not_json' or 'not_object' for each raw line."""
-    return lines.map(lambda line: classify_line(line)[0])
-
-
 LINE_TEXT = StructType([StructField("kind", StringType()), StructField("text", StringType())])
 
 
@@ -181,6 +239,28 @@ def object_text(lines: pd.Series) -> pd.DataFrame:
     return pd.DataFrame.from_records(rows, columns=["kind", "text"])
 
 
+WHOLE_RECORD = StructType([StructField(name, StringType()) for name in (
+    "kind", "id", "name", "brewery_type", "country", "text", "record")])
+
+
+@F.pandas_udf(WHOLE_RECORD)
+def whole_record(lines: pd.Series) -> pd.DataFrame:
+    """Kind and main fields of a line, its text without outer white space, and
+    that text with the country's outer spaces removed."""
+    rows = []
+    for line in lines:
+        kind, obj = classify_line(line)
+        if kind != OBJECT:
+            rows.append((kind,) + (None,) * 6)
+            continue
+        text = line.strip()
+        fields = [string_value(obj.get(f)) for f in ("id", "name", "brewery_type", "country")]
+        padded = fields[3] is not None and fields[3] != fields[3].strip(" ")
+        rows.append((kind, *fields, text,
+                     change_member(text, "country", lambda value: value.strip(" ")) if padded else text))
+    return pd.DataFrame.from_records(rows, columns=WHOLE_RECORD.fieldNames())
+
+
 PAGE_BODY = StructType([
     StructField("kind", StringType()),
     StructField("n", LongType()),
@@ -196,7 +276,7 @@ PAGE_BODY = StructType([
 def _page_key(element: Any) -> str | None:
     # Equal JSON values give equal keys; only elements with a non-null id count.
     if isinstance(element, dict) and element.get("id") is not None:
-        return json.dumps(element, sort_keys=True, separators=(",", ":"))
+        return json.dumps(element, sort_keys=True, separators=(",", ":"), default=lambda n: n.text)
     return None
 
 
@@ -206,7 +286,7 @@ def decode_body(body: str | None) -> dict:
         return {"kind": MALFORMED}
     try:
         value = loads_strict(body)
-    except ValueError:
+    except (ValueError, RecursionError):  # nesting beyond the decoder's depth
         return {"kind": MALFORMED}
     if not isinstance(value, list):
         return {"kind": NOT_ARRAY}
@@ -214,7 +294,7 @@ def decode_body(body: str | None) -> dict:
     return {
         "kind": ARRAY if value else EMPTY,
         "n": len(value),
-        "records": [canonical_json(e) for e in value],
+        "records": element_texts(body, value),
         "ids": [string_value(f.get("id")) for f in fields],
         "types": [string_value(f.get("brewery_type")) for f in fields],
         "countries": [string_value(f.get("country")) for f in fields],
@@ -232,7 +312,3 @@ def page_body(bodies: pd.Series) -> pd.DataFrame:
     decoded = [decode_body(b) for b in bodies]
     return pd.DataFrame({name: pd.Series([d.get(name) for d in decoded], dtype=object)
                          for name in names})
-
-
-def is_corrupt_flag(kind: Column) -> Column:
-    return (kind != F.lit(OBJECT)).cast(BooleanType())

@@ -15,14 +15,12 @@ from pyspark.sql import functions as F
 
 from lakestrata.operators.clean import clean
 from lakestrata.operators.paging import ELEMENT_COLUMNS, page_elements, valid_pages
-from lakestrata.operators.summarize import count_by
 from lakestrata.plans.fetches import SCAN_CTES, VALID_ELEMENT_CTES, land_snapshots, load_scans
+from lakestrata.plans.stored import summarize_stored
 from lakestrata.session import scratch_path
-from lakestrata.sinks.files import WriteReport, write_jsonl, write_partitioned, write_single
+from lakestrata.sinks.files import WriteReport, write_jsonl, write_partitioned
 from lakestrata.sources.endpoint import Fetch, read_paged
-from lakestrata.sources.files import read_jsonl, read_partitioned
-
-SUMMARY_FILE = "breweries_by_type_and_country.parquet"
+from lakestrata.sources.files import read_jsonl
 
 
 @dataclass(frozen=True)
@@ -48,9 +46,10 @@ def newest_completed_run(scans: DataFrame) -> int | None:
     return int(best["best"]["fetch_id"])
 
 
-def refresh(spark: SparkSession, source_dir: str, layout: Layout) -> DataFrame:
+def refresh(spark: SparkSession, source_dir: str, layout: Layout, replace_all: bool = False) -> DataFrame:
     """Land the newest completed fetch, clean it, publish counts; returns
-    the published counts as read back from the summary file."""
+    the published counts as read back from the summary file. Countries that
+    the fetch lacks keep their rows from earlier runs unless ``replace_all``."""
     decoded, scans = load_scans(spark, source_dir)
     fetch_id = newest_completed_run(scans)
     chosen = scans.where(F.col("fetch_id") == F.lit(fetch_id)) if fetch_id is not None else scans.limit(0)
@@ -63,14 +62,11 @@ def refresh(spark: SparkSession, source_dir: str, layout: Layout) -> DataFrame:
     # Clean layer: country required, earliest (page, position) per id, trimmed.
     cleaned = clean(records, key="id", required="country",
                     order_by=[F.col("page").asc(), F.col("position").asc()])
-    write_partitioned(cleaned, layout.silver, key="country")
+    write_partitioned(cleaned, layout.silver, key="country", replace_all=replace_all)
+    records.unpersist()
 
     # Summary layer, read from the clean layer as written.
-    silver = read_partitioned(spark, layout.silver, key="country", schema=cleaned.schema)
-    counts = count_by(silver, ["country", "brewery_type"], "brewery_count")
-    report = write_single(counts, layout.gold, file_name=SUMMARY_FILE)
-    records.unpersist()
-    return spark.read.parquet(report.path)
+    return summarize_stored(spark, layout.silver, layout.gold)
 
 
 def refresh_all(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -90,19 +86,22 @@ def ingest_endpoint(spark: SparkSession, fetch: Fetch, bronze_path: str, **scan_
     return write_jsonl(records.select("record"), bronze_path, text_col="record")
 
 
+def refine_endpoint_snapshot(spark: SparkSession, layout: Layout, replace_all: bool = False) -> None:
+    """Clean layer alone, over the raw snapshot as stored. It is read with
+    schema inference, so every field the endpoint sends reaches the clean
+    table; any one row per id survives. With ``replace_all`` countries that
+    the snapshot lacks leave the clean table."""
+    cleaned = clean(read_jsonl(spark, layout.bronze), key="id", required="country")
+    write_partitioned(cleaned, layout.silver, key="country", replace_all=replace_all)
+
+
 def refresh_from_endpoint(spark: SparkSession, fetch: Fetch, layout: Layout,
-                          **scan_options) -> DataFrame:
-    """All three layers from a live endpoint. The clean layer reads the raw
-    snapshot back with schema inference, so every field the endpoint sends
-    reaches the clean table; any one row per id survives."""
+                          replace_all: bool = False, **scan_options) -> DataFrame:
+    """All three layers from a live endpoint, each reading what the one before
+    it stored."""
     ingest_endpoint(spark, fetch, layout.bronze, **scan_options)
-    raw = read_jsonl(spark, layout.bronze)
-    cleaned = clean(raw, key="id", required="country")
-    write_partitioned(cleaned, layout.silver, key="country")
-    silver = read_partitioned(spark, layout.silver, key="country", schema=cleaned.schema)
-    counts = count_by(silver, ["country", "brewery_type"], "brewery_count")
-    report = write_single(counts, layout.gold, file_name=SUMMARY_FILE)
-    return spark.read.parquet(report.path)
+    refine_endpoint_snapshot(spark, layout, replace_all)
+    return summarize_stored(spark, layout.silver, layout.gold)
 
 
 # --------------------------------------------------------------------------- result SQL (DuckDB)
