@@ -29,17 +29,17 @@ BOUNDARY_KEYS = ("first_key", "last_key")
 
 
 def decode_pages(api_pages: DataFrame, keep: tuple[str, ...] = ELEMENT_ARRAYS + BOUNDARY_KEYS) -> DataFrame:
-    """Identical response copies once, each body decoded once.
+    """Decoded pages, copies of a response once.
 
-    Only the decoded columns named in ``keep`` are carried on, so a job
-    that needs page counts alone never holds the records' text."""
-    pages = api_pages.distinct()
-    decoded = pages.withColumn("_b", J.page_body(F.col("body"))).drop("body")
+    Bodies are decoded where they are read, and only the decoded columns named in
+    ``keep`` are carried on. A job that needs page counts alone thus moves no
+    text over the network. A run and a page number tell copies apart."""
+    decoded = api_pages.withColumn("_b", J.page_body(F.col("body"))).drop("body")
     return decoded.select(
         "fetch_id", "page", "per_page", "status", "fetched_at", "elapsed_ms",
         F.col("_b.kind").alias("kind"), F.col("_b.n").alias("n"),
         *[F.col(f"_b.{c}").alias(c) for c in keep],
-        is_good().alias("good"))
+        is_good().alias("good")).dropDuplicates(["fetch_id", "page"])
 
 
 def is_good() -> Column:

@@ -56,17 +56,11 @@ def ingest_raw_snapshot(spark: SparkSession, source_dir: str, bronze_path: str |
     decoded, scans = load_scans(spark, source_dir)
     elements = page_elements(valid_pages(decoded, scans, completed_only=True)).select(*ELEMENT_COLUMNS)
     elements = elements.persist()
-    land_snapshots(elements, bronze_path or scratch_path(spark, "ingest_raw_snapshot"))
-    for row in run_record_counts(elements).collect():
-        log.info("run %s landed %s records", row["fetch_id"], row["records"])
+    report = land_snapshots(elements, bronze_path or scratch_path(spark, "ingest_raw_snapshot"))
+    log.info("%s records landed", report.rows)
     return elements
 
 
-def run_record_counts(elements: DataFrame) -> DataFrame:
-    """Records landed per run (one row per run: a small aggregate)."""
-    return elements.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("records"))
-
-
 def scan_stop_at_error(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lenient reading: every run contributes the records of its valid
     pages, whatever ended its scan."""
