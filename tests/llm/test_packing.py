@@ -11,8 +11,7 @@ from lakestrata.llm.tokens import WordTokenizer, tokenizer_file
 
 def test_word_ids_equal_whole_text_ids():
     whole, own = Tokenizer.from_file(tokenizer_file()), WordTokenizer(tokenizer_file())
-    whole.encode_special_tokens = True
-    for text in ["", " ", "Don't  stop\n\nnow, é ́x İstanbul ΣΑΣ\tok\r\n", "x" * 5000 + " <|endoftext|> 12345 日本語  a",
+    for text in ["", " ", "a <|endoftext|>b.", "ΣΑΣ, İi. ÉA! don't; A.B ..., x?! naïve: œuf ǅ", "Don't  stop\n\nnow, é ́x İstanbul ΣΑΣ\tok\r\n", "x" * 5000 + " <|endoftext|> 12345 日本語  a",
                  "ñ été " * 50]:
         assert own.encode(text) == np.array(whole.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
