@@ -184,10 +184,12 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _spans(texts: DataFrame) -> DataFrame:
-    found = materialize(texts.select("doc", "id", "text").mapInArrow(
-        _find_anchors, "anchor long, whole long, doc long, id long, start long, stop long"), "anchors")
-    twice = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    repeated = materialize(found.join(twice, "anchor"), "repeated-anchors")
+    # Most anchors occur once. All are dealt out by anchor a single time, and counting reads the
+    # same shuffle as the join that drops those: it only does so if both need every column.
+    found = texts.select("doc", "id", "text").mapInArrow(
+        _find_anchors, "anchor long, whole long, doc long, id long, start long, stop long").repartition("anchor")
+    counts = found.groupBy("anchor").agg(F.count("*").alias("n"), F.max(F.hash("whole", "doc", "id", "start", "stop")).alias("any"))
+    repeated = materialize(found.join(counts.where("n > 1 OR any IS NULL").select("anchor"), "anchor"), "repeated-anchors")
     firsts = materialize(repeated.groupBy("anchor", "whole").agg(F.min(F.struct("id", "doc", "start", "stop")).alias("first")), "surroundings")
     copies = (repeated.join(firsts, ["anchor", "whole"]).where("doc != first.doc OR start != first.start")
               .select("doc", "start", "stop"))
