@@ -7,6 +7,10 @@ short, take the label of the nearest decided neighbour. Inside an ``article`` or
 ``main`` element neighbours are sought there only, and its edge counts as text;
 elsewhere the edge of the page counts as furniture. Such an element is text again
 inside a container that is furniture by its name alone, unless named so itself.
+A form is furniture unless most of the page's text stands in it.
+
+Pages in languages without a list of stop words are judged by length alone, and in
+pages without any long block the paragraphs decide.
 
 Defined results: null or empty pages give an empty text. Tags left open end
 where an element around them ends. Repeated pages are extracted each.
@@ -16,7 +20,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +39,7 @@ au aux avec ce cette dans de des du elle en est et il ils la le les leur mais ne
 sa se ses son sont sur un une vous
 al como con del el ella en era es esta este fue ha las lo los más no o para pero por se sin su sus también una y ya
 """.split())
-FURNITURE_TAGS = frozenset("nav header footer aside form dialog menu button fieldset".split())
+FURNITURE_TAGS = frozenset("nav header footer aside dialog menu button fieldset".split())
 _NAME = """(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|consent|cookies?|disqus[a-z]*|footer|gdpr|header|menu|modal|nav|navbar|
 navigation|newsletter|notice|popup|promo[a-z]*|related|reply|replies|share|sharing|sidebar|social|sponsor[a-z]*|subscribe|toolbar|
 widget|complementary|contentinfo|search)"""
@@ -48,23 +54,34 @@ BLOCK_TAGS = frozenset("""address article aside blockquote body caption center d
 figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section summary
 table tbody td tfoot th thead tr ul button""".split())
 CLOSED_BY_NEXT = frozenset("p li dt dd td th tr option hr h1 h2 h3 h4 h5 h6".split())
-_ATTRIBUTES = r"""((?:[^<>"']++|"[^"<>]*+"|'[^'<>]*+'|"[^"]{0,2000}+"|'[^']{0,2000}+')*+)"""
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_ATTRIBUTES = r"""((?:[^<>"']++|"[^"]*+"|'[^']*+')*+)"""
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|head|title|template|noscript|textarea|select|svg|math|iframe|object|audio|video|canvas)"
-    r"\b[^<>]*+>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/<>]*+)" + _ATTRIBUTES + r">|<[a-z!?/][^<>]*+>", re.I | re.S)
+    r"<!--.*?(?:-->|\Z)|<(?!(?:svg|math)(?=[\s/>])[^<>]*+(?<=/)>)"
+    r"(script|style|title|template|noscript|textarea|select|svg|math|iframe|object|audio|video|canvas)"
+    r"(?=[\s/>])[^<>]*+>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/<>]*+)" + _ATTRIBUTES + r">|<[a-z!?/][^<>]*+>", re.I | re.S)
+
+
+class Block(NamedTuple):
+    text: str
+    linked: int  # letters in links
+    tag: str
+    article: int  # its number, or 0
+    furniture: bool
+    form: int  # the number of the outermost form around it, or 0
 
 
-def _blocks(page: str) -> list[tuple[str, int, int, bool]]:
-    """(text, letters in links, article number or 0, in furniture), in order."""
-    out, parts, linked, in_link, articles = [], [], 0, False, 0
-    stack: list[tuple[str, int, bool]] = [("", 0, False)]
+def _blocks(page: str) -> list[Block]:
+    """The page's blocks in order."""
+    out, parts, linked, in_link, articles, forms = [], [], 0, False, 0, 0
+    stack: list[tuple[str, int, bool, int]] = [("", 0, False, 0)]
     by_tag = 0  # depth of the outermost element that is furniture by its tag
 
     def end_block() -> None:
         nonlocal parts, linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            out.append((text, linked, *stack[-1][1:]))
+            out.append(Block(text, linked, *stack[-1]))
         parts, linked = [], 0
 
     def add(text: str) -> None:
@@ -92,7 +109,10 @@ def _blocks(page: str) -> list[tuple[str, int, int, bool]]:
             else:
                 if name in CLOSED_BY_NEXT and stack[-1][0] == name:
                     stack.pop()
-                _, article, furniture = stack[-1]
+                _, article, furniture, form = stack[-1]
+                if name == "form" and not form:
+                    forms += 1
+                    form = forms
                 if name in ("article", "main") and not (furniture and (by_tag or FURNITURE_NAMES.search(tag[4]))):
                     furniture = False
                     articles += not article
@@ -103,7 +123,7 @@ def _blocks(page: str) -> list[tuple[str, int, int, bool]]:
                     by_tag = by_tag or len(stack) * (name in FURNITURE_TAGS)
                     furniture = furniture or name in FURNITURE_TAGS or bool(FURNITURE_NAMES.search(tag[4]))
                 if name != "hr":
-                    stack.append((name, article, furniture))
+                    stack.append((name, article, furniture, form))
     add(page[at:])
     end_block()
     return out
@@ -112,21 +132,32 @@ def _blocks(page: str) -> list[tuple[str, int, int, bool]]:
 def main_text(page: str | None, long_block: int = 70, stop_share: float = 0.2, link_share: float = 0.4) -> str:
     """The page's main text, blocks joined by an empty line."""
     blocks = _blocks(page or "")
+    in_form: Counter[int] = Counter()
+    for b in blocks:
+        in_form[b.form] += len(b.text) * (not b.furniture)
+    around = {form for form, letters in in_form.items() if not form or letters > 0.8 * in_form.total()}
+
+    stops = [sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words) for words in (b.text.lower().split() for b in blocks)]
+    letters = sum(len(b.text) for b in blocks)
+    foreign = sum(share * len(b.text) for share, b in zip(stops, blocks)) < 0.05 * letters
     labels: list[bool | None] = []
-    for text, linked, _, furniture in blocks:
-        words = text.lower().split()
-        stops = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
-        if furniture or linked > link_share * len(text):
+    for b, share in zip(blocks, stops):
+        links = b.linked > link_share * len(b.text) and not b.article and b.tag not in HEADINGS
+        if b.furniture or b.form not in around or links:
             labels.append(False)
+        elif foreign:  # bytes, since scripts with longer codes say more in a letter
+            labels.append(True if len(b.text.encode()) >= long_block else None)
         else:
-            labels.append(True if len(text) >= long_block and stops >= stop_share else None)
+            labels.append(True if len(b.text) >= long_block and share >= stop_share else None)
+    if True not in labels:
+        labels = [True if label is None and b.tag == "p" else label for b, label in zip(blocks, labels)]
 
     def nearest(step: int) -> tuple[list[int], list[bool]]:
         """Distance to and label of the decided neighbour on one side."""
         away, found, distance, label, inside = [], [], 0, False, None
         for i in range(len(blocks))[::step]:
-            if blocks[i][2] != inside:
-                inside, distance, label = blocks[i][2], 0, blocks[i][2] > 0
+            if blocks[i].article != inside:
+                inside, distance, label = blocks[i].article, 0, blocks[i].article > 0
             distance += 1
             if labels[i] is not None and not (inside and not labels[i]):
                 distance, label = 0, labels[i]
@@ -137,7 +168,7 @@ def main_text(page: str | None, long_block: int = 70, stop_share: float = 0.2, l
     (before, left), (after, right) = nearest(1), nearest(-1)
     kept = [label if label is not None else left[i] or right[i] if before[i] == after[i]
             else left[i] if before[i] < after[i] else right[i] for i, label in enumerate(labels)]
-    return "\n\n".join(b[0] for b, keep in zip(blocks, kept) if keep)
+    return "\n\n".join(b.text for b, keep in zip(blocks, kept) if keep)
 
 
 def extract(pages: DataFrame) -> DataFrame:

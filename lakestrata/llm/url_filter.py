@@ -2,7 +2,7 @@
 
 A rule names a host and a path prefix. It holds for the host and its subdomains
 where the URL's path starts with the rule's path; the longest fitting rule wins.
-Every rule compiles to a regular expression and is filed under the one of its
+Every rule compiles to a regular expression for its host and is filed under the one of its
 host labels and path words that the fewest URLs contain. A URL fetches the rules
 filed under its own tokens and runs those few expressions only, so a list of a
 million rules costs a URL no more than its handful of candidates.
@@ -37,11 +37,11 @@ def _rule_table(spark: SparkSession, rules: list[tuple[str, str]]) -> DataFrame:
     rows = []
     for verdict, rule in dict.fromkeys(rules):
         host, _, path = rule.partition("/")
-        pattern = rf"(?s)^(?:.*\.)?{re.escape(host)}\n{re.escape('/' + path)}"
+        pattern = rf"(?s)^(?:.*\.)?{re.escape(host)}\z"
         # a last path word may go on in the URL, so only closed words can be looked up
         closed = path.rpartition("/")[0]
-        rows.append((rule, verdict, pattern, sorted(set(re.findall(TOKEN, f"{host}/{closed}")))))
-    return spark.createDataFrame(rows, "rule string, verdict string, pattern string, tokens array<string>")
+        rows.append((rule, verdict, pattern, "/" + path, sorted(set(re.findall(TOKEN, f"{host}/{closed}")))))
+    return spark.createDataFrame(rows, "rule string, verdict string, pattern string, start string, tokens array<string>")
 
 
 def judge_urls(urls: DataFrame, rules: list[tuple[str, str]], url: str = "url", default: str = "allow") -> DataFrame:
@@ -56,14 +56,14 @@ def judge_urls(urls: DataFrame, rules: list[tuple[str, str]], url: str = "url",
             .groupBy("token").agg(F.count("*").alias("n")))
     index = materialize(
         table.withColumn("token", F.explode("tokens")).join(seen, "token", "left")
-        .groupBy("rule", "verdict", "pattern")
+        .groupBy("rule", "verdict", "pattern", "start")
         .agg(F.min(F.struct(F.coalesce("n", F.lit(0)), "token")).getField("token").alias("token"))
         .groupBy("token").agg(F.sort_array(F.collect_list(F.struct(
-            (-F.length("rule")).alias("order"), "rule", "verdict", "pattern"))).alias("rules")), "url-rules")
+            (-F.length("rule")).alias("order"), "rule", "verdict", "pattern", "start"))).alias("rules")), "url-rules")
     # Distinct (host, path) pairs would be as many as the URLs, so each URL asks for itself.
     numbered = parts.withColumn("__id", F.monotonically_increasing_id())
     hits = (numbered.select("__id", "host", "path", F.explode(tokens).alias("token")).join(index, "token")
-            .select("__id", F.expr("explode(filter(rules, r -> concat(host, '\\n', path) RLIKE r.pattern))").alias("r"))
+            .select("__id", F.expr("explode(filter(rules, r -> startswith(path, r.start) AND host RLIKE r.pattern))").alias("r"))
             .groupBy("__id").agg(F.min("r").alias("__best")))
     return (numbered.join(hits, "__id", "left")
             .withColumns({"rule": F.col("__best.rule"), "verdict": F.coalesce("__best.verdict", F.lit(default))})

@@ -27,6 +27,29 @@ def test_only_whole_names_mark_furniture_and_articles_inside_are_text():
     assert main_text(f'<aside><div class="widget">{article}</div></aside>{article}') == LONG
 
 
+def test_linked_titles_and_items_of_an_article_stay():
+    page = f"<article><h1><a href=x>Title</a></h1><p>{LONG}</p><ul><li><a href=y>Item</a></li></ul></article>"
+    assert main_text(page) == f"Title\n\n{LONG}\n\nItem"
+    assert main_text(f"<ul><li><a>Menu</a></ul><h1><a href=x>Title</a></h1><p>{LONG}</p>") == f"Title\n\n{LONG}"
+
+
+def test_unusual_markup_loses_no_text():
+    article = f"<article><p>{LONG}</p></article>"
+    assert main_text(f"<html><head><title>No</title><meta a=b><body>{article}") == LONG
+    assert main_text(f"<form action=x><nav>Menu</nav>{article}<input></form>") == LONG
+    assert main_text(f"{article}<form><label>Name</label></form>") == LONG
+    for tag in ("<video-player>", "<svg/>", '<svg class="x" />', "<header-x>", f'<a title="{"<b>x</b> " * 400}"></a>'):
+        assert main_text(f"<p>{LONG}</p>{tag}<p>{LONG}</p>") == f"{LONG}\n\n{LONG}", tag
+    assert main_text(f'<p>{LONG}</p><div data-x="{"<i>" * 900}" class="sidebar"><p>{LONG}</p></div>') == LONG
+
+
+def test_other_languages_and_short_paragraphs():
+    japanese = "この家は道の終わりにあり、昔この町の人々によって建てられました。今も多くの人が訪れます。"
+    assert main_text(f"<ul><li><a href=x>ホーム</a></li></ul><h1>家</h1><p>{japanese}</p><p>{japanese}</p><footer>©</footer>") == (
+        f"家\n\n{japanese}\n\n{japanese}")
+    assert main_text("<nav>Menu</nav><h1>Log</h1><p>Rain today.</p><p>Then sun.</p><footer>x</footer>") == "Log\n\nRain today.\n\nThen sun."
+
+
 def test_every_row_has_a_result(spark):
     pages = spark.createDataFrame([(1, "u", None, 1), (1, None, "", 1), (None, "v", PAGE, 1), (3, "w", "<<<a <p" * 9000, 1)],
                                   "page_id int, url string, html string, text int")

@@ -10,6 +10,7 @@ def test_longest_fitting_rule_wins(spark):
         "http://b.net/esx/": ("b.net", "/esx/", None, "allow"),
         "http://b.com": ("b.com", "", None, "allow"),
         "b.net/es/": ("", "", None, "allow"), "": ("", "", None, "allow"), None: ("", "", None, "allow"),
+        "http://b.org/com/x.com\n/y": ("b.org", "/com/x.com\n/y", None, "allow"),
         "x://y://c.net/fr/\n": ("y:", "//c.net/fr/\n", None, "allow")}
     urls = spark.createDataFrame([(u, "old") for u in [*cases, None]], "url string, rule string")
     found = judge_urls(urls, LANGUAGE_RULES).collect()
