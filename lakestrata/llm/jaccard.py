@@ -90,12 +90,14 @@ def _links(texts: DataFrame, described: DataFrame, firsts: DataFrame, percent: i
                     [part["id"], *[pa.array(c, pa.int64()) for c in (asks, sizes, inners)], pa.array(tokens, pa.list_(pa.int64()))],
                     names=["id", "ask", "size", "inner", "tokens"])
 
-    front = materialize(
-             texts.mapInArrow(fronts, "id long, ask long, size long, inner long, tokens array<long>")
+    # Counting a shingle's documents reads the same shuffle as the join after it, as both need every column.
+    front = (texts.mapInArrow(fronts, "id long, ask long, size long, inner long, tokens array<long>")
              .join(firsts, "id", "left_semi").dropDuplicates(["id"])
              .select("id", "ask", "size", "inner", F.posexplode("tokens").alias("place", "token"))
-             .select("token", "id", "ask", "size", (F.col("place") < F.col("inner")).alias("inner")), "fronts")
-    several = front.groupBy("token").agg(F.count("*").alias("n"), F.bool_or("inner").alias("open")).where("n > 1 AND open")
+             .select("token", "id", "ask", "size", (F.col("place") < F.col("inner")).alias("inner")).repartition("token"))
+    several = front.groupBy("token").agg(
+        F.count("*").alias("n"), F.bool_or("inner").alias("open"),
+        F.max(F.hash("id", "ask", "size", "inner")).alias("any")).where("n > 1 AND open OR any IS NULL")
     lists = materialize(front.join(several.select("token"), "token"), "shingle-lists")
     heads = lists.groupBy("token").agg(F.min_by(F.struct("id", "ask", "size"), F.struct(-F.col("size"), "id")).alias("head"))
 
