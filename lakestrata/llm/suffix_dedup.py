@@ -24,6 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from lakestrata.llm import words as W
 from lakestrata.llm.tables import materialize
@@ -179,8 +180,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             removed.append(len(data) - len(kept[-1]))
             runs.append(count)
         yield pa.RecordBatch.from_arrays(
-            [batch["doc"], pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64()),
-             pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string())], names=["doc", "kept", "n_removed", "n_spans", "kept_sha256"])
+            [batch["row"], pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64()),
+             pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string())], names=["row", "kept", "n_removed", "n_spans", "kept_sha256"])
 
 
 def _spans(texts: DataFrame) -> DataFrame:
@@ -224,9 +225,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row")
     texts = materialize(docs.select(row, "text", F.col("doc_id").cast("long").alias("id"))
                         .withColumn("doc", F.monotonically_increasing_id()), "texts")
-    cut = (texts.select("doc", "text").join(_spans(texts), "doc", "left")
-           .mapInArrow(_cut, "doc long, kept binary, n_removed long, n_spans long, kept_sha256 string"))
-    return texts.select("doc", "row").join(cut, "doc").drop("doc")
+    result = StructType([texts.schema["row"], StructField("kept", BinaryType()), StructField("n_removed", LongType()),
+                         StructField("n_spans", LongType()), StructField("kept_sha256", StringType())])
+    spans = materialize(_spans(texts), "repeated-passages")
+    return texts.select("doc", "row", "text").join(spans, "doc", "left").mapInArrow(_cut, result)
 
 
 def keep_first_passages(docs: DataFrame) -> DataFrame:
