@@ -1,4 +1,4 @@
-"""Grouped counts and distinct values."""
+"""Grouped counts."""
 
 from __future__ import annotations
 
@@ -12,8 +12,3 @@ def count_by(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFra
     """Rows per key combination; null keys are their own groups and empty
     combinations get no row. Partial counts are combined before the shuffle."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
-def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """The distinct combinations of ``cols``, as a DataFrame."""
-    return df.select(*cols).distinct()

@@ -4,8 +4,7 @@ Each micro-batch writes its contribution under ``<log>/batch_id=<n>`` with
 dynamic partition overwrite. Structured Streaming replays a batch with the
 same id and the same data after a restart, so a replayed batch replaces its
 own partition and nothing is lost or counted twice. The current state of a
-job is a grouped read over its log (merge on read); :func:`compact` folds a
-log into a plain table when it grows long.
+job is a grouped read over its log (merge on read).
 """
 
 from __future__ import annotations
@@ -37,9 +36,3 @@ def read_log(spark: SparkSession, log_path: str, schema: StructType,
         return spark.createDataFrame([], full)
     df = spark.read.schema(full).option("basePath", log_path).parquet(log_path)
     return df if up_to is None else df.where(F.col("batch_id") <= F.lit(up_to))
-
-
-def compact(df: DataFrame, path: str) -> DataFrame:
-    """Materialise a resolved log as a table at a fresh ``path``."""
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
