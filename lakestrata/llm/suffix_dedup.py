@@ -233,7 +233,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
 def keep_first_passages(docs: DataFrame) -> DataFrame:
     """The documents without repeated passages; those left empty go. A
-    character cut in two is dropped."""
+    character cut in two leaves the replacement character U+FFFD."""
     return (remove_repeats(docs).where("octet_length(kept) > 0 OR n_removed = 0")
             .select(F.expr("try_validate_utf8(make_valid_utf8(cast(kept AS string)))").alias("text"), "row.*")
             .select(*[f"`{c}`" for c in docs.columns]))
