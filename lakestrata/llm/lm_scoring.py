@@ -33,7 +33,10 @@ from lakestrata.sources.tables import read_table
 
 ORDER = 6
 MOST_HELD = 2_000_000  # entries that a task holds to spare them the join
-MOST_COUNTED = 1_000_000  # entries that a task gathers before it passes them on
+MOST_COUNTED = 12_000_000  # entries that a task gathers before it passes their counts on
+MOST_ADDED = 4_000_000  # counts that a task adds up at once
+LEAST_RANGES = 255  # ranges of keys that counts are dealt by; more where there are more shuffle partitions
+SCRAMBLE = 0x9E3779B97F4A7C15  # an odd factor, so that scrambled keys can be told back
 SLICE = 1 << 20  # bytes of text that are worked on at once
 END, GAP = 255, 254  # the end of a text and what stands before one; no UTF-8 text holds these bytes
 WORD = np.int64(-1 << 63)  # marks the hash of a word, so that it is no run
@@ -47,10 +50,13 @@ def byte_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     space = W.SPACE[text]
     text[space] = 32
     text = text[~(space & np.r_[True, space[:-1] | (text[:-1] == GAP)])]
-    size = len(text) - ORDER
-    runs = np.zeros(size, np.int64)
-    for place in range(ORDER + 1):
-        runs = runs << 8 | text[place:place + size]
+    runs, width = text, 1
+    while width <= ORDER:  # two runs make a longer one, and may overlap in it
+        step = min(width, ORDER + 1 - width)
+        kind = np.dtype(f"u{min(1 << (width + step - 1).bit_length(), 8)}")
+        runs = (runs[:-step].astype(kind) << kind.type(8 * step)) | (runs[step:] & runs.dtype.type((1 << 8 * step) - 1))
+        width += step
+    runs = runs.view(np.int64)
     real = text[ORDER:] != GAP
     ends = np.flatnonzero(text[ORDER:][real] == END)
     return runs[real], np.repeat(np.arange(count), np.diff(np.r_[-1, ends]))
@@ -66,31 +72,73 @@ def _entries(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return words, np.r_[np.repeat(np.arange(count), np.diff(rows)), np.arange(count)], *byte_runs(data, offsets)
 
 
-def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    gathered: dict[bool, list] = {True: [], False: []}
+def _count_entries(texts: DataFrame) -> DataFrame:
+    """``n`` and ``n_train``, how often each word and run occurs in all texts
+    and in those trained on.
 
-    def merged(train: bool) -> pa.RecordBatch:
-        keys, counts = (np.concatenate(c) for c in zip(*gathered[train]))
+    Tasks count what they read and deal the counts out by ranges of scrambled keys,
+    each range a single row, so that few rows are shuffled. What a task cannot hold
+    at once it passes on in parts, which the last grouping adds up."""
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bits = max(partitions, LEAST_RANGES).bit_length()
+    odd, back = np.uint64(SCRAMBLE), np.uint64(pow(SCRAMBLE, -1, 1 << 64))
+
+    def counted(entries: list[np.ndarray], train: bool) -> pa.RecordBatch:
+        keys = np.concatenate(entries)
+        entries.clear()
+        keys.sort()
+        first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        n = np.diff(np.r_[first, len(keys)]).astype(np.int32)
+        keys = keys[first]
+        used, at = np.unique(keys >> np.uint64(64 - bits), return_index=True)
+        cuts = np.r_[at, len(keys)]
+        columns = [pa.Array.from_buffers(pa.binary(), len(used), [None, pa.py_buffer((cuts * c.itemsize).astype(np.int32)), pa.py_buffer(c)])
+                   for c in (keys, n)]
+        return pa.RecordBatch.from_arrays([pa.array(used.view(np.int64)), pa.array(np.full(len(used), train)), *columns],
+                                          names=["range", "train", "keys", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered: dict[bool, list] = {True: [], False: []}
+        for batch in batches:
+            for part in W.slices(batch, "text", SLICE):
+                words, word_row, runs, run_row = _entries(part)
+                trained = ~part["held_out"].to_numpy(zero_copy_only=False)
+                for train, entries in gathered.items():
+                    chosen = trained == train
+                    if chosen.any():
+                        entries.append(np.r_[words[chosen[word_row]], runs[chosen[run_row]]].view(np.uint64) * odd)
+                    if sum(map(len, entries)) > MOST_COUNTED:
+                        yield counted(entries, train)
+        for train, entries in gathered.items():
+            if entries:
+                yield counted(entries, train)
+
+    def added(rows: list[tuple]) -> pa.RecordBatch:
+        keys = np.frombuffer(b"".join(keys for keys, _, _ in rows), np.uint64)
+        n = np.frombuffer(b"".join(n for _, n, _ in rows), np.int32).astype(np.int64)
+        n_train = n * np.repeat([train for _, _, train in rows], [len(keys) // 8 for keys, _, _ in rows])
         order = np.argsort(keys)
         keys = keys[order]
         first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-        n = np.add.reduceat(counts[order], first)
-        gathered[train] = []
-        return pa.RecordBatch.from_arrays([pa.array(keys[first]), pa.array(n), pa.array(n * train)], names=["key", "n", "n_train"])
-
-    for batch in batches:
-        for part in W.slices(batch, "text", SLICE):
-            words, word_row, runs, run_row = _entries(part)
-            trained = ~part["held_out"].to_numpy(zero_copy_only=False)
-            for train in (True, False):
-                chosen = trained == train
-                if chosen.any():
-                    gathered[train].append(np.unique(np.r_[words[chosen[word_row]], runs[chosen[run_row]]], return_counts=True))
-                if sum(len(keys) for keys, _ in gathered[train]) > MOST_COUNTED:
-                    yield merged(train)
-    for train in (True, False):
-        if gathered[train]:
-            yield merged(train)
+        return pa.RecordBatch.from_arrays(
+            [pa.array((keys[first] * back).view(np.int64)), *[pa.array(np.add.reduceat(c[order], first)) for c in (n, n_train)]],
+            names=["key", "n", "n_train"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
+        for batch in batches:
+            for row in zip(*(batch[c] for c in ("keys", "n", "train"))):
+                rows.append(tuple(value.as_py() for value in row))
+                size += len(rows[-1][0]) // 8
+                if size > MOST_ADDED:
+                    yield added(rows)
+                    rows, size = [], 0
+        if rows:
+            yield added(rows)
+
+    dealt = texts.select("text", "held_out").mapInArrow(count, "range long, train boolean, keys binary, n binary").repartition("range")
+    return (dealt.mapInArrow(add_up, "key long, n long, n_train long")
+            .groupBy("key").agg(F.sum("n").alias("n"), F.sum("n_train").alias("n_train")))
 
 
 def byte_costs(runs: DataFrame) -> DataFrame:
@@ -143,11 +191,50 @@ def _least_held(entries: DataFrame) -> float:
     return least
 
 
+class HeldEntries:
+    """Entries found by hash. Of those that share a slot the last is held there,
+    the others in a further, smaller table; so the most frequent should come last."""
+
+    def __init__(self, keys: np.ndarray, *values: np.ndarray):
+        self.tables = []
+        while len(keys) or not self.tables:
+            bits = max(len(keys), 8).bit_length()
+            slots = self._slots(keys, len(self.tables), bits)
+            held = np.full(1 << bits, np.iinfo(np.int64).max)  # neither a word nor a run
+            held[slots] = keys
+            lie = held[slots] == keys
+            columns = [np.zeros(1 << bits, v.dtype) for v in values]
+            for column, v in zip(columns, values):
+                column[slots[lie]] = v[lie]
+            self.tables.append((bits, held, columns))
+            keys, values = keys[~lie], [v[~lie] for v in values]
+
+    @staticmethod
+    def _slots(keys: np.ndarray, table: int, bits: int) -> np.ndarray:
+        odd = np.uint64((0x9E3779B97F4A7C15 + 0x632BE59BD9B4E01A * table) % (1 << 64) | 1)
+        return ((keys.view(np.uint64) * odd) >> np.uint64(64 - bits)).view(np.int64)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Places of the keys not held, and every key's values (0 for those)."""
+        missing, found = None, []
+        for number, (bits, held, columns) in enumerate(self.tables):
+            sought = keys if missing is None else keys[missing]
+            slots = self._slots(sought, number, bits)
+            lie = held[slots] == sought
+            if missing is None:
+                found = [np.where(lie, c[slots], c.dtype.type(0)) for c in columns]
+                missing = np.flatnonzero(~lie)
+            else:
+                for values, column in zip(found, columns):
+                    values[missing[lie]] = column[slots[lie]]
+                missing = missing[~lie]
+        return missing, found
+
+
 def score(docs: DataFrame, held_out) -> DataFrame:
     """Train on the documents where ``held_out`` is false, score all."""
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    counts = materialize(texts.select("text", "held_out").mapInArrow(_count_entries, "key long, n long, n_train long")
-                         .groupBy("key").agg(F.sum("n").alias("n"), F.sum("n_train").alias("n_train")), "entry-counts")
+    counts = materialize(_count_entries(texts), "entry-counts")
     words = counts.where("key < 0")
     total, kinds = words.agg(F.coalesce(F.sum("n_train"), F.lit(0)), F.count_if(F.col("n_train") > 0)).first()
     base = F.log10((F.col("n_train") + 0.5) / (total + 0.5 * (kinds + 1)))
@@ -155,23 +242,20 @@ def score(docs: DataFrame, held_out) -> DataFrame:
     costs = materialize(words.select("key", "n", (F.col("n_train") > 0).alias("known"), base.alias("cost")).unionByName(
         runs.select("key", "n", F.lit(False).alias("known")).join(byte_costs(runs), "key")), "entry-costs")
     least = _least_held(costs)
-    held = costs.where(F.col("n") >= least).drop("n").toArrow()
+    held = costs.where(F.col("n") >= least).toArrow().sort_by("n")
     keys, known, cost = (held[c].to_numpy() for c in ("key", "known", "cost"))
-    order = np.argsort(keys)
-    keys, known, cost = np.r_[keys[order], np.iinfo(np.int64).max], np.r_[known[order], False], np.r_[cost[order], 0.0]
 
     def score_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries_held = HeldEntries(keys, known, cost)
         for batch in batches:
             for part in W.slices(batch, "text", SLICE):
                 count, sums, rest, rest_row = part.num_rows, [], [], []
                 words, word_row, runs, run_row = _entries(part)
-                for entries, row, values in ((words, word_row, (known, cost)), (runs, run_row, (cost,))):
-                    distinct, back = np.unique(entries, return_inverse=True)  # faster than to seek each
-                    at = np.searchsorted(keys, distinct)[back]
-                    found = keys[at] == entries
-                    sums += [np.bincount(row, np.where(found, v[at], 0), minlength=count) for v in values]
-                    rest.append(entries[~found])
-                    rest_row.append(row[~found])
+                for entries, row, columns in ((words, word_row, 2), (runs, run_row, 1)):
+                    missing, values = entries_held.find(entries)
+                    sums += [np.bincount(row, v, minlength=count) for v in values[-columns:]]
+                    rest.append(entries[missing])
+                    rest_row.append(row[missing])
                 rest, rest_row = np.concatenate(rest), np.concatenate(rest_row)
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.r_[0, np.cumsum(np.bincount(rest_row, minlength=count))].astype(np.int32)),
