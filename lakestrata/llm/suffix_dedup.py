@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
@@ -32,6 +33,7 @@ from lakestrata.sources.tables import read_table
 
 LENGTH, ANCHOR = 100, 40
 REACH = LENGTH - ANCHOR  # how far a passage goes beyond its anchor on either side
+SLICE = 1 << 18  # bytes of text that are worked on at once, so that a processor's cache holds them
 SHARD_ANCHORS = 100_000
 MOST_VARIANTS = 2_000  # different surroundings of one anchor that a shard takes
 
@@ -55,18 +57,20 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
         power = np.uint64(pow(int(base), step, 1 << 64))
         run = run[:-step] * power + run[step:] if step == width else W.mix(run[:-step]) * power + run[step:]
         width += step
-    run = W.mix(run) >> np.uint64(1)
+    run = W.mix(run)
+    never = np.iinfo(np.uint32).max
+    weight = (run >> np.uint64(32)).astype(np.uint32) >> np.uint32(1)
     for edge in offsets[1:-1].tolist():  # runs over two texts are never chosen
-        run[max(edge - ANCHOR + 1, 0):edge] = np.iinfo(np.uint64).max
-    low = _slide(run, REACH + 1, np.minimum)
-    padded = np.r_[np.zeros(REACH, np.uint64), low, np.zeros(REACH, np.uint64)]
-    at = np.flatnonzero((_slide(padded, REACH + 1, np.maximum) == run) & (run < np.iinfo(np.uint64).max))
+        weight[max(edge - ANCHOR + 1, 0):edge] = never
+    low = _slide(weight, REACH + 1, np.minimum)
+    padded = np.r_[np.zeros(REACH, np.uint32), low, np.zeros(REACH, np.uint32)]
+    at = np.flatnonzero((_slide(padded, REACH + 1, np.maximum) == weight) & (weight < never))
     return at, run[at].view(np.int64)
 
 
 def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in W.slices(batch, "text"):
+        for part in W.slices(batch, "text", SLICE):
             data, offsets = W.text_buffer(part["text"])
             at, hashes = anchors(data, offsets)
             row = np.searchsorted(offsets, at, side="right") - 1
@@ -94,17 +98,20 @@ def _read_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds.values())], names=list(kinds))
 
 
-def refine(text: np.ndarray) -> np.ndarray:
-    """A number for every suffix, equal where the first 100 bytes are equal."""
+def refine(text: np.ndarray, room: np.ndarray | None = None) -> np.ndarray:
+    """A number for every suffix, equal where the first 100 bytes are equal.
+    Where ``room`` tells how far a suffix may be read, those with less than 100
+    bytes get any number."""
     size = len(text) - LENGTH + 1
+    room = np.arange(len(text), 0, -1) if room is None else room
     padded = np.r_[text, np.zeros(8, np.uint8)]
     key = np.zeros(len(text), np.uint64)
     for i in range(8):
         key = key << np.uint64(8) | padded[i:i + len(text)]
     rank = _ranks(key)
     for depth in (8, 16, 32):
-        rank = _deepen(rank, depth)
-    return _deepen(rank, LENGTH - 64)[:size]
+        rank = _deepen(rank, depth, room >= 2 * depth)
+    return _deepen(rank, LENGTH - 64, room >= LENGTH)[:size]
 
 
 def _ranks(key: np.ndarray) -> np.ndarray:
@@ -116,10 +123,11 @@ def _ranks(key: np.ndarray) -> np.ndarray:
     return rank
 
 
-def _deepen(rank: np.ndarray, step: int) -> np.ndarray:
-    """Split tied ranks by the rank of the suffix ``step`` bytes on."""
-    tied = np.flatnonzero(np.bincount(rank, minlength=len(rank))[rank] > 1)
-    later = np.r_[rank, np.zeros(step, np.int64)][tied + step]
+def _deepen(rank: np.ndarray, step: int, open_: np.ndarray) -> np.ndarray:
+    """Split tied ranks of open suffixes by the rank of the suffix ``step`` bytes on."""
+    tied = np.flatnonzero(open_)
+    tied = tied[np.bincount(rank[tied], minlength=len(rank))[rank[tied]] > 1]
+    later = rank[tied + step]
     key = rank[tied] << 32 | later
     order = np.argsort(key)
     place = np.arange(len(tied))
@@ -131,8 +139,19 @@ def _deepen(rank: np.ndarray, step: int) -> np.ndarray:
     return out
 
 
+def _search_shard(shard: pa.Table) -> pa.Table:
+    """Spans (doc, start, stop) that stand earlier, among texts of a shard.
+    Equal passages have an anchor in common, so a few anchors are taken at a time."""
+    shard = shard.sort_by("anchor")
+    anchor = shard["anchor"].to_numpy()
+    ends = np.r_[np.flatnonzero(anchor[1:] != anchor[:-1]) + 1, len(anchor)]
+    part = np.cumsum(pc.binary_length(shard["around"]).to_numpy().astype(np.int64))[ends - 1] // SLICE
+    cuts = np.r_[0, ends[np.flatnonzero(np.diff(part))], len(anchor)].tolist()
+    return pa.concat_tables(_find_copies(shard.slice(a, b - a)) for a, b in zip(cuts, cuts[1:]) if b > a)
+
+
 def _find_copies(shard: pa.Table) -> pa.Table:
-    """Spans (doc, start, stop) that stand earlier, among texts of a shard."""
+    """Those spans among texts of some anchors."""
     shard = shard.sort_by([("id", "ascending"), ("doc", "ascending"), ("start", "ascending")])
     docs, starts = shard["doc"].to_numpy(), shard["start"].to_numpy()
     seen, fresh, spans = {}, [], []
@@ -147,8 +166,9 @@ def _find_copies(shard: pa.Table) -> pa.Table:
     data = np.frombuffer(b"".join(texts[i] for i in fresh), np.uint8)
     number = np.repeat(np.arange(len(fresh)), lengths)
     place = np.arange(len(data)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    rank = refine(data)
-    inside = np.flatnonzero((place + LENGTH <= lengths[number])[:len(rank)])  # suffixes of one text only
+    room = lengths[number] - place
+    rank = refine(data, room)
+    inside = np.flatnonzero(room[:len(rank)] >= LENGTH)  # suffixes of one text only
     # The texts are in order, and one place of a document can lie in two of them.
     rows = np.array(fresh)[number[inside]]
     origin = np.stack([docs[rows], starts[rows] + place[inside]])
@@ -204,8 +224,8 @@ def _spans(texts: DataFrame) -> DataFrame:
     few = around.where(F.col("n") <= MOST_VARIANTS)
     shards = few.count() // SHARD_ANCHORS + 1
     ranked = (few.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards * 4)))
-              .select("shard", "doc", "id", "start", "around").groupBy("shard")
-              .applyInArrow(_find_copies, "doc long, start long, stop long"))
+              .select("shard", "anchor", "doc", "id", "start", "around").groupBy("shard")
+              .applyInArrow(_search_shard, "doc long, start long, stop long"))
 
     strings = (around.where(F.col("n") > MOST_VARIANTS)
                .select("id", "doc", "start", "around", F.explode(F.expr(f"sequence(0L, octet_length(around) - {LENGTH}L)")).alias("at"))
