@@ -261,6 +261,7 @@ def whole_record(lines: pd.Series) -> pd.DataFrame:
     return pd.DataFrame.from_records(rows, columns=WHOLE_RECORD.fieldNames())
 
 
+BODIES_AT_ONCE = 50
 PAGE_BODY = StructType([
     StructField("kind", StringType()),
     StructField("n", LongType()),
@@ -280,8 +281,9 @@ def _page_key(element: Any) -> str | None:
     return None
 
 
-def decode_body(body: str | None) -> dict:
-    """Decode one page body into its kind and its elements."""
+def decode_body(body: str | None, fields: Iterable[str] = PAGE_BODY.names[2:]) -> dict:
+    """Decode one page body into its kind, its element count and those of its
+    other ``fields`` that are asked for."""
     if body is None:
         return {"kind": MALFORMED}
     try:
@@ -290,25 +292,38 @@ def decode_body(body: str | None) -> dict:
         return {"kind": MALFORMED}
     if not isinstance(value, list):
         return {"kind": NOT_ARRAY}
-    fields = [e if isinstance(e, dict) else {} for e in value]
-    return {
-        "kind": ARRAY if value else EMPTY,
-        "n": len(value),
-        "records": element_texts(body, value),
-        "ids": [string_value(f.get("id")) for f in fields],
-        "types": [string_value(f.get("brewery_type")) for f in fields],
-        "countries": [string_value(f.get("country")) for f in fields],
-        "first_key": _page_key(value[0]) if value else None,
-        "last_key": _page_key(value[-1]) if value else None,
+
+    def texts(key: str) -> list[str | None]:
+        return [string_value(e.get(key)) if isinstance(e, dict) else None for e in value]
+
+    found = {
+        "records": lambda: element_texts(body, value),
+        "ids": lambda: texts("id"),
+        "types": lambda: texts("brewery_type"),
+        "countries": lambda: texts("country"),
+        "first_key": lambda: _page_key(value[0]) if value else None,
+        "last_key": lambda: _page_key(value[-1]) if value else None,
     }
+    return {"kind": ARRAY if value else EMPTY, "n": len(value), **{f: found[f]() for f in fields}}
+
+
+def page_body_decoder(fields: Iterable[str]):
+    """Build a UDF decoding page bodies: kind ('malformed', 'not_array', 'empty',
+    'array'), element count, and the ``fields`` asked for, among them per element its
+    JSON text and string id, type and country as parallel arrays.
 
+    A body holds a whole page of records, and what it decodes to takes several times
+    its size. So a worker passes on ``BODIES_AT_ONCE`` before it decodes the next."""
+    fields = tuple(fields)
+    schema = StructType([PAGE_BODY[name] for name in ("kind", "n", *fields)])
+    names = schema.names
 
-@F.pandas_udf(PAGE_BODY)
-def page_body(bodies: pd.Series) -> pd.DataFrame:
-    """Decode page bodies: kind ('malformed', 'not_array', 'empty', 'array'),
-    element count, and per element its JSON text and string id, type and
-    country as parallel arrays."""
-    names = PAGE_BODY.fieldNames()
-    decoded = [decode_body(b) for b in bodies]
-    return pd.DataFrame({name: pd.Series([d.get(name) for d in decoded], dtype=object)
-                         for name in names})
+    @F.pandas_udf(schema)
+    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for bodies in batches:
+            for start in range(0, len(bodies), BODIES_AT_ONCE):
+                found = [decode_body(b, fields) for b in bodies.iloc[start:start + BODIES_AT_ONCE]]
+                yield pd.DataFrame({name: pd.Series([d.get(name) for d in found], dtype=object)
+                                    for name in names})
+
+    return decode

@@ -34,7 +34,7 @@ def decode_pages(api_pages: DataFrame, keep: tuple[str, ...] = ELEMENT_ARRAYS +
     Bodies are decoded where they are read, and only the decoded columns named in
     ``keep`` are carried on. A job that needs page counts alone thus moves no
     text over the network. A run and a page number tell copies apart."""
-    decoded = api_pages.withColumn("_b", J.page_body(F.col("body"))).drop("body")
+    decoded = api_pages.withColumn("_b", J.page_body_decoder(keep)(F.col("body"))).drop("body")
     return decoded.select(
         "fetch_id", "page", "per_page", "status", "fetched_at", "elapsed_ms",
         F.col("_b.kind").alias("kind"), F.col("_b.n").alias("n"),

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestrata.functions import json_text as J
+from lakestrata.operators.paging import ELEMENT_ARRAYS
 from lakestrata.session import scratch_path
 
 # Executors receive the fetch functions by value, so they run without the
@@ -75,7 +76,7 @@ def fetch_pages(pages: DataFrame, fetch: Fetch, per_page: int) -> DataFrame:
 
 
 def _classified(responses: DataFrame) -> DataFrame:
-    decoded = responses.withColumn("_b", J.page_body(F.col("body")))
+    decoded = responses.withColumn("_b", J.page_body_decoder(ELEMENT_ARRAYS)(F.col("body")))
     good = (F.col("status") == F.lit("200")) & (F.col("_b.kind") == F.lit(J.ARRAY))
     return decoded.select("page", "status", F.col("_b.kind").alias("kind"), good.alias("good"),
                           F.col("_b.records").alias("records"), F.col("_b.ids").alias("ids"),

@@ -5,8 +5,10 @@ import glob
 import json
 import sys
 
+import pandas as pd
 from pyspark import cloudpickle
 
+from lakestrata.functions.json_text import page_body_decoder
 from lakestrata.plans import fetches
 from lakestrata.streaming import fetches as SF
 from lakestrata.streaming.changes import StreamPaths
@@ -67,3 +69,11 @@ def test_page_reports_move_no_bodies(spark, sf001):
         plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         exchanged = [line for line in plan.splitlines() if "Exchange" in line]
         assert exchanged and not any("body" in line or "records" in line for line in exchanged)
+
+
+def test_page_bodies_are_decoded_a_few_at_a_time():
+    bodies = pd.Series([json.dumps([{"id": str(n)}]) for n in range(120)])
+    parts = list(page_body_decoder(["ids"]).func(iter([bodies])))
+    assert [len(part) for part in parts] == [50, 50, 20]
+    assert [ids for part in parts for ids in part["ids"]] == [[str(n)] for n in range(120)]
+    assert list(parts[0]) == ["kind", "n", "ids"]
