@@ -9,17 +9,12 @@ so a restart after a stop resumes from the last committed batch.
 
 from __future__ import annotations
 
-import sys
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (LongType, StringType, StructField, StructType, TimestampType)
+from pyspark.sql.types import (BooleanType, LongType, StringType, StructField, StructType, TimestampType)
 
 from lakestrata.functions.text import strip_spaces
 from lakestrata.operators.changes import apply_changes, newest_event_per_id
@@ -27,9 +22,6 @@ from lakestrata.plans.changes import fold_changes
 from lakestrata.sinks.files import write_partitioned
 from lakestrata.streaming.logs import read_log, write_batch
 
-# Executors receive the per-id state function by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 @dataclass(frozen=True)
 class StreamPaths:
@@ -42,10 +34,10 @@ class StreamPaths:
 
 
 def start_foreach_batch(stream: DataFrame, paths: StreamPaths, handler, name: str,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True, output_mode: str = "append") -> StreamingQuery:
     """Run ``handler(batch, batch_id)`` on every micro-batch with a
     checkpoint; ``available_now`` processes what has landed, then stops."""
-    writer = (stream.writeStream.queryName(name).foreachBatch(handler)
+    writer = (stream.writeStream.queryName(name).foreachBatch(handler).outputMode(output_mode)
               .option("checkpointLocation", paths.checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -53,39 +45,41 @@ def start_foreach_batch(stream: DataFrame, paths: StreamPaths, handler, name: st
 
 # --------------------------------------------------------------------------- first sighting counts
 
-# Arrival is kept as epoch microseconds so comparisons never depend on the
-# time zone a worker converts timestamps with.
-SIGHTING_STATE = "arrival_us long, change_id long, country string, brewery_type string"
+SIGHTING = StructType([StructField("arrival_time", TimestampType()), StructField("change_id", LongType()),
+                       StructField("country", StringType()), StructField("brewery_type", StringType())])
+FIRST_SIGHTING = StructType([StructField("id", StringType()), *SIGHTING.fields,
+                             StructField("replaces", BooleanType())])
 COUNT_DELTA = StructType([StructField("country", StringType()),
                           StructField("brewery_type", StringType()),
                           StructField("delta", LongType())])
 
 
-def _first_sighting(key, batches, state):
-    """Per id: keep the earliest upsert seen so far and emit count deltas.
-
-    A new id adds one to its (country, type); an earlier upsert arriving
-    late moves the id, subtracting one from the old group. Most ids bring
-    one row per batch, so the earliest row is found with numpy, not a sort."""
-    best = None
-    for pdf in batches:
-        arrival = pdf["arrival_time"].to_numpy().astype("datetime64[us]").astype(np.int64)
-        change = pdf["change_id"].to_numpy()
-        i = int(np.lexsort((change, arrival))[0]) if len(pdf) > 1 else 0
-        candidate = (int(arrival[i]), int(change[i]), pdf["country"].iat[i], pdf["brewery_type"].iat[i])
-        if best is None or (candidate[0], candidate[1]) < (best[0], best[1]):
-            best = candidate
-    new = best
-    countries, types, deltas = [new[2]], [new[3]], [1]
-    if state.exists:
-        old = state.get
-        if (old[0], old[1]) <= (new[0], new[1]):
-            return
-        countries.insert(0, old[2])
-        types.insert(0, old[3])
-        deltas.insert(0, -1)
-    state.update(new)
-    yield pd.DataFrame({"country": countries, "brewery_type": types, "delta": deltas})
+def _first_sightings(upserts: DataFrame) -> DataFrame:
+    """Per id of a batch: its earliest upsert so far, kept in the state store.
+
+    ``current_timestamp`` is one fixed time per micro-batch, also when the batch is
+    repeated. It marks the events of a batch, so ``is_new`` tells whether the batch
+    brought the id's earliest upsert, and ``replaces`` whether the id was known."""
+    first = F.min(F.struct(*SIGHTING.names, "batch_time"))
+    return (upserts.withColumn("batch_time", F.current_timestamp())
+            .groupBy("id").agg(first.alias("first"), F.min("batch_time").alias("known_since"))
+            .select("id", *[F.col(f"first.{c}").alias(c) for c in SIGHTING.names],
+                    (F.col("known_since") != F.current_timestamp()).alias("replaces"),
+                    (F.col("first.batch_time") == F.current_timestamp()).alias("is_new")))
+
+
+def _count_deltas(firsts: DataFrame, batch_id: int) -> DataFrame:
+    """What a batch changes: a new id adds one to its (country, type); an earlier
+    upsert arriving late moves the id, subtracting one from the old group."""
+    new = firsts.where(F.col("batch_id") == batch_id)
+    changes = new.select("country", "brewery_type", F.lit(1).alias("delta"))
+    moved = new.where("replaces").select(F.col("id").alias("moved_id"))
+    if not moved.isEmpty():
+        old = (firsts.where(F.col("batch_id") < batch_id)
+               .join(moved, F.col("id").eqNullSafe(F.col("moved_id")), "left_semi")
+               .groupBy("id").agg(F.min(F.struct(*SIGHTING.names)).alias("first")))
+        changes = changes.unionByName(old.select("first.country", "first.brewery_type", F.lit(-1).alias("delta")))
+    return changes.groupBy("country", "brewery_type").agg(F.sum("delta").alias("delta"))
 
 
 def sighting_counts(deltas: DataFrame) -> DataFrame:
@@ -101,23 +95,22 @@ def refine_count_stream(events: DataFrame, paths: StreamPaths,
     then change_id) and maintain counts per (trimmed country, type).
 
     Each id's first sighting lives in the state store, so a batch costs in
-    proportion to its own size. Batches log their count deltas under
-    ``<output>/deltas`` and the full counts under ``<output>/counts``."""
+    proportion to its own size; only a batch with events that arrived before
+    known ones looks up what they replace. Batches log new first sightings under
+    ``<output>/firsts``, their count deltas under ``<output>/deltas`` and the full
+    counts under ``<output>/counts``."""
     spark = events.sparkSession
-    deltas_log, counts_log = paths.log("deltas"), paths.log("counts")
+    firsts_log, deltas_log, counts_log = paths.log("firsts"), paths.log("deltas"), paths.log("counts")
     upserts = events.where((F.col("op") == F.lit("upsert")) & F.col("country").isNotNull())
-    firsts = (upserts.select("id", "arrival_time", "change_id", "country", "brewery_type")
-              .groupBy("id")
-              .applyInPandasWithState(_first_sighting, COUNT_DELTA, SIGHTING_STATE, "append",
-                                      GroupStateTimeout.NoTimeout))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy("country", "brewery_type").agg(F.sum("delta").alias("delta"))
-        write_batch(delta, deltas_log, batch_id)
+        write_batch(batch.where("is_new").drop("is_new"), firsts_log, batch_id)
+        firsts = read_log(spark, firsts_log, FIRST_SIGHTING, up_to=batch_id)
+        write_batch(_count_deltas(firsts, batch_id), deltas_log, batch_id)
         all_deltas = read_log(spark, deltas_log, COUNT_DELTA, up_to=batch_id)
         write_batch(sighting_counts(all_deltas), counts_log, batch_id)
 
-    return start_foreach_batch(firsts, paths, handle, "refine_count", available_now)
+    return start_foreach_batch(_first_sightings(upserts), paths, handle, "refine_count", available_now, "update")
 
 
 def refine_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:

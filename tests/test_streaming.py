@@ -156,3 +156,17 @@ def test_refine_count_moves_an_id_when_an_earlier_arrival_lands_late(spark, work
     SC.refine_count_stream(stream_of(spark, landing), paths).awaitTermination()
     got = sorted((r.country, r.brewery_count) for r in SC.refine_counts(spark, paths).collect())
     assert got == [("A", 1), ("B", 1)]
+
+
+def test_refine_count_keeps_first_sightings_without_a_call_per_id(spark, workdir):
+    landing = f"{workdir}/landing"
+    paths = SC.StreamPaths(f"{workdir}/out", f"{workdir}/checkpoint")
+    # Made-up events: x moves twice, each time to an earlier arrival, and one comes again.
+    land(spark, landing, [[ev(3, "x", "upsert", 30, country="A"), ev(4, "y", "upsert", 31, country="A")],
+                          [ev(2, "x", "upsert", 20, country="B"), ev(4, "y", "upsert", 31, country="A")],
+                          [ev(1, "x", "upsert", 10, country="C", btype=None), ev(5, "y", "upsert", 40, country="D")]])
+    query = SC.refine_count_stream(stream_of(spark, landing), paths)
+    query.awaitTermination()
+    got = sorted((r.country, r.brewery_type, r.brewery_count) for r in SC.refine_counts(spark, paths).collect())
+    assert got == [("A", "micro", 1), ("C", None, 1)]
+    assert query.lastProgress["stateOperators"][0]["operatorName"] == "stateStoreSave"
