@@ -12,6 +12,12 @@ documents still in different components are then paired with each other. In long
 lists a pair must also be possible without the shingles that no other document of
 such lists holds. A large group of near copies thus costs little more than its size.
 
+Whole texts are moved only for pairs that may still be alike by their sketches. A
+sketch holds, for each of its bits, whether an odd number of the set's shingles fall
+there. Two sketches never differ in more bits than their sets differ in shingles.
+A sketch has at least as many bits as its set has shingles; of two the longer one is
+folded to the other's length.
+
 Defined results: documents without words are linked with nothing. Documents
 without an id take part but cannot name a component while another has an id.
 Repeated rows are returned each.
@@ -23,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from lakestrata.llm import words as W
 from lakestrata.llm.tables import materialize
@@ -35,11 +41,27 @@ MOST_FREQUENT = 300_000
 LONGEST = 4
 #: Documents in a shingle's list from which counting their own shingles saves pairs.
 LONG_LIST = 100
+#: Bits of the filter that finds the texts to be moved: 2 MB at any size of the input.
+FILTER_BITS = 1 << 24
+
+
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    bits = max(64, 1 << (len(shingles) - 1).bit_length())
+    places = (W.mix(shingles) % np.uint64(bits)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=bits) & 1).view(np.int64)
+
+
+def _folded(sketch: str, other: str) -> Column:
+    """A sketch at another one's length, if that is shorter."""
+    length = F.size(other)
+    return F.when(F.size(sketch) > length, F.transform(F.sequence(F.lit(1), length), lambda i: F.aggregate(
+        F.sequence(i, F.size(sketch), length), F.lit(0).cast("long"), lambda word, at: word.bitwiseXOR(F.element_at(sketch, at))))
+                  ).otherwise(F.col(sketch))
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text the size and two hashes of its set; per slice the shingles
-    that several of its texts hold, in the first row."""
+    """Per text the size, two hashes and the sketch of its set; per slice the
+    shingles that several of its texts hold, in the first row."""
     for batch in batches:
         for part in W.slices(batch, "text", 4 << 20):
             sets = W.shingle_sets(part["text"])
@@ -50,7 +72,9 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [part["id"], pa.array([len(s) for s in sets], pa.int64()),
                  pa.array(np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
                  pa.array(np.array([W.mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
-                 pa.array([common] + [[]] * (len(sets) - 1), kind)], names=["id", "n_shingles", "h1", "h2", "common"])
+                 pa.array([_sketch(s) for s in sets], pa.list_(pa.int64())),
+                 pa.array([common] + [[]] * (len(sets) - 1), kind)],
+                names=["id", "n_shingles", "h1", "h2", "sketch", "common"])
 
 
 def _each_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,6 +85,17 @@ def _each_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([ids, pa.array(np.concatenate(sets).view(np.int64))], names=["id", "shingle"])
 
 
+def _picked(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts of these ``ids`` and a few others, found without moving any text."""
+    def marked(df: DataFrame) -> DataFrame:
+        place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+        return df.withColumn("word", F.floor(place / 64)).withColumn("bit", F.expr("shiftleft(1L, CAST(pmod(xxhash64(id), 64) AS INT))"))
+
+    words = marked(ids).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    return (marked(texts).join(F.broadcast(words), "word").where(F.col("bits").bitwiseAND(F.col("bit")) != 0)
+            .select(*texts.columns))
+
+
 def _links(texts: DataFrame, described: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
     """Components among the first documents of all sets: (node, component)."""
     frequent = (described.select(F.explode("common").alias("c")).groupBy("c.shingle").agg(F.sum("c.n").alias("n"))
@@ -118,8 +153,13 @@ def _links(texts: DataFrame, described: DataFrame, firsts: DataFrame, percent: i
         near = (pairs.where(100 * F.col("a.size") >= percent * F.col("b.size"))
                 .groupBy(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
                 .agg(F.count("*").alias("n"), F.min(F.least("a.ask", "b.ask")).alias("ask")).where("n >= ask").select("a", "b"))
-        near = materialize(near, "candidates")
-        x, y = (texts.where("text IS NOT NULL").select(F.col("id").alias(i), F.col("text").alias(t)) for i, t in ("ax", "by"))
+        s, t = (described.where("n_shingles > 0").select(F.col("id").alias(i), F.col("n_shingles").alias(f"n_{i}"), F.col("sketch").alias(f"sketch_{i}"))
+                for i in "ab")
+        differ = F.aggregate(F.zip_with(_folded("sketch_a", "sketch_b"), _folded("sketch_b", "sketch_a"), lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda n, m: n + m)
+        near = materialize(near.join(s, "a").join(t, "b").where((100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
+                           .select("a", "b").distinct(), "candidates")
+        needed = _picked(texts.where("text IS NOT NULL"), near.select(F.explode(F.array("a", "b")).alias("id")))
+        x, y = (needed.select(F.col("id").alias(i), F.col("text").alias(t)) for i, t in ("ax", "by"))
         return materialize(near.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(alike, "a long, b long").distinct(), "links")
 
     item = F.struct("id", "ask", "size")
@@ -136,7 +176,7 @@ def _links(texts: DataFrame, described: DataFrame, firsts: DataFrame, percent: i
     others = materialize(others.select("token", item.alias("item"), "inner", "part", "minor", "length"), "other-components")
     # What only one document of the long lists holds, it cannot share with another there.
     crowd = others.where(F.col("length") > LONG_LIST).select("item.id").distinct()
-    own = (texts.join(crowd, "id", "left_semi").mapInArrow(_each_shingle, "id long, shingle long")
+    own = (_picked(texts, crowd).mapInArrow(_each_shingle, "id long, shingle long")
            .groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("last")).where("id = last")
            .groupBy("id").agg(F.count("*").alias("own")))
     others = materialize(others.join(own, F.col("item.id") == own["id"], "left").drop("id").withColumn(
@@ -159,14 +199,14 @@ def join_alike(docs: DataFrame, percent: int = 80) -> DataFrame:
     docs = docs.drop("n_shingles", "component_id")
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     described = materialize(texts.mapInArrow(
-        _describe, "id long, n_shingles long, h1 long, h2 long, common array<struct<shingle: long, n: long>>"), "shingle-counts")
+        _describe, "id long, n_shingles long, h1 long, h2 long, sketch array<long>, common array<struct<shingle: long, n: long>>"), "shingle-counts")
     keys = ["n_shingles", "h1", "h2"]
     same = materialize(described.groupBy(*keys).agg(F.min("id").alias("first")), "equal-sets")
     firsts = materialize(same.where("n_shingles > 0 AND first IS NOT NULL").select(F.col("first").alias("id")).distinct(), "first-documents")
     links = _links(texts, described, firsts, percent)
     classes = (same.join(links.withColumnRenamed("node", "first"), "first", "left")
                .select(*keys, F.coalesce("component", "first").alias("component_id")))
-    return (described.drop("common").join(classes, keys)
+    return (described.drop("common", "sketch").join(classes, keys)
             .select(F.col("id").alias("doc_id"), "n_shingles",
                     F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id")))
 

@@ -1,6 +1,10 @@
 import random
 
+import numpy as np
+
+from lakestrata.llm import jaccard
 from lakestrata.llm.jaccard import join_alike, keep_one_of_each
+from lakestrata.llm.tables import materialize
 
 
 def shingles(text):
@@ -31,3 +35,34 @@ def test_components_match_brute_force(spark):
     kept = keep_one_of_each(docs)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(best)
     assert join_alike(docs.limit(0)).count() == 0
+
+
+def test_texts_of_unlike_pairs_are_not_moved(spark, monkeypatch):
+    # Made-up documents: each shares half of its words with the next, too few to be alike.
+    docs = [(i, " ".join([f"s{i // 2}w{j}" for j in range(50)] + [f"d{i}w{j}" for j in range(50)])) for i in range(40)]
+    docs += [(100, docs[0][1] + " end"), (101, None)]
+    written = {}
+
+    def keep(df, purpose):
+        written.setdefault(purpose, []).append(materialize(df, purpose))
+        return written[purpose][-1]
+
+    monkeypatch.setattr(jaccard, "materialize", keep)
+    found = join_alike(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {**{i: i for i, _ in docs}, 100: 0}
+    assert {tuple(sorted(r)) for df in written["candidates"] for r in df.collect()} == {(0, 100)}
+
+
+def test_sketches_differ_no_more_than_their_sets():
+    rng = np.random.default_rng(1)
+    for size in (0, 1, 40, 3000):
+        a = np.unique(rng.integers(0, 1 << 63, size).astype(np.uint64))
+        b = np.union1d(a[size // 10:], rng.integers(0, 1 << 63, size // 20).astype(np.uint64))
+        x, y = sorted([jaccard._sketch(a), jaccard._sketch(b)], key=len)
+        y = np.bitwise_xor.reduce(y.reshape(-1, len(x)))
+        assert np.unpackbits((x ^ y).view(np.uint8)).sum() <= len(np.setxor1d(a, b))
+
+
+def test_long_sketches_fold_to_any_shorter_length(spark):
+    rows = spark.createDataFrame([([1, 2, 4, 8], [0]), ([1, 2, 4, 9], [0, 0]), ([5], [0, 0])], "x array<long>, y array<long>")
+    assert [r[0] for r in rows.select(jaccard._folded("x", "y")).collect()] == [[15], [5, 11], [5]]
