@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from lakestrata.llm import words as W
-from lakestrata.llm.tables import materialize
+from lakestrata.llm.tables import materialize, small_batches
 from lakestrata.operators.graph import link_pairs
 from lakestrata.sources.tables import read_table
 
@@ -198,12 +198,13 @@ def join_alike(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Add ``n_shingles`` and ``component_id`` to every document."""
     docs = docs.drop("n_shingles", "component_id")
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    described = materialize(texts.mapInArrow(
-        _describe, "id long, n_shingles long, h1 long, h2 long, sketch array<long>, common array<struct<shingle: long, n: long>>"), "shingle-counts")
-    keys = ["n_shingles", "h1", "h2"]
-    same = materialize(described.groupBy(*keys).agg(F.min("id").alias("first")), "equal-sets")
-    firsts = materialize(same.where("n_shingles > 0 AND first IS NOT NULL").select(F.col("first").alias("id")).distinct(), "first-documents")
-    links = _links(texts, described, firsts, percent)
+    with small_batches(docs.sparkSession):
+        described = materialize(texts.mapInArrow(
+            _describe, "id long, n_shingles long, h1 long, h2 long, sketch array<long>, common array<struct<shingle: long, n: long>>"), "shingle-counts")
+        keys = ["n_shingles", "h1", "h2"]
+        same = materialize(described.groupBy(*keys).agg(F.min("id").alias("first")), "equal-sets")
+        firsts = materialize(same.where("n_shingles > 0 AND first IS NOT NULL").select(F.col("first").alias("id")).distinct(), "first-documents")
+        links = _links(texts, described, firsts, percent)
     classes = (same.join(links.withColumnRenamed("node", "first"), "first", "left")
                .select(*keys, F.coalesce("component", "first").alias("component_id")))
     return (described.drop("common", "sketch").join(classes, keys)

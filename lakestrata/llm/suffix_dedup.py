@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from lakestrata.llm import words as W
-from lakestrata.llm.tables import materialize
+from lakestrata.llm.tables import materialize, small_batches
 from lakestrata.sources.tables import read_table
 
 LENGTH, ANCHOR = 100, 40
@@ -187,21 +187,22 @@ def _find_copies(shard: pa.Table) -> pa.Table:
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        kept, removed, runs = [], [], []
-        for text, spans in zip(batch["text"], batch["spans"].to_pylist()):
-            data = (text.as_py() or "").encode()
-            parts, end, count = [], 0, 0
-            for span in sorted((s["start"], s["stop"]) for s in spans or []):
-                if span[0] > end or not count:
-                    parts.append(data[end:span[0]])
-                    count += 1
-                end = max(end, span[1])
-            kept.append(b"".join([*parts, data[end:]]))
-            removed.append(len(data) - len(kept[-1]))
-            runs.append(count)
-        yield pa.RecordBatch.from_arrays(
-            [batch["row"], pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64()),
-             pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string())], names=["row", "kept", "n_removed", "n_spans", "kept_sha256"])
+        for part in W.slices(batch, "text"):
+            kept, removed, runs = [], [], []
+            for text, spans in zip(part["text"], part["spans"].to_pylist()):
+                data = (text.as_py() or "").encode()
+                parts, end, count = [], 0, 0
+                for span in sorted((s["start"], s["stop"]) for s in spans or []):
+                    if span[0] > end or not count:
+                        parts.append(data[end:span[0]])
+                        count += 1
+                    end = max(end, span[1])
+                kept.append(b"".join([*parts, data[end:]]))
+                removed.append(len(data) - len(kept[-1]))
+                runs.append(count)
+            yield pa.RecordBatch.from_arrays(
+                [part["row"], pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64()),
+                 pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string())], names=["row", "kept", "n_removed", "n_spans", "kept_sha256"])
 
 
 def _spans(texts: DataFrame) -> DataFrame:
@@ -247,7 +248,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                         .withColumn("doc", F.monotonically_increasing_id()), "texts")
     result = StructType([texts.schema["row"], StructField("kept", BinaryType()), StructField("n_removed", LongType()),
                          StructField("n_spans", LongType()), StructField("kept_sha256", StringType())])
-    spans = materialize(_spans(texts), "repeated-passages")
+    with small_batches(docs.sparkSession):
+        spans = materialize(_spans(texts), "repeated-passages")
     return texts.select("doc", "row", "text").join(spans, "doc", "left").mapInArrow(_cut, result)
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from lakestrata.session import scratch_path
 
@@ -14,3 +17,16 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def small_batches(spark: SparkSession, most_bytes: int = 8 << 20) -> Iterator[None]:
+    """Hand Python functions about ``most_bytes`` at once in the jobs that run inside.
+    Each running task holds its batch several times, in the JVM and in Python."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    previous = spark.conf.get(setting)
+    spark.conf.set(setting, str(most_bytes))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, previous)

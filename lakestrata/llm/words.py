@@ -97,15 +97,17 @@ def shingle_sets(column: pa.Array, size: int = 5) -> list[np.ndarray]:
     """Per text, the sorted distinct hashes of its runs of ``size`` words with
     A-Z lower-cased. A text of fewer words has one: its whole sequence. A text
     without words has none."""
-    data, offsets = text_buffer(column)
-    data = LOWER[data]
-    starts, ends, rows = find_words(data, offsets)
-    words = hash_words(data, starts, ends)
-    runs = hash_runs(words, size)
     out = []
-    for first, last in zip(rows[:-1].tolist(), rows[1:].tolist()):
-        if last - first >= size:
-            out.append(np.unique(runs[first:last - size + 1]))
-        else:
-            out.append(hash_runs(words[first:last], last - first) if last > first else runs[:0])
+    # Hashing takes about 40 times the bytes at hand, so only a few texts are hashed at once.
+    for part in slices(pa.RecordBatch.from_arrays([column], names=["text"]), "text", 1 << 19):
+        data, offsets = text_buffer(part["text"])
+        data = LOWER[data]
+        starts, ends, rows = find_words(data, offsets)
+        words = hash_words(data, starts, ends)
+        runs = hash_runs(words, size)
+        for first, last in zip(rows[:-1].tolist(), rows[1:].tolist()):
+            if last - first >= size:
+                out.append(np.unique(runs[first:last - size + 1]))
+            else:
+                out.append(hash_runs(words[first:last], last - first) if last > first else runs[:0])
     return out

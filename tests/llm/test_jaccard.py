@@ -1,10 +1,13 @@
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from lakestrata.llm import jaccard
 from lakestrata.llm.jaccard import join_alike, keep_one_of_each
 from lakestrata.llm.tables import materialize
+from lakestrata.llm.words import shingle_sets
 
 
 def shingles(text):
@@ -66,3 +69,36 @@ def test_sketches_differ_no_more_than_their_sets():
 def test_long_sketches_fold_to_any_shorter_length(spark):
     rows = spark.createDataFrame([([1, 2, 4, 8], [0]), ([1, 2, 4, 9], [0, 0]), ([5], [0, 0])], "x array<long>, y array<long>")
     assert [r[0] for r in rows.select(jaccard._folded("x", "y")).collect()] == [[15], [5, 11], [5]]
+
+
+def test_hashing_many_texts_takes_little_memory():
+    texts = pa.array([" ".join(f"t{i}w{j}" for j in range(500)) for i in range(1000)])
+    tracemalloc.start()
+    try:
+        sets = shingle_sets(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert [len(s) for s in sets] == [496] * 1000
+    assert peak < 8 * texts.nbytes
+
+
+def test_texts_reach_python_in_small_batches(spark, monkeypatch):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    docs = spark.range(24).selectExpr("id AS doc_id", "repeat(concat('word', id, ' '), 100000) AS text").coalesce(1)
+    seen = []
+
+    def keep(df, purpose):
+        if purpose == "shingle-counts":
+            seen.extend(r.size for r in docs.mapInArrow(sizes, "size long").collect())
+        return materialize(df, purpose)
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(jaccard, "materialize", keep)
+    assert join_alike(docs).count() == 24
+    assert len(seen) > 1 and max(seen) < 10 << 20
+    assert spark.conf.get(setting) == before
