@@ -8,8 +8,9 @@ dealt to shards by anchor, so equal passages always meet in one shard and no pai
 of shards needs merging. A shard ranks its suffixes by their first 8, 16, 32 and 64
 bytes, each time only where ranks still tie, and two ranks of 64 bytes, 36 apart,
 tell which suffixes agree in 100 bytes. All but the earliest of those are removed.
-An anchor with too many different surroundings for a shard has its strings of 100
-bytes grouped over the whole cluster instead.
+An anchor with too many different surroundings for a shard is taken together with
+the bytes on one side of it, more of them each time, and the surroundings are cut to
+fit: soon they are copies as a whole, stand alone or are few enough for a shard.
 
 Whole surroundings are compared by 128 bits of hashes. Defined results: a null text is
 empty. Order is by id, then by reading order for repeated ids; documents without
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from lakestrata.llm import words as W
-from lakestrata.llm.tables import materialize, small_batches
+from lakestrata.llm.tables import materialize, short_lived_shuffles, small_batches, temporary_table
 from lakestrata.sources.tables import read_table
 
 LENGTH, ANCHOR = 100, 40
@@ -81,10 +83,11 @@ def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             base = 0xD6E8FEB86659FD93
             weight, inverse = (W.powers(np.uint64(b), len(data)) for b in (base, pow(base, -1, 1 << 64)))
             sums = np.r_[np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * weight, dtype=np.uint64)]
-            whole = W.mix((sums[last] - sums[first]) * inverse[first] + (last - first).astype(np.uint64))
+            at = at[long]
+            whole = W.mix((sums[last] - sums[first]) * inverse[first] + (last - first << 8 | at - first).astype(np.uint64))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(hashes[long]), pa.array(whole.view(np.int64)), part["doc"].take(pa.array(row)), part["id"].take(pa.array(row)),
-                 pa.array(first - offsets[row]), pa.array(last - offsets[row])], names=["anchor", "whole", "doc", "id", "start", "stop"])
+                 pa.array(at - offsets[row]), pa.array(last - offsets[row])], names=["anchor", "whole", "doc", "id", "at", "stop"])
 
 
 def _read_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,8 +96,10 @@ def _read_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             rows = []
             for doc, id_, text, places in zip(part["doc"].to_pylist(), part["id"].to_pylist(), part["text"], part["places"].to_pylist()):
                 data = text.as_py().encode()
-                rows += [(p["anchor"], doc, id_, p["start"], data[p["start"]:p["stop"]]) for p in places]
-            kinds = {"anchor": pa.int64(), "doc": pa.int64(), "id": pa.int64(), "start": pa.int64(), "around": pa.binary()}
+                for p in places:
+                    start = max(p["at"] - REACH, 0)
+                    rows.append((p["anchor"], p["n"], doc, id_, start, p["at"] - start, data[start:p["stop"]]))
+            kinds = {"anchor": pa.int64(), "n": pa.int64(), "doc": pa.int64(), "id": pa.int64(), "start": pa.int64(), "before": pa.int64(), "around": pa.binary()}
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds.values())], names=list(kinds))
 
 
@@ -205,39 +210,64 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string())], names=["row", "kept", "n_removed", "n_spans", "kept_sha256"])
 
 
+def _halve(pieces: DataFrame) -> DataFrame:
+    """Deal pieces of text, each around an anchor, by more than that anchor.
+
+    A passage of 100 bytes has from ``low`` to ``high`` bytes before its anchor. Each
+    half of that range gets the part of the piece that its passages cover. They all
+    hold some bytes next to the anchor as well, so equal passages agree in these."""
+    middle = F.expr("(low + high) div 2")
+    halves = F.explode(F.array(F.struct("low", middle.alias("high")), F.struct((middle + 1).alias("low"), "high"))).alias("half")
+    return (pieces.select("doc", "id", "start", "before", "around", halves).select("doc", "id", "start", "before", "around", "half.*")
+            .where(f"low <= before AND {REACH} - high <= octet_length(around) - before - {ANCHOR}")
+            .withColumn("skip", F.expr("greatest(before - high, 0)"))
+            .withColumn("core", F.expr(f"substring(around, int(before - low) + 1, int(low + {LENGTH} - high))"))
+            .select(F.xxhash64("low", "high", "core").alias("anchor"), "doc", "id", (F.col("start") + F.col("skip")).alias("start"),
+                    (F.col("before") - F.col("skip")).alias("before"), "low", "high",
+                    F.expr(f"substring(around, int(skip) + 1, int(before - skip + {LENGTH} - low))").alias("around"))
+            .where(f"octet_length(around) >= {LENGTH}").withColumn("whole", F.xxhash64("before", "around")))
+
+
 def _spans(texts: DataFrame) -> DataFrame:
-    # Most anchors occur once. All are dealt out by anchor a single time, and counting reads the
-    # same shuffle as the join that drops those: it only does so if both need every column.
-    found = texts.select("doc", "id", "text").mapInArrow(
-        _find_anchors, "anchor long, whole long, doc long, id long, start long, stop long").repartition("anchor")
-    counts = found.groupBy("anchor").agg(F.count("*").alias("n"), F.max(F.hash("whole", "doc", "id", "start", "stop")).alias("any"))
-    repeated = materialize(found.join(counts.where("n > 1 OR any IS NULL").select("anchor"), "anchor"), "repeated-anchors")
-    firsts = materialize(repeated.groupBy("anchor", "whole").agg(F.min(F.struct("id", "doc", "start", "stop")).alias("first")), "surroundings")
-    copies = (repeated.join(firsts, ["anchor", "whole"]).where("doc != first.doc OR start != first.start")
-              .select("doc", "start", "stop"))
-
-    variants = materialize(firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "differing-anchors")
-    places = (firsts.join(variants, "anchor").groupBy(F.col("first.doc").alias("doc"))
-              .agg(F.collect_list(F.struct("anchor", "first.start", "first.stop")).alias("places")))
-    around = materialize(texts.select("doc", "id", "text").join(places, "doc").mapInArrow(
-        _read_surroundings, "anchor long, doc long, id long, start long, around binary").join(variants, "anchor"), "shards")
-
-    few = around.where(F.col("n") <= MOST_VARIANTS)
-    shards = few.count() // SHARD_ANCHORS + 1
-    ranked = (few.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards * 4)))
-              .select("shard", "anchor", "doc", "id", "start", "around").groupBy("shard")
-              .applyInArrow(_search_shard, "doc long, start long, stop long"))
-
-    strings = (around.where(F.col("n") > MOST_VARIANTS)
-               .select("id", "doc", "start", "around", F.explode(F.expr(f"sequence(0L, octet_length(around) - {LENGTH}L)")).alias("at"))
-               .withColumn("string", F.expr(f"substring(around, int(at) + 1, {LENGTH})"))
-               .select("id", "doc", (F.col("start") + F.col("at")).alias("start"),
-                       F.xxhash64("string").alias("h1"), F.xxhash64(F.lit(1), "string").alias("h2")))
-    earliest = strings.groupBy("h1", "h2").agg(F.min(F.struct("id", "doc", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    grouped = (strings.join(earliest, ["h1", "h2"]).where("doc != first.doc OR start != first.start")
-               .select("doc", "start", (F.col("start") + LENGTH).alias("stop")))
-    return (copies.unionByName(ranked).unionByName(grouped)
-            .groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
+    """What to remove, by document. Each step's table goes once it is used up."""
+    with ExitStack() as used:
+        keep = lambda df, purpose: used.enter_context(temporary_table(df, purpose))
+        # Most anchors occur once. All are dealt out by anchor a single time, and counting reads the
+        # same shuffle as the join that drops those: it only does so if both need every column.
+        found = texts.select("doc", "id", "text").mapInArrow(
+            _find_anchors, "anchor long, whole long, doc long, id long, at long, stop long").repartition("anchor")
+        counts = found.groupBy("anchor").agg(F.count("*").alias("n"), F.max(F.hash("whole", "doc", "id", "at", "stop")).alias("any"))
+        with temporary_table(found.join(counts.where("n > 1 OR any IS NULL").select("anchor"), "anchor"), "repeated-anchors") as repeated:
+            firsts = keep(repeated.groupBy("anchor", "whole").agg(F.min(F.struct("id", "doc", "at", "stop")).alias("first")), "surroundings")
+            copies = keep(repeated.join(firsts, ["anchor", "whole"]).where("doc != first.doc OR at != first.at")
+                          .select("doc", F.expr(f"greatest(at - {REACH}, 0)").alias("start"), "stop"), "copied-surroundings")
+
+        variants = keep(firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "differing-anchors")
+        places = (firsts.join(variants, "anchor").groupBy(F.col("first.doc").alias("doc"))
+                  .agg(F.collect_list(F.struct("anchor", "n", "first.at", "first.stop")).alias("places")))
+        around = keep(texts.select("doc", "id", "text").join(places, "doc").mapInArrow(
+            _read_surroundings, "anchor long, n long, doc long, id long, start long, before long, around binary"), "shards")
+
+        shard_columns = ["anchor", "doc", "id", "start", "around"]
+        few = around.where(F.col("n") <= MOST_VARIANTS).select(shard_columns)
+        many = around.where(F.col("n") > MOST_VARIANTS).withColumns({"low": F.lit(0), "high": F.lit(REACH)})
+        while not many.isEmpty():  # ends when a range is down to one length: all that agree are then copies
+            pieces = keep(_halve(many), "pieces")
+            firsts = keep(pieces.groupBy("anchor", "whole").agg(F.min(F.struct("id", "doc", "start")).alias("first")), "first-pieces")
+            variants = firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+            again = pieces.join(firsts, ["anchor", "whole"])
+            is_first = F.expr("doc = first.doc AND start = first.start")
+            copies = copies.unionByName(again.where(~is_first).select("doc", "start", (F.col("start") + F.octet_length("around")).alias("stop")))
+            around = keep(again.where(is_first).drop("first", "whole").join(variants, "anchor"), "differing-pieces")
+            few = few.unionByName(around.where(F.col("n") <= MOST_VARIANTS).select(shard_columns))
+            many = around.where(F.col("n") > MOST_VARIANTS)
+
+        shards = few.count() // SHARD_ANCHORS + 1
+        ranked = (few.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards * 4)))
+                  .select("shard", *shard_columns).groupBy("shard")
+                  .applyInArrow(_search_shard, "doc long, start long, stop long"))
+        return materialize(copies.unionByName(ranked)
+                           .groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("spans")), "repeated-passages")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -245,11 +275,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ``kept_sha256`` to every document, beside its columns in ``row``."""
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row")
     texts = materialize(docs.select(row, "text", F.col("doc_id").cast("long").alias("id"))
-                        .withColumn("doc", F.monotonically_increasing_id()), "texts")
+                        .withColumn("doc", F.monotonically_increasing_id()), "texts", codec="zstd")
     result = StructType([texts.schema["row"], StructField("kept", BinaryType()), StructField("n_removed", LongType()),
                          StructField("n_spans", LongType()), StructField("kept_sha256", StringType())])
-    with small_batches(docs.sparkSession):
-        spans = materialize(_spans(texts), "repeated-passages")
+    with small_batches(docs.sparkSession), short_lived_shuffles(docs.sparkSession):
+        spans = _spans(texts)
     return texts.select("doc", "row", "text").join(spans, "doc", "left").mapInArrow(_cut, result)
 
 

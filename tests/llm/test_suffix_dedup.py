@@ -1,5 +1,7 @@
 import hashlib
 import random
+import re
+import time
 
 import pytest
 
@@ -30,3 +32,19 @@ def test_bytes_left_match_brute_force(spark, monkeypatch, most_variants):
     assert sorted(map(tuple, found)) == expected
     assert keep_first_passages(docs).columns == docs.columns
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_used_up_tables_and_shuffles_leave_the_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lakestrata.llm.tables.scratch_path", lambda _, purpose: str(tmp_path / purpose))
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {m for m in re.findall(r"shuffle_\d+", blocks.getAllBlocks().mkString(" "))}
+    before = shuffled()
+    text = "A passage made up for this test. " * 5
+    docs = spark.createDataFrame([(i, f"{i} {text}{i * 7}") for i in range(20)], "doc_id long, text string")
+    found = remove_repeats(docs)
+    assert sorted(p.name for p in tmp_path.iterdir()) == ["repeated-passages", "texts"]
+    until = time.monotonic() + 5  # files are deleted in the background
+    while shuffled() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert shuffled() <= before
+    assert found.where("n_removed > 0").count() == 20
